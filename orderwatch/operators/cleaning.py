@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderwatch.functions.dates import parse_order_date
+from orderwatch.functions.dates import with_parsed_date
 from orderwatch.functions.numeric import finite_or_null
 from orderwatch.functions.quantiles import exact_quantile, exact_quantile_value, null_safe_join
 
@@ -22,7 +22,7 @@ def parse_timestamps(df: DataFrame, col: str = "date") -> DataFrame:
 
     Text that fits no accepted form fails the job with the offending value.
     """
-    return df.withColumn(col, parse_order_date(col))
+    return with_parsed_date(df, col)
 
 
 def null_non_finite(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:

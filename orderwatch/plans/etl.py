@@ -48,10 +48,14 @@ Stage = Callable[[DataFrame, str], DataFrame]
 
 
 def kept_orders(raw: DataFrame) -> DataFrame:
-    """Parsed, scrubbed raw rows, first delivery of each order only (lazy)."""
-    parsed = raw.select(*RAW_VALUE_COLUMNS).transform(parse_timestamps)
-    scrubbed = null_non_finite(parsed, ["revenue", "cost", "processing_time_hrs"])
-    return dedupe_first(scrubbed, "order_id", "ingest_seq")
+    """First delivery of each order, dates parsed and NaN or infinity scrubbed (lazy).
+
+    De-duplication comes first, so the date parse runs after the shuffle, in
+    parallel over the shuffle partitions and only on the rows that are kept.
+    """
+    kept = dedupe_first(raw.select(*RAW_VALUE_COLUMNS), "order_id", "ingest_seq")
+    parsed = kept.transform(parse_timestamps)
+    return null_non_finite(parsed, ["revenue", "cost", "processing_time_hrs"])
 
 
 def clean_orders(raw: DataFrame, stage: Stage | None = None) -> DataFrame:

@@ -59,10 +59,10 @@ def clean_orders_etl(spark: SparkSession, base_dir: str, out_dir: str | None = N
 
 def parse_order_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every raw order's delivered date text beside its parsed time."""
-    from orderwatch.functions.dates import parse_order_date
+    from orderwatch.functions.dates import with_parsed_date
 
-    raw = read_order_feed(spark, base_dir)
-    return raw.select("ingest_seq", F.col("date").alias("date_text"), parse_order_date("date").alias("date"))
+    raw = read_order_feed(spark, base_dir).select("ingest_seq", F.col("date").alias("date_text"))
+    return with_parsed_date(raw, "date_text", "date")
 
 
 def publish_risk_views(spark: SparkSession, base_dir: str, out_dir: str | None = None,
