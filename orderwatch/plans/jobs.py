@@ -295,3 +295,48 @@ def regional_status_pivot(spark, base_dir):
     from orderwatch.operators.reconcile import regional_status_pivot as pivot
 
     return pivot(_ops(spark, base_dir))
+
+
+# ---- landed CSV files ------------------------------------------------------------------------
+
+
+def ingest_raw_csv(spark, base_dir, out_dir: str | None = None):
+    """Type the landed CSV lines, quarantine rejects, append accepted rows to the raw orders table."""
+    from orderwatch.sources.landed_csv import ingest_lines
+    from orderwatch.sources.tables import read_feed_lines
+
+    out_dir = out_dir or new_path(spark, "landed")
+    good, _ = ingest_lines(read_feed_lines(spark, base_dir), os.path.join(out_dir, "raw_orders"),
+                           os.path.join(out_dir, "quarantine"))
+    return good
+
+
+def landed_file_summary(spark, base_dir):
+    from orderwatch.sources.landed_csv import landed_file_summary as summary
+    from orderwatch.sources.tables import read_feed_lines
+
+    return summary(read_feed_lines(spark, base_dir))
+
+
+# ---- corrections -----------------------------------------------------------------------------
+
+
+def upsert_order_corrections(spark, base_dir, out_dir: str | None = None):
+    """Merge all corrections into the stored orders table; returns the current orders."""
+    from orderwatch.operators.corrections import current_orders, initial_state, merge_corrections
+    from orderwatch.session import materialize
+    from orderwatch.sources.tables import read_order_corrections
+
+    out_dir = out_dir or new_path(spark, "orders_state")
+    state = materialize(initial_state(read_order_feed(spark, base_dir)), "orders_state",
+                        os.path.join(out_dir, "v0"))
+    merged = materialize(merge_corrections(state, read_order_corrections(spark, base_dir)), "orders_state",
+                         os.path.join(out_dir, "v1"))
+    return current_orders(merged)
+
+
+def order_version_history(spark, base_dir):
+    from orderwatch.operators.corrections import order_version_history as history
+    from orderwatch.sources.tables import read_order_corrections
+
+    return history(read_order_feed(spark, base_dir), read_order_corrections(spark, base_dir))
