@@ -287,3 +287,58 @@ def exact_quantile_values(df: DataFrame, column: str | Column, qs: Sequence[floa
 def exact_quantile_value(df: DataFrame, column: str | Column, q: float) -> float | None:
     """One table-wide exact quantile as a plain number (``None`` when there is no value)."""
     return exact_quantile_values(df, column, [q])[0]
+
+
+def rank_select(df: DataFrame, column: str, ranks: Sequence[int], accuracy: int = DEFAULT_ACCURACY,
+                n: int | None = None) -> list:
+    """Exact values at 0-based ``ranks`` of ``column`` in ascending order (NULLs ignored).
+
+    Same two passes as :func:`exact_quantiles`: a sketch bracket around each
+    rank, then the counts below and inside the brackets. If the values inside
+    the brackets exceed ``LOCAL_LIMIT`` the sketch accuracy is raised tenfold and
+    the passes repeat, so the rows read back stay bounded at any table size.
+    """
+    data = df.select(F.col(column).alias("_v")).where(F.col("_v").isNotNull())
+    if n is None:
+        n = data.count()
+    ranks = list(ranks)
+    if not ranks:
+        return []
+    if any(r < 0 or r >= n for r in ranks):
+        raise ValueError(f"ranks must lie in [0, {n})")
+    while True:
+        small = n < SMALL_GROUP_FACTOR * accuracy
+        if small:
+            lo = [None] * len(ranks)
+            hi = [None] * len(ranks)
+        else:
+            margin = 3.0 / accuracy
+            probes = [max(0.0, r / n - margin) for r in ranks] + [min(1.0, (r + 1) / n + margin) for r in ranks]
+            b = data.agg(F.percentile_approx("_v", probes, accuracy).alias("b")).first()["b"]
+            lo, hi = b[: len(ranks)], b[len(ranks):]
+        v = F.col("_v")
+        conds = [F.lit(True) if lo[i] is None else (v >= F.lit(lo[i])) & (v <= F.lit(hi[i])) for i in range(len(ranks))]
+        below = [F.lit(False) if lo[i] is None else (v < F.lit(lo[i])) for i in range(len(ranks))]
+        counted = data.groupBy(
+            F.when(reduce(lambda a, c: a | c, conds), v).alias("_k"), *[b_.alias(f"_b{i}") for i, b_ in enumerate(below)]
+        ).agg(F.count(F.lit(1)).alias("_c"))
+        rows = counted.limit(LOCAL_LIMIT + 1).collect()
+        if len(rows) <= LOCAL_LIMIT:
+            break
+        accuracy *= 10
+    out = []
+    for i, r in enumerate(ranks):
+        nb = sum(row["_c"] for row in rows if row[f"_b{i}"])
+        vals = sorted((row["_k"], row["_c"]) for row in rows if row["_k"] is not None
+                      and (lo[i] is None or lo[i] <= row["_k"] <= hi[i]))
+        start = nb
+        hit = None
+        for val, c in vals:
+            if start <= r <= start + c - 1:
+                hit = val
+                break
+            start += c
+        if hit is None:
+            raise RuntimeError("rank select: bracket missed")
+        out.append(hit)
+    return out

@@ -340,3 +340,63 @@ def order_version_history(spark, base_dir):
     from orderwatch.sources.tables import read_order_corrections
 
     return history(read_order_feed(spark, base_dir), read_order_corrections(spark, base_dir))
+
+
+def inject_faults(spark, base_dir, seed: int = 42):
+    """The order feed with spikes and missing values injected repeatably."""
+    from orderwatch.operators.synth import inject_faults as inject
+
+    return inject(read_order_feed(spark, base_dir), seed=seed)
+
+
+def restart_incremental_load(spark, base_dir, table_dir: str | None = None, rows_per_commit: int = 2_000_000):
+    """Load the order feed batch by batch into a stored raw table, resuming after any stop."""
+    from orderwatch.plans.incremental import incremental_load
+
+    return incremental_load(read_order_feed(spark, base_dir), table_dir or new_path(spark, "raw_orders"),
+                            rows_per_commit=rows_per_commit)
+
+
+# ---- sketches, samples and models ------------------------------------------------------------
+
+
+def approx_revenue_percentiles(spark, base_dir):
+    from orderwatch.operators.sketches import approx_revenue_percentiles as f
+
+    return f(_ops(spark, base_dir))
+
+
+def approx_hours_quantiles(spark, base_dir):
+    from orderwatch.operators.sketches import approx_hours_quantiles as f
+
+    return f(_ops(spark, base_dir))
+
+
+def approx_distinct_customers(spark, base_dir):
+    from orderwatch.operators.sketches import approx_distinct_customers as f
+
+    return f(_ops(spark, base_dir))
+
+
+def heavy_customers(spark, base_dir):
+    from orderwatch.operators.sketches import heavy_customers as f
+
+    return f(_ops(spark, base_dir))
+
+
+def stratified_sample_orders(spark, base_dir, fraction: float = 0.01, seed: int = 42):
+    from orderwatch.operators.sketches import stratified_sample
+
+    return stratified_sample(_ops(spark, base_dir), fraction, seed)
+
+
+def breach_risk_model(spark, base_dir):
+    from orderwatch.operators.models import breach_risk_model as f
+
+    return f(_ops(spark, base_dir))
+
+
+def delay_forecast(spark, base_dir):
+    from orderwatch.operators.models import delay_forecast as f
+
+    return f(_ops(spark, base_dir))
