@@ -400,3 +400,56 @@ def delay_forecast(spark, base_dir):
     from orderwatch.operators.models import delay_forecast as f
 
     return f(_ops(spark, base_dir))
+
+
+# ---- streams ---------------------------------------------------------------------------------
+
+_streams: dict = {}
+
+
+def _order_stream(spark, base_dir):
+    """One run of the raw order stream per session and input folder, shared by its reports."""
+    from orderwatch.sources.tables import ORDER_FEED_SCHEMA
+    from orderwatch.streaming.orders import run_order_stream
+    from orderwatch.streaming.store import stream_table
+
+    key = ("orders", id(spark), os.path.abspath(base_dir))
+    if key not in _streams:
+        src = stream_table(spark, table_path(base_dir, "order_feed"), ORDER_FEED_SCHEMA)
+        _streams[key] = run_order_stream(src, new_path(spark, "order_stream"))
+    return _streams[key]
+
+
+def stream_dedupe_orders(spark, base_dir):
+    return _order_stream(spark, base_dir).deduped()
+
+
+def stream_monthly_order_counts(spark, base_dir):
+    return _order_stream(spark, base_dir).monthly_counts()
+
+
+def stream_team_breach_rates(spark, base_dir):
+    return _order_stream(spark, base_dir).team_breach_rates()
+
+
+def stream_late_rows(spark, base_dir):
+    return _order_stream(spark, base_dir).late_rows()
+
+
+def stream_ingest_landed_files(spark, base_dir):
+    from orderwatch.sources.tables import FEED_LINES_SCHEMA
+    from orderwatch.streaming.merges import run_landed_file_stream
+    from orderwatch.streaming.store import stream_table
+
+    src = stream_table(spark, table_path(base_dir, "feed_lines"), FEED_LINES_SCHEMA)
+    return run_landed_file_stream(src, new_path(spark, "landed_stream")).rows()
+
+
+def stream_correction_merge(spark, base_dir):
+    from orderwatch.sources.tables import ORDER_CORRECTIONS_SCHEMA, read_order_corrections
+    from orderwatch.streaming.merges import run_correction_stream
+    from orderwatch.streaming.store import stream_table
+
+    read_order_corrections(spark, base_dir)
+    src = stream_table(spark, table_path(base_dir, "order_corrections"), ORDER_CORRECTIONS_SCHEMA)
+    return run_correction_stream(src, read_order_feed(spark, base_dir), new_path(spark, "correction_stream")).current()
