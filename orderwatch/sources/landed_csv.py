@@ -156,3 +156,26 @@ def landed_file_summary(lines: DataFrame) -> DataFrame:
         "file_name", "landed_at", "lines", "data_lines", "accepted",
         (F.col("data_lines") - F.col("accepted")).alias("rejected"),
     ).orderBy("landed_at", "file_name")
+
+
+def read_order_csv(spark, path: str) -> tuple[DataFrame, DataFrame]:
+    """Read order CSV files (header line first) with the landed-line rules.
+
+    Returns (typed rows, quarantine). Every field is read as text and typed by the
+    same rules as landed lines, so missing-value tokens and infinities mean the
+    same thing whatever the file. A missing path raises ``FileNotFoundError``.
+    """
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        raise FileNotFoundError(f"CSV input not found: {path}")
+    # Whole files keep their line order, so line numbers are exact; a file is one task.
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.posexplode(F.split(F.col("value"), r"\r?\n")).alias("pos", "line"),
+    )
+    lines = files.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line", "landed_at")
+    parsed = parse_lines(lines)
+    return accepted(parsed), rejected(parsed)

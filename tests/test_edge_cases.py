@@ -184,3 +184,35 @@ def test_exact_quantiles_match_percentile(spark):
     assert exact_quantile_value(df, "v", 0.9) == pytest.approx(df.agg(F.percentile("v", 0.9)).first()[0])
     vals = sorted(r["v"] for r in df.where("v is not null").collect())
     assert rank_select(df, "v", [0, 10, len(vals) - 1]) == [vals[0], vals[10], vals[-1]]
+
+
+def test_generated_orders_repeat_and_follow_shares(spark):
+    from orderwatch.operators.generate import generate_orders
+
+    a = generate_orders(spark, 20000, seed=3, partitions=2)
+    b = generate_orders(spark, 20000, seed=3, partitions=7)
+    assert a.exceptAll(b).count() == 0
+    st = a.agg(F.avg("revenue").alias("r"), F.avg("processing_time_hrs").alias("h"),
+               F.avg((F.col("status") == "Completed").cast("int")).alias("c"), F.min("units_processed").alias("u")).first()
+    assert abs(st["r"] - 3200) < 40 and abs(st["h"] - 4) < 0.2 and abs(st["c"] - 0.6) < 0.02 and st["u"] >= 5
+
+
+def test_null_profile_and_csv_files(spark, tmp_path):
+    from orderwatch.sources.landed_csv import read_order_csv
+
+    header = "order_id,date,region,team,category,revenue,cost,processing_time_hrs,units_processed,customer_id,status,sla_breach"
+    # Lines made up for the test: a quoted field with a comma, tokens for missing values, infinity, a junk date.
+    text = "\n".join([header,
+                      '1,2023-01-02 00:51:00,North,"Team, A",HR,NA,1.5,inf,5,10,Completed,0',
+                      "2,n/a,North,Team A,HR,1,1,1,5,10,Completed,0",
+                      "3,2/1/2023,South,null,HR,NaN,2,-inf,5,10,Delayed,1", ""])
+    (tmp_path / "extract.csv").write_text(text)
+    good, bad = read_order_csv(spark, str(tmp_path / "extract.csv"))
+    rows = {r["order_id"]: r for r in good.collect()}
+    assert set(rows) == {1, 3} and rows[1]["team"] == "Team, A" and rows[1]["revenue"] is None
+    assert rows[1]["processing_time_hrs"] == float("inf") and rows[3]["processing_time_hrs"] == float("-inf")
+    assert [r["line_no"] for r in bad.collect()] == [3]
+    prof = {r["column"]: r["nulls"] for r in quality.null_profile(good).collect()}
+    assert prof == {"revenue": 2, "team": 1, "processing_time_hrs": 2}
+    with pytest.raises(FileNotFoundError):
+        read_order_csv(spark, str(tmp_path / "missing.csv"))
