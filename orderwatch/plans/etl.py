@@ -28,7 +28,7 @@ from orderwatch.operators.cleaning import (
     parse_timestamps,
 )
 from orderwatch.operators.features import add_calendar, add_delay_flag, add_efficiency, add_profit
-from orderwatch.session import materialize
+from orderwatch.session import materialize, new_path
 from orderwatch.sources.tables import read_order_feed
 
 # Columns of the clean orders table, in order.
@@ -81,11 +81,11 @@ def clean_orders(raw: DataFrame, stage: Stage | None = None) -> DataFrame:
     return out.select(*CLEAN_COLUMNS)
 
 
-_cache: dict[tuple[int, str], tuple[DataFrame, DataFrame]] = {}
+_cache: dict[tuple[int, str], tuple[DataFrame, DataFrame, str]] = {}
 _lock = threading.Lock()
 
 
-def _stored(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+def _stored(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, str]:
     key = (id(spark), os.path.abspath(base_dir))
     with _lock:
         hit = _cache.get(key)
@@ -99,9 +99,10 @@ def _stored(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
             kept.append(out)
             return out
 
-        clean = materialize(clean_orders(raw, stage=stage), "clean_orders")
-        _cache[key] = (kept[0], clean)
-        return kept[0], clean
+        path = new_path(spark, "clean_orders")
+        clean = materialize(clean_orders(raw, stage=stage), "clean_orders", path)
+        _cache[key] = (kept[0], clean, path)
+        return _cache[key]
 
 
 def clean_orders_stored(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -113,6 +114,11 @@ def clean_orders_stored(spark: SparkSession, base_dir: str) -> DataFrame:
     return _stored(spark, base_dir)[1]
 
 
+def clean_orders_location(spark: SparkSession, base_dir: str) -> str:
+    """Folder of the stored clean orders table of ``base_dir``."""
+    return _stored(spark, base_dir)[2]
+
+
 def kept_orders_stored(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stored first deliveries of each order, before imputation."""
     return _stored(spark, base_dir)[0]

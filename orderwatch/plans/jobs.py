@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwatch.operators import anomalies, dashboard, kpis, quality, risk
-from orderwatch.plans.etl import clean_orders_stored, kept_orders_stored
-from orderwatch.plans.views import DATABASE, publish_risk_views as _publish
+from orderwatch.plans.etl import clean_orders_location, clean_orders_stored, kept_orders_stored
+from orderwatch.plans.views import DATABASE
 from orderwatch.session import new_path
-from orderwatch.sources.sinks import ensure_database, replace_table, write_csv, write_json_report
+from orderwatch.sources.sinks import ensure_database, point_table, write_csv, write_json_report
 from orderwatch.sources.tables import read_order_feed, table_path
 
 
@@ -52,7 +52,8 @@ def clean_orders_etl(spark: SparkSession, base_dir: str, out_dir: str | None = N
     audit_raw_orders(spark, base_dir, out_dir)
     ops = _ops(spark, base_dir)
     ensure_database(spark, database)
-    replace_table(ops, f"{database}.operations", os.path.join(out_dir, "operations"))
+    # The clean table is already stored once as Parquet: the catalog table points at it.
+    point_table(spark, f"{database}.operations", clean_orders_location(spark, base_dir))
     write_csv(ops, os.path.join(out_dir, "clean_orders_csv"))
     return spark.table(f"{database}.operations")
 
@@ -68,8 +69,13 @@ def parse_order_dates(spark: SparkSession, base_dir: str) -> DataFrame:
 def publish_risk_views(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                        database: str = DATABASE) -> DataFrame:
     """Store the clean orders as ``operations`` and publish the five views."""
-    out_dir = out_dir or new_path(spark, "views")
-    return _publish(_ops(spark, base_dir), os.path.join(out_dir, "operations"), database)
+    from orderwatch.plans.views import publish_views, published_objects
+
+    _ops(spark, base_dir)
+    ensure_database(spark, database)
+    point_table(spark, f"{database}.operations", clean_orders_location(spark, base_dir))
+    publish_views(spark, database)
+    return published_objects(spark, database)
 
 
 def repaired_orders(spark: SparkSession, base_dir: str) -> DataFrame:
