@@ -452,10 +452,9 @@ def stream_ingest_landed_files(spark, base_dir):
 
 
 def stream_correction_merge(spark, base_dir):
-    from orderwatch.sources.tables import ORDER_CORRECTIONS_SCHEMA, read_order_corrections
+    from orderwatch.sources.tables import ORDER_CORRECTIONS_SCHEMA
     from orderwatch.streaming.merges import run_correction_stream
     from orderwatch.streaming.store import stream_table
 
-    read_order_corrections(spark, base_dir)
     src = stream_table(spark, table_path(base_dir, "order_corrections"), ORDER_CORRECTIONS_SCHEMA)
     return run_correction_stream(src, read_order_feed(spark, base_dir), new_path(spark, "correction_stream")).current()
