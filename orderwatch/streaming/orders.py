@@ -4,7 +4,8 @@ Each micro-batch of raw order rows is handled once, in ``foreachBatch``:
 
 1. rows without an order id go to a quarantine;
 2. each order is passed on only the first time it arrives: the batch's first
-   delivery of each order, minus orders passed on by earlier micro-batches;
+   delivery of each order, minus orders passed on by earlier micro-batches
+   (a scan of the stored order ids, semi-joined with the batch's broadcast ids);
 3. monthly order, delay, breach and revenue counts, and breach counts per team
    and region, are updated from the rows passed on (late rows count in their
    own month, whatever their lateness);
@@ -51,6 +52,8 @@ LATE_ROWS = T.StructType([
 MAX_DATE = T.StructType([T.StructField("max_date", T.TimestampNTZType())])
 
 LATE_AFTER_DAYS = 7
+# Most order ids of one micro-batch that are broadcast for the seen-before check.
+BROADCAST_KEYS = 2_000_000
 
 
 def _add_counts(prev: DataFrame | None, inc: DataFrame, keys: list[str], sums: list[str]) -> DataFrame:
@@ -82,15 +85,28 @@ class OrderStream:
         batch = batch.persist()
         try:
             self.quarantine.write(batch.where(F.col("order_id").isNull()), batch_id)
-            firsts = dedupe_first(batch.where(F.col("order_id").isNotNull()), "order_id", "ingest_seq")
-            seen = self.passed.read(ORDER_FEED_SCHEMA, before=batch_id).select("order_id")
-            self.passed.write(firsts.join(seen, "order_id", "left_anti"), batch_id)
+            firsts = dedupe_first(batch.where(F.col("order_id").isNotNull()), "order_id", "ingest_seq").persist()
+            self.passed.write(firsts.join(self._seen_before(firsts, batch_id), "order_id", "left_anti"), batch_id)
+            firsts.unpersist()
             new = self.spark.read.schema(ORDER_FEED_SCHEMA).parquet(self.passed.latest(batch_id + 1))
             self._count(new, batch_id)
             self._late(batch, batch_id)
         finally:
             batch.unpersist()
 
+    def _seen_before(self, firsts: DataFrame, batch_id: int) -> DataFrame:
+        """Order ids of this micro-batch that earlier micro-batches already passed on.
+
+        The history of passed ids is only scanned (one pruned column), never
+        shuffled: the micro-batch's own ids are broadcast to it when their count
+        is within ``BROADCAST_KEYS``, else both sides are shuffled by order id.
+        """
+        keys = firsts.select("order_id")
+        history = self.passed.read(ORDER_FEED_SCHEMA, before=batch_id).select("order_id")
+        if keys.count() <= BROADCAST_KEYS:
+            keys = F.broadcast(keys)
+        return history.join(keys, "order_id", "left_semi")
+
     def _count(self, new: DataFrame, batch_id: int) -> None:
         parsed = with_parsed_date(new, "date", "_d")
         revenue = F.when(~(F.isnan("revenue") | (F.abs("revenue") == F.lit(float("inf")))), F.col("revenue"))
