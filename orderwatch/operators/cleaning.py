@@ -65,6 +65,30 @@ def fill_median(df: DataFrame, col: str = "processing_time_hrs") -> DataFrame:
     return df.withColumn(col, F.coalesce(F.col(col), F.lit(med).cast(df.schema[col].dataType)))
 
 
+def fill_medians(df: DataFrame, group_col: str = "revenue", by: str = "region",
+                 table_col: str = "processing_time_hrs") -> DataFrame:
+    """:func:`fill_group_median` of ``group_col`` and :func:`fill_median` of ``table_col`` at once.
+
+    Both medians come from one two-pass quantile computation over a stacked view
+    of the two columns, so the rows are read twice in all instead of four times.
+    """
+    stacked = df.where(F.col(by).isNotNull()).select(
+        F.lit("group").alias("_stat"), F.col(by).alias("_g"), F.col(group_col).cast("double").alias("_v")
+    ).unionByName(
+        df.select(F.lit("table").alias("_stat"), F.lit(None).cast(df.schema[by].dataType).alias("_g"),
+                  F.col(table_col).cast("double").alias("_v"))
+    )
+    med = exact_quantile(stacked, "_v", 0.5, ["_stat", "_g"], name="_median")
+    groups = med.where(F.col("_stat") == "group").select(F.col("_g").alias(by), "_median")
+    table = med.where(F.col("_stat") == "table").first()
+    table_med = None if table is None else table["_median"]
+    joined = null_safe_join(df, groups, [by], how="left")
+    return joined.withColumns({
+        group_col: F.coalesce(F.col(group_col), F.col("_median")),
+        table_col: F.coalesce(F.col(table_col), F.lit(table_med).cast(df.schema[table_col].dataType)),
+    }).drop("_median").select(*df.columns)
+
+
 def fill_constant(df: DataFrame, col: str = "team", value: str = "Unassigned") -> DataFrame:
     """Fill NULLs in ``col`` with a constant label."""
     return df.withColumn(col, F.coalesce(F.col(col), F.lit(value)))

@@ -21,8 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderwatch.operators.cleaning import (
     dedupe_first,
     fill_constant,
-    fill_group_median,
-    fill_median,
+    fill_medians,
     flag_and_cap,
     null_non_finite,
     parse_timestamps,
@@ -68,8 +67,7 @@ def clean_orders(raw: DataFrame, stage: Stage | None = None) -> DataFrame:
     kept = kept_orders(raw)
     if stage is not None:
         kept = stage(kept, "kept_orders")
-    filled = fill_group_median(kept, "revenue", "region")
-    filled = fill_median(filled, "processing_time_hrs")
+    filled = fill_medians(kept, "revenue", "region", "processing_time_hrs")
     filled = fill_constant(filled, "team", "Unassigned")
     flagged = flag_and_cap(filled, "revenue", 0.99)
     out = (
