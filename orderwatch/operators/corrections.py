@@ -131,3 +131,34 @@ def order_version_history(feed: DataFrame, corrections: DataFrame) -> DataFrame:
         (is_last & (F.col("change_kind") != "delete")).alias("is_current"),
         "status", "revenue", "processing_time_hrs", "sla_breach",
     ).orderBy("order_id", "version")
+
+
+def correction_activity(feed: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Per month of ``corrected_at`` (UTC): how corrections arrive and what they touch.
+
+    ``corrections`` counts distinct correction ids, split into ``updates`` and
+    ``deletes``; ``orders_touched`` is the number of distinct orders corrected;
+    ``for_unknown_orders`` counts corrections of orders never delivered by the
+    feed; ``redelivered_copies`` counts extra copies of a correction message.
+    """
+    utc = F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("corrected_at").cast("timestamp_ntz"))
+    msgs = corrections.groupBy("correction_id").agg(
+        F.count(F.lit(1)).alias("_copies"),
+        F.first("order_id").alias("order_id"),
+        F.first("change_kind").alias("change_kind"),
+        F.first(F.date_format(utc, "yyyy-MM")).alias("month"),
+    )
+    known = feed.where(F.col("order_id").isNotNull()).select("order_id").distinct().withColumn("_known", F.lit(True))
+    tagged = msgs.join(known, "order_id", "left")
+    return (
+        tagged.groupBy("month")
+        .agg(
+            F.count(F.lit(1)).alias("corrections"),
+            F.count_if(F.col("change_kind") == "update").cast("long").alias("updates"),
+            F.count_if(F.col("change_kind") == "delete").cast("long").alias("deletes"),
+            F.count_distinct("order_id").alias("orders_touched"),
+            F.count_if(F.col("_known").isNull()).cast("long").alias("for_unknown_orders"),
+            (F.sum("_copies") - F.count(F.lit(1))).cast("long").alias("redelivered_copies"),
+        )
+        .orderBy("month")
+    )

@@ -458,3 +458,11 @@ def stream_correction_merge(spark, base_dir):
 
     src = stream_table(spark, table_path(base_dir, "order_corrections"), ORDER_CORRECTIONS_SCHEMA)
     return run_correction_stream(src, read_order_feed(spark, base_dir), new_path(spark, "correction_stream")).current()
+
+
+def correction_activity(spark, base_dir):
+    """Monthly arrival of order corrections: kinds, orders touched, unknown orders, copies."""
+    from orderwatch.operators.corrections import correction_activity as activity
+    from orderwatch.sources.tables import read_order_corrections
+
+    return activity(read_order_feed(spark, base_dir), read_order_corrections(spark, base_dir))
