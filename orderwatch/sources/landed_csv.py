@@ -172,10 +172,17 @@ def read_order_csv(spark, path: str) -> tuple[DataFrame, DataFrame]:
         raise FileNotFoundError(f"CSV input not found: {path}")
     # Whole files keep their line order, so line numbers are exact; a file is one task.
     files = spark.read.text(path, wholetext=True).select(
+        "value",
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.posexplode(F.split(F.col("value"), r"\r?\n")).alias("pos", "line"),
     )
-    lines = files.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line", "landed_at")
-    parsed = parse_lines(lines)
+    parsed = parse_lines(file_lines(files))
     return accepted(parsed), rejected(parsed)
+
+
+def file_lines(files: DataFrame) -> DataFrame:
+    """Numbered lines of whole text files read with ``wholetext`` (columns value, file_name, landed_at)."""
+    exploded = files.select(
+        "file_name", "landed_at", F.posexplode(F.split(F.col("value"), r"\r?\n")).alias("pos", "line")
+    )
+    return exploded.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line", "landed_at")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderwatch.operators.corrections import current_orders, initial_state, merge_corrections
@@ -75,3 +76,23 @@ def run_correction_stream(stream: DataFrame, feed: DataFrame, root: str) -> Corr
     run_to_end(stream, out.process, f"{root}/_checkpoint")
     return out
 
+
+
+def landing_folder_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Lines of CSV files as they land in ``folder``: each file is read whole, once.
+
+    The file source records every file it has read in the query's checkpoint,
+    so after a restart no file is read twice. Each file becomes one row before it
+    is split into numbered lines, so line numbers are exact.
+    """
+    from orderwatch.sources.landed_csv import file_lines
+
+    reader = spark.readStream.format("text").option("wholetext", True)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    files = reader.load(folder).select(
+        "value",
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+    )
+    return file_lines(files)

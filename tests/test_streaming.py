@@ -104,3 +104,30 @@ def test_correction_stream_matches_batch_merge(spark, root):
 
     again = current_orders(merge_corrections(out._state(None), corr))
     assert not compare_rows(_rows(again), _rows(expected))
+
+
+def test_landing_folder_reads_each_file_once(spark, root):
+    from orderwatch.sources.landed_csv import accepted, parse_lines
+    from orderwatch.streaming.merges import LandedFileStream, landing_folder_stream
+
+    base = os.path.join(root, "odd")
+    lines = spark.read.parquet(os.path.join(base, "feed_lines.parquet"))
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    by_file = {}
+    for r in lines.orderBy("file_name", "line_no").collect():
+        by_file.setdefault(r["file_name"], []).append(r["line"])
+    names = sorted(by_file)
+    for i, name in enumerate(names):
+        with open(os.path.join(landing, f"extract_{i:03d}.csv"), "w") as fh:
+            fh.write("\n".join(by_file[name]))
+    out = LandedFileStream(spark, os.path.join(work, "out"))
+    stream = landing_folder_stream(spark, landing, files_per_batch=1)
+    _run_with_stop(stream, out, os.path.join(work, "_ck"), stop_at=1)
+    run_to_end(stream, out.process, os.path.join(work, "_ck"))
+    got = out.rows()
+    want = accepted(parse_lines(lines))
+    assert got.count() == want.count()
+    cols = [c for c in want.columns if c not in ("file_name", "landed_at")]
+    assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
