@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderwatch.operators.cleaning import dedupe_first
+from orderwatch.session import materialize
 
 VALUE_COLUMNS = [
     "date", "region", "team", "category", "revenue", "cost", "processing_time_hrs",
@@ -116,23 +117,61 @@ def order_version_history(feed: DataFrame, corrections: DataFrame) -> DataFrame:
         "status", "revenue", "processing_time_hrs", "sla_breach",
     )
     allv = v0.unionByName(vc)
-    order = Window.partitionBy("order_id").orderBy("_kind", "valid_from", "_cid")
-    has_feed = F.max(F.when(F.col("_kind") == 0, 1).otherwise(0)).over(Window.partitionBy("order_id"))
-    numbered = allv.withColumn("_rn", F.row_number().over(order)).withColumn("_hf", has_feed)
-    numbered = numbered.withColumn("valid_to", F.lead("valid_from").over(order))
-    version = (F.col("_rn") - F.col("_hf")).cast("int")
-    is_last = F.col("valid_to").isNull() & (F.lead("_rn").over(order).isNull())
+    numbered = number_within_key(allv, "order_id", ["_kind", "valid_from", "_cid"], "valid_from")
+    version = (F.col("_rn") - F.col("_has_feed")).cast("int")
     return numbered.select(
         "order_id",
         version.alias("version"),
         "change_kind",
         "valid_from",
-        "valid_to",
-        (is_last & (F.col("change_kind") != "delete")).alias("is_current"),
+        F.col("_next").alias("valid_to"),
+        (F.col("_last") & (F.col("change_kind") != "delete")).alias("is_current"),
         "status", "revenue", "processing_time_hrs", "sla_breach",
     ).orderBy("order_id", "version")
 
 
+def number_within_key(df: DataFrame, key: str, order: list[str], carry: str,
+                      partitions: int | None = None) -> DataFrame:
+    """Number rows within each ``key`` by ``order``, skew-safely.
+
+    Adds ``_rn`` (1-based position), ``_next`` (``carry`` of the next row of the
+    key), ``_last`` and ``_has_feed`` (1 when the key has a row with ``_kind`` 0).
+    Rows are range-partitioned on (key, order), so a key holding a large share of
+    all rows is spread over several tasks in sorted runs. Each run is numbered
+    locally; a summary with one row per (partition, key) -- at most a few rows per
+    key -- supplies each run's offset and the first row of the next run. The
+    range-partitioned rows are stored once so every branch sees the same runs.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Range bounds are sampled, so the run assignment is stored once and both the
+    # local numbering and the run summary read the same stored assignment.
+    ranged = materialize(df.repartitionByRange(n, key, *order).withColumn("_p", F.spark_partition_id()),
+                         "version_runs")
+    local = Window.partitionBy("_p", key).orderBy(*order)
+    loc = ranged.withColumn("_lrn", F.row_number().over(local)).withColumn("_lnext", F.lead(carry).over(local))
+    first_key = F.struct(*[F.col(c) for c in order])
+    summary = loc.groupBy("_p", key).agg(
+        F.count(F.lit(1)).alias("_cnt"),
+        F.min_by(F.col(carry), first_key).alias("_first"),
+        F.max(F.when(F.col("_kind") == 0, 1).otherwise(0)).alias("_hf"),
+    )
+    runs = Window.partitionBy(key).orderBy("_p")
+    summary = summary.select(
+        "_p", key,
+        F.coalesce(F.sum("_cnt").over(runs.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
+        F.lead("_first").over(runs).alias("_nfirst"),
+        F.max("_hf").over(Window.partitionBy(key)).alias("_has_feed"),
+    )
+    out = loc.join(summary, ["_p", key])
+    nxt = F.coalesce(F.col("_lnext"), F.col("_nfirst"))
+    return out.withColumns({
+        "_rn": F.col("_off") + F.col("_lrn"),
+        "_next": nxt,
+        "_last": F.col("_lnext").isNull() & F.col("_nfirst").isNull(),
+    })
+
+
 def correction_activity(feed: DataFrame, corrections: DataFrame) -> DataFrame:
     """Per month of ``corrected_at`` (UTC): how corrections arrive and what they touch.
 
