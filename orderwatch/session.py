@@ -15,15 +15,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder for intermediate tables: the session's checkpoint directory."""
+    """The shared folder for intermediate tables.
+
+    The session's checkpoint directory (``spark.checkpoint.dir``); when none is
+    set, a folder inside the session's table warehouse, which is shared storage
+    wherever the session's catalog tables live.
+    """
     d = spark.sparkContext.getCheckpointDir()
     if not d:
         d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        raise RuntimeError(
-            "No shared work folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
-            "to a folder every executor can reach."
-        )
+        wh = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not wh:
+            raise RuntimeError(
+                "No shared work folder: set spark.checkpoint.dir to a folder every executor can reach."
+            )
+        d = f"{wh.rstrip('/')}/_orderwatch_work"
     return d.rstrip("/")
 
 
