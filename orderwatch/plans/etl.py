@@ -98,7 +98,8 @@ def _stored(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, s
             return out
 
         path = new_path(spark, "clean_orders")
-        clean = materialize(clean_orders(raw, stage=stage), "clean_orders", path)
+        # Stored by month: month-filtered reports skip whole folders.
+        clean = materialize(clean_orders(raw, stage=stage), "clean_orders", path, partition_by=["month"])
         _cache[key] = (kept[0], clean, path)
         return _cache[key]
 

@@ -53,9 +53,9 @@ def clean_orders_etl(spark: SparkSession, base_dir: str, out_dir: str | None = N
     ops = _ops(spark, base_dir)
     ensure_database(spark, database)
     # The clean table is already stored once as Parquet: the catalog table points at it.
-    point_table(spark, f"{database}.operations", clean_orders_location(spark, base_dir))
+    point_table(spark, f"{database}.operations", clean_orders_location(spark, base_dir), ops.schema, ["month"])
     write_csv(ops, os.path.join(out_dir, "clean_orders_csv"))
-    return spark.table(f"{database}.operations")
+    return spark.table(f"{database}.operations").select(*ops.columns)
 
 
 def parse_order_dates(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -71,9 +71,9 @@ def publish_risk_views(spark: SparkSession, base_dir: str, out_dir: str | None =
     """Store the clean orders as ``operations`` and publish the five views."""
     from orderwatch.plans.views import publish_views, published_objects
 
-    _ops(spark, base_dir)
+    ops = _ops(spark, base_dir)
     ensure_database(spark, database)
-    point_table(spark, f"{database}.operations", clean_orders_location(spark, base_dir))
+    point_table(spark, f"{database}.operations", clean_orders_location(spark, base_dir), ops.schema, ["month"])
     publish_views(spark, database)
     return published_objects(spark, database)
 

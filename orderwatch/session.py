@@ -39,12 +39,21 @@ def new_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/orderwatch/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+def materialize(df: DataFrame, name: str, path: str | None = None,
+                partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet under the work folder and read it back.
 
     This cuts the lineage: readers of the result no longer recompute ``df``'s plan.
+    With ``partition_by`` the table is stored in one folder per value, so filters
+    on those columns skip whole folders; it is read back with ``df``'s schema and
+    column order.
     """
     spark = df.sparkSession
     target = path or new_path(spark, name)
-    df.write.mode("errorifexists").parquet(target)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(target)
+    if partition_by:
+        return spark.read.schema(df.schema).parquet(target).select(*df.columns)
     return spark.read.parquet(target)
