@@ -1,8 +1,9 @@
 """Cleaning operators: first-delivery de-duplication, imputation, flag and cap.
 
-Each operator is a lazy DataFrame-to-DataFrame function. Table-wide and group
-statistics are computed as small aggregate DataFrames and joined back, so no
-value ever travels through the Spark driver.
+Each operator is a DataFrame-to-DataFrame function. Group statistics are small
+aggregate tables joined back to the rows; a table-wide statistic is computed by
+a distributed job and enters the next plan as a constant. No rows travel
+through the Spark driver.
 """
 
 from __future__ import annotations
