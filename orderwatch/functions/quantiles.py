@@ -342,3 +342,41 @@ def rank_select(df: DataFrame, column: str, ranks: Sequence[int], accuracy: int
             raise RuntimeError("rank select: bracket missed")
         out.append(hit)
     return out
+
+
+def kth_smallest_long(df: DataFrame, column: str, k: int) -> tuple[int, int]:
+    """The ``k``-th smallest (1-based) value of a 64-bit integer column, exactly.
+
+    A radix select over four 16-bit digits, most significant first: each pass
+    counts the rows per digit among the rows whose higher digits are already
+    fixed, so each read-back table has at most 65,536 rows whatever the table
+    size. Returns the value and the number of rows strictly below it.
+    NULLs are ignored; ``k`` must lie between 1 and the count of values.
+    """
+    v = F.col(column)
+    data = df.select(v.alias("_v")).where(F.col("_v").isNotNull())
+    prefix_cond = F.lit(True)
+    below = 0
+    need = k
+    value = 0
+    for level in range(4):
+        shift = 48 - 16 * level
+        if level == 0:
+            digit = F.shiftright(F.col("_v"), shift)  # signed top digit keeps the order of negatives
+        else:
+            digit = F.shiftright(F.col("_v"), shift).bitwiseAND(F.lit(0xFFFF))
+        hist = data.where(prefix_cond).groupBy(digit.alias("d")).agg(F.count(F.lit(1)).alias("c")).collect()
+        acc = 0
+        chosen = None
+        for row in sorted(hist, key=lambda r: r["d"]):
+            if acc + row["c"] >= need:
+                chosen = row["d"]
+                break
+            acc += row["c"]
+        if chosen is None:
+            raise ValueError(f"k={k} exceeds the number of values")
+        below += acc
+        need -= acc
+        prefix_cond = prefix_cond & (digit == F.lit(chosen))
+        value = chosen if level == 0 else (value << 16) | chosen
+    return value, below

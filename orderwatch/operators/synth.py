@@ -2,9 +2,10 @@
 
 Rows are chosen by a 64-bit hash of (seed, purpose, ``ingest_seq``): the same
 seed picks the same rows however the table is split. Picking exactly ``k``
-rows means keeping the ``k`` smallest hashes; the cut is found by an exact rank
-select (ties on the hash are broken by ``ingest_seq``), so nothing is sorted
-globally and no row list passes through the Spark driver.
+rows means keeping the ``k`` smallest hashes; the cut is found by an exact radix
+select over the hash's 16-bit digits (ties on the hash are broken by
+``ingest_seq``), so nothing is sorted globally and no row list passes through
+the Spark driver.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderwatch.functions.quantiles import rank_select
+from orderwatch.functions.quantiles import kth_smallest_long
 
 OUTPUT_COLUMNS = ["ingest_seq", "order_id", "date", "region", "team", "revenue",
                   "processing_time_hrs", "status", "sla_breach"]
@@ -30,14 +31,13 @@ def first_k(df: DataFrame, h: Column, k: int, n: int, key: str = "ingest_seq") -
     if k >= n:
         return F.lit(True)
     tagged = df.select(h.alias("_h"), F.col(key).alias("_key"))
-    cut = rank_select(tagged, "_h", [k - 1], n=n)[0]
+    cut, below = kth_smallest_long(tagged, "_h", k)
     # Rows sharing the cut hash are ordered by key; take as many as still needed.
-    c = tagged.agg(F.count_if(F.col("_h") < F.lit(cut)).alias("b"), F.count_if(F.col("_h") == F.lit(cut)).alias("e")).first()
-    need = k - c["b"]
-    if need == c["e"]:
-        return h <= F.lit(cut)
+    need = k - below
     ties = tagged.where(F.col("_h") == F.lit(cut))
-    key_cut = rank_select(ties, "_key", [need - 1], n=c["e"])[0]
+    if ties.count() == need:
+        return h <= F.lit(cut)
+    key_cut, _ = kth_smallest_long(ties, "_key", need)
     return (h < F.lit(cut)) | ((h == F.lit(cut)) & (F.col(key) <= F.lit(key_cut)))
 
 

@@ -235,3 +235,14 @@ def test_numbering_spreads_a_hot_key(spark):
     assert g.count() == want.count() and g.exceptAll(want).count() == 0
     hf = {r["order_id"]: r["_has_feed"] for r in got.select("order_id", "_has_feed").distinct().collect()}
     assert hf == {1: 0, 2: 1, 3: 0}
+
+
+def test_kth_smallest_long_is_exact(spark):
+    from orderwatch.functions.quantiles import kth_smallest_long
+
+    vals = [-(2**63), -5, -5, 0, 7, 2**40, 2**40 + 1, 2**62, 2**63 - 1, None]
+    df = spark.createDataFrame([(v,) for v in vals], "v long")
+    ordered = sorted(v for v in vals if v is not None)
+    for k in range(1, len(ordered) + 1):
+        value, below = kth_smallest_long(df, "v", k)
+        assert value == ordered[k - 1] and below == ordered.index(value)
