@@ -164,7 +164,8 @@ def anomaly_view(ops: DataFrame) -> DataFrame:
     )
 
 
-def monthly_anomaly_counts(ops: DataFrame, k: float = 3.0, p: float = 0.90) -> DataFrame:
+def monthly_anomaly_counts(ops: DataFrame, k: float = 3.0, p: float = 0.90,
+                           slow_threshold: float | None = None) -> DataFrame:
     """Per month: orders caught by each anomaly rule, thresholds taken table-wide."""
     from orderwatch.functions.quantiles import exact_quantile_value
 
@@ -173,7 +174,7 @@ def monthly_anomaly_counts(ops: DataFrame, k: float = 3.0, p: float = 0.90) -> D
         (F.avg("revenue_clean") + F.lit(k) * F.stddev_pop("revenue_clean")).alias("tr"),
         (F.avg("processing_time_hrs") + F.lit(k) * F.stddev_pop("processing_time_hrs")).alias("th"),
     )
-    slow = exact_quantile_value(ops, "processing_time_hrs", p)
+    slow = exact_quantile_value(ops, "processing_time_hrs", p) if slow_threshold is None else slow_threshold
     return (
         ops.groupBy("month")
         .agg(

@@ -57,12 +57,13 @@ def fill_group_median(df: DataFrame, col: str = "revenue", by: str = "region") -
     return joined.withColumn(col, F.coalesce(F.col(col), F.col("_median"))).drop("_median").select(*df.columns)
 
 
-def fill_median(df: DataFrame, col: str = "processing_time_hrs") -> DataFrame:
+def fill_median(df: DataFrame, col: str = "processing_time_hrs", median: float | None = None) -> DataFrame:
     """Fill NULLs in ``col`` with the exact median of the whole column.
 
-    The median is computed by a distributed job and enters the plan as a constant.
+    The median is computed by a distributed job (unless given) and enters the
+    plan as a constant.
     """
-    med = exact_quantile_value(df, col, 0.5)
+    med = exact_quantile_value(df, col, 0.5) if median is None else median
     return df.withColumn(col, F.coalesce(F.col(col), F.lit(med).cast(df.schema[col].dataType)))
 
 
@@ -113,10 +114,10 @@ def flag_and_cap(
     )
 
 
-def repair_numeric(df: DataFrame, col: str = "efficiency_score") -> DataFrame:
+def repair_numeric(df: DataFrame, col: str = "efficiency_score", median: float | None = None) -> DataFrame:
     """Coerce ``col`` to a finite double and fill gaps with the median of the rest."""
     typed = df.withColumn(col, finite_or_null(F.col(col).cast("string").try_cast("double")))
-    return fill_median(typed, col)
+    return fill_median(typed, col, median)
 
 
 def remaining_nulls(df: DataFrame) -> DataFrame:

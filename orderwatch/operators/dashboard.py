@@ -152,9 +152,9 @@ def top_bottlenecks(report: DataFrame, n: int = 10) -> DataFrame:
     return report.orderBy(F.desc("revenue_at_risk"), "region", "team").limit(n)
 
 
-def repair_efficiency(ops: DataFrame) -> DataFrame:
+def repair_efficiency(ops: DataFrame, median: float | None = None) -> DataFrame:
     """Every order's efficiency as a finite number, gaps filled with the median of the rest."""
-    return repair_numeric(ops, "efficiency_score")
+    return repair_numeric(ops, "efficiency_score", median)
 
 
 def histogram(df: DataFrame, col: str = "efficiency_score", bins: int = 40) -> DataFrame:

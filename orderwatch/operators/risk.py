@@ -188,9 +188,9 @@ def monthly_team_risk_scores(
     return _scored(g, ["team", "month"], weights, bands).orderBy("team", "month")
 
 
-def region_team_risk_matrix(ops: DataFrame, p: float = 0.90) -> DataFrame:
+def region_team_risk_matrix(ops: DataFrame, p: float = 0.90, threshold: float | None = None) -> DataFrame:
     """Region by team: delay and breach rates, slow orders and revenue at risk."""
-    t = slow_threshold(ops, p)
+    t = slow_threshold(ops, p) if threshold is None else threshold
     slow = F.col("processing_time_hrs") > F.lit(t)
     n = F.count(F.lit(1))
     slow_n = F.count_if(slow)

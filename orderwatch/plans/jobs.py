@@ -26,6 +26,29 @@ def _ops(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean_orders_stored(spark, base_dir)
 
 
+_stats: dict = {}
+
+
+def _stat(spark: SparkSession, base_dir: str, name: str) -> float | None:
+    """A table-wide statistic of the stored clean orders, computed once per session and input.
+
+    The stored table never changes once written, so its statistics can be reused.
+    """
+    from orderwatch.functions.quantiles import exact_quantile_value
+    from orderwatch.functions.numeric import finite_or_null
+
+    key = (id(spark), os.path.abspath(base_dir), name)
+    if key not in _stats:
+        ops = _ops(spark, base_dir)
+        if name == "hours_p90":
+            _stats[key] = exact_quantile_value(ops, "processing_time_hrs", 0.90)
+        elif name == "efficiency_median":
+            _stats[key] = exact_quantile_value(ops.select(finite_or_null("efficiency_score").alias("e")), "e", 0.5)
+        else:
+            raise KeyError(name)
+    return _stats[key]
+
+
 def _require_input(base_dir: str, name: str = "order_feed") -> None:
     path = table_path(base_dir, name)
     if not os.path.exists(path) and "://" not in path:
@@ -79,16 +102,17 @@ def publish_risk_views(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 
 def repaired_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    return dashboard.repair_efficiency(_ops(spark, base_dir))
+    return dashboard.repair_efficiency(_ops(spark, base_dir), _stat(spark, base_dir, "efficiency_median"))
 
 
 def score_teams_and_bottlenecks(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Team risk scores and the bottleneck report, each written as CSV; returns the scores."""
     out_dir = out_dir or new_path(spark, "scores")
     ops = _ops(spark, base_dir)
-    scores = risk.team_risk_scores(dashboard.repair_efficiency(ops))
+    scores = risk.team_risk_scores(repaired_orders(spark, base_dir))
     write_csv(scores, os.path.join(out_dir, "team_risk_scores"))
-    write_csv(risk.bottlenecks(ops), os.path.join(out_dir, "bottleneck_report"))
+    write_csv(risk.bottlenecks(ops, threshold=_stat(spark, base_dir, "hours_p90")),
+              os.path.join(out_dir, "bottleneck_report"))
     return scores
 
 
@@ -181,7 +205,7 @@ def anomaly_view(spark, base_dir):
 
 
 def monthly_anomaly_counts(spark, base_dir):
-    return anomalies.monthly_anomaly_counts(_ops(spark, base_dir))
+    return anomalies.monthly_anomaly_counts(_ops(spark, base_dir), slow_threshold=_stat(spark, base_dir, "hours_p90"))
 
 
 def iterative_outlier_trimming(spark, base_dir):
@@ -216,7 +240,7 @@ def high_value_delayed(spark, base_dir):
 
 
 def bottleneck_report(spark, base_dir):
-    return risk.bottlenecks(_ops(spark, base_dir))
+    return risk.bottlenecks(_ops(spark, base_dir), threshold=_stat(spark, base_dir, "hours_p90"))
 
 
 def monthly_team_risk_scores(spark, base_dir):
@@ -224,7 +248,7 @@ def monthly_team_risk_scores(spark, base_dir):
 
 
 def region_team_risk_matrix(spark, base_dir):
-    return risk.region_team_risk_matrix(_ops(spark, base_dir))
+    return risk.region_team_risk_matrix(_ops(spark, base_dir), threshold=_stat(spark, base_dir, "hours_p90"))
 
 
 def team_month_scorecard(spark, base_dir):
@@ -271,7 +295,7 @@ def risk_ranking(spark, base_dir):
 
 
 def top_bottlenecks(spark, base_dir):
-    return dashboard.top_bottlenecks(risk.bottlenecks(_ops(spark, base_dir)))
+    return dashboard.top_bottlenecks(bottleneck_report(spark, base_dir))
 
 
 def repair_efficiency(spark, base_dir):
