@@ -380,3 +380,51 @@ def kth_smallest_long(df: DataFrame, column: str, k: int) -> tuple[int, int]:
         prefix_cond = prefix_cond & (digit == F.lit(chosen))
         value = chosen if level == 0 else (value << 16) | chosen
     return value, below
+
+
+def kth_smallest_longs(df: DataFrame, specs: Sequence[tuple[str, int]]) -> list[tuple[int, int]]:
+    """:func:`kth_smallest_long` for several (column, k) pairs, sharing each pass.
+
+    Every level of the radix select counts the digits of all columns in one job
+    over a stacked view (column index, value), so the table is read four times
+    in all, and each read-back has at most 65,536 rows per column.
+    """
+    m = len(specs)
+    stacked = None
+    for i, (c, _) in enumerate(specs):
+        part = df.select(F.lit(i).alias("_i"), F.col(c).cast("long").alias("_v")).where(F.col("_v").isNotNull())
+        stacked = part if stacked is None else stacked.unionByName(part)
+    need = [k for _, k in specs]
+    below = [0] * m
+    value = [0] * m
+    fixed: list[list[int]] = [[] for _ in range(m)]
+    for level in range(4):
+        shift = 48 - 16 * level
+        digit = F.shiftright(F.col("_v"), shift)
+        if level:
+            digit = digit.bitwiseAND(F.lit(0xFFFF))
+        cond = F.lit(False)
+        for i in range(m):
+            ci = F.col("_i") == F.lit(i)
+            for lv, d in enumerate(fixed[i]):
+                sh = 48 - 16 * lv
+                dg = F.shiftright(F.col("_v"), sh)
+                if lv:
+                    dg = dg.bitwiseAND(F.lit(0xFFFF))
+                ci = ci & (dg == F.lit(d))
+            cond = cond | ci
+        hist = stacked.where(cond).groupBy("_i", digit.alias("d")).agg(F.count(F.lit(1)).alias("c")).collect()
+        for i in range(m):
+            acc, chosen = 0, None
+            for row in sorted((r for r in hist if r["_i"] == i), key=lambda r: r["d"]):
+                if acc + row["c"] >= need[i]:
+                    chosen = row["d"]
+                    break
+                acc += row["c"]
+            if chosen is None:
+                raise ValueError(f"k={specs[i][1]} exceeds the number of values of {specs[i][0]}")
+            below[i] += acc
+            need[i] -= acc
+            fixed[i].append(chosen)
+            value[i] = chosen if level == 0 else (value[i] << 16) | chosen
+    return list(zip(value, below))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderwatch.functions.quantiles import kth_smallest_long
+from orderwatch.functions.quantiles import kth_smallest_long, kth_smallest_longs
 
 OUTPUT_COLUMNS = ["ingest_seq", "order_id", "date", "region", "team", "revenue",
                   "processing_time_hrs", "status", "sla_breach"]
@@ -26,19 +26,41 @@ def row_hash(seed: int, purpose: str, key: str = "ingest_seq") -> Column:
 
 def first_k(df: DataFrame, h: Column, k: int, n: int, key: str = "ingest_seq") -> Column:
     """Condition true for exactly the ``k`` rows with the smallest (hash, key)."""
-    if k <= 0:
-        return F.lit(False)
-    if k >= n:
-        return F.lit(True)
-    tagged = df.select(h.alias("_h"), F.col(key).alias("_key"))
-    cut, below = kth_smallest_long(tagged, "_h", k)
-    # Rows sharing the cut hash are ordered by key; take as many as still needed.
-    need = k - below
-    ties = tagged.where(F.col("_h") == F.lit(cut))
-    if ties.count() == need:
-        return h <= F.lit(cut)
-    key_cut, _ = kth_smallest_long(ties, "_key", need)
-    return (h < F.lit(cut)) | ((h == F.lit(cut)) & (F.col(key) <= F.lit(key_cut)))
+    return first_k_many(df, [(h, k)], n, key)[0]
+
+
+def first_k_many(df: DataFrame, picks: list[tuple[Column, int]], n: int, key: str = "ingest_seq") -> list[Column]:
+    """For each (hash, k): a condition true for exactly the ``k`` rows with the smallest (hash, key).
+
+    All cuts are found together: one radix select shares its four passes between
+    the hashes, and one aggregate counts the rows tied on each cut hash.
+    """
+    out: list[Column | None] = [None] * len(picks)
+    todo = []
+    for i, (h, k) in enumerate(picks):
+        if k <= 0:
+            out[i] = F.lit(False)
+        elif k >= n:
+            out[i] = F.lit(True)
+        else:
+            todo.append(i)
+    if not todo:
+        return out
+    tagged = df.select(F.col(key).alias("_key"), *[picks[i][0].alias(f"_h{i}") for i in todo])
+    cuts = dict(zip(todo, kth_smallest_longs(tagged, [(f"_h{i}", picks[i][1]) for i in todo])))
+    tie_counts = tagged.agg(*[F.count_if(F.col(f"_h{i}") == F.lit(cuts[i][0])).alias(f"t{i}") for i in todo]).first()
+    for i in todo:
+        h, k = picks[i]
+        cut, below = cuts[i]
+        need = k - below
+        if tie_counts[f"t{i}"] == need:
+            out[i] = h <= F.lit(cut)
+        else:
+            # Rows sharing the cut hash are ordered by key; take as many as still needed.
+            ties = tagged.where(F.col(f"_h{i}") == F.lit(cut))
+            key_cut, _ = kth_smallest_long(ties, "_key", need)
+            out[i] = (h < F.lit(cut)) | ((h == F.lit(cut)) & (F.col(key) <= F.lit(key_cut)))
+    return out
 
 
 def inject_faults(orders: DataFrame, seed: int = 42, spikes: int = 800, fraction: float = 0.03,
@@ -48,13 +70,15 @@ def inject_faults(orders: DataFrame, seed: int = 42, spikes: int = 800, fraction
     n = orders.count()
     half = spikes // 2
     hs = row_hash(seed, "spike")
-    rev_spike = first_k(orders, hs, min(half, n), n)
-    any_spike = first_k(orders, hs, min(2 * half, n), n)
-    hrs_spike = any_spike & ~rev_spike
     k = int(fraction * n)
-    null_rev = first_k(orders, row_hash(seed, "null_revenue"), k, n)
-    null_hrs = first_k(orders, row_hash(seed, "null_hours"), k, n)
-    null_team = first_k(orders, row_hash(seed, "null_team"), k, n)
+    rev_spike, any_spike, null_rev, null_hrs, null_team = first_k_many(orders, [
+        (hs, min(half, n)),
+        (hs, min(2 * half, n)),
+        (row_hash(seed, "null_revenue"), k),
+        (row_hash(seed, "null_hours"), k),
+        (row_hash(seed, "null_team"), k),
+    ], n)
+    hrs_spike = any_spike & ~rev_spike
     revenue = F.when(rev_spike, F.col("revenue") * F.lit(revenue_factor)).otherwise(F.col("revenue"))
     hours = F.when(hrs_spike, F.col("processing_time_hrs") * F.lit(hours_factor)).otherwise(
         F.col("processing_time_hrs"))
