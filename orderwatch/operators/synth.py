@@ -89,3 +89,27 @@ def inject_faults(orders: DataFrame, seed: int = 42, spikes: int = 800, fraction
         F.when(null_hrs, F.lit(None)).otherwise(hours).alias("processing_time_hrs"),
         "status", "sla_breach",
     )
+
+
+def inject_spikes(orders: DataFrame, seed: int = 42, spikes: int = 800, revenue_factor: float = 4.5,
+                  hours_factor: float = 8.0) -> DataFrame:
+    """Multiply revenue on ``spikes / 2`` rows and hours on ``spikes / 2`` other rows (not re-rounded)."""
+    n = orders.count()
+    half = spikes // 2
+    hs = row_hash(seed, "spike")
+    rev, anyk = first_k_many(orders, [(hs, min(half, n)), (hs, min(2 * half, n))], n)
+    return orders.withColumns({
+        "revenue": F.when(rev, F.col("revenue") * F.lit(revenue_factor)).otherwise(F.col("revenue")),
+        "processing_time_hrs": F.when(anyk & ~rev, F.col("processing_time_hrs") * F.lit(hours_factor))
+        .otherwise(F.col("processing_time_hrs")),
+    })
+
+
+def inject_nulls(orders: DataFrame, cols: tuple[str, ...] = ("revenue", "processing_time_hrs", "team"),
+                 seed: int = 42, fraction: float = 0.03) -> DataFrame:
+    """Set ``floor(fraction * rows)`` rows to NULL in each of ``cols``, chosen independently."""
+    n = orders.count()
+    k = int(fraction * n)
+    names = {"revenue": "null_revenue", "processing_time_hrs": "null_hours", "team": "null_team"}
+    conds = first_k_many(orders, [(row_hash(seed, names.get(c, f"null_{c}")), k) for c in cols], n)
+    return orders.withColumns({c: F.when(cond, F.lit(None)).otherwise(F.col(c)) for c, cond in zip(cols, conds)})

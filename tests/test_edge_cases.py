@@ -246,3 +246,19 @@ def test_kth_smallest_long_is_exact(spark):
     for k in range(1, len(ordered) + 1):
         value, below = kth_smallest_long(df, "v", k)
         assert value == ordered[k - 1] and below == ordered.index(value)
+
+
+def test_single_checks_and_separate_injectors(spark, root):
+    import os
+
+    from orderwatch.operators.synth import inject_faults, inject_nulls, inject_spikes
+    from orderwatch.sources.tables import read_order_feed
+
+    raw = read_order_feed(spark, os.path.join(root, "sf0.001"))
+    rep = quality.quality_report(raw).first()["checks"]
+    assert quality.negative_count(raw) == rep["negative_revenue"]
+    assert quality.sigma_outlier_count(raw) == rep["processing_time_outliers"]
+    assert quality.flag_rate(raw) == rep["sla_breach_pct"]
+    both = inject_nulls(inject_spikes(raw, seed=9), seed=9).select(
+        "ingest_seq", "order_id", "date", "region", "team", "revenue", "processing_time_hrs", "status", "sla_breach")
+    assert both.exceptAll(inject_faults(raw, seed=9)).count() == 0
