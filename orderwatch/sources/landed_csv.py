@@ -7,8 +7,10 @@ fields. The tokens ``''``, ``NA``, ``NaN`` and ``null`` mean a missing value;
 number fields must parse, and the order time must be present and parse in one
 of the accepted forms. Lines that fail are kept with the first reason found.
 
-Everything is column expressions over the lines, so a file's lines are typed
-in parallel wherever they lie; nothing is collected.
+Fields are split by Spark's CSV parser (``from_csv``, doubled quotes inside a
+quoted field stand for one quote); the field count is the number of commas
+outside quoted sections plus one. Everything is column expressions over the
+lines, so a file's lines are typed in parallel wherever they lie.
 """
 
 from __future__ import annotations
@@ -31,26 +33,15 @@ INTEGER_FIELDS = ["order_id", "units_processed", "customer_id", "sla_breach"]
 NUMBER_FIELDS = ["revenue", "cost", "processing_time_hrs"]
 TEXT_FIELDS = ["region", "team", "category", "status"]
 
-# A comma not inside double quotes: an even number of quotes follows it.
-_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 _INTEGER = r"^[+-]?[0-9]+$"
 _NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 TYPED_COLUMNS = ["file_name", "line_no"] + ORDER_VALUE_COLUMNS
+# Every field read as text first; typing and token mapping follow.
+CSV_FIELDS = ", ".join(f"{c} STRING" for c in ORDER_VALUE_COLUMNS)
 QUARANTINE_COLUMNS = ["file_name", "line_no", "line", "reason"]
 
 
-def _unquote(field: Column) -> Column:
-    """Strip enclosing double quotes and turn doubled quotes inside into one."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(quoted, inner).otherwise(field)
-
-
-def _token(fields: Column, i: int) -> Column:
-    return _unquote(F.try_element_at(fields, F.lit(i + 1)))
-
-
 def _number(tok: Column) -> Column:
     return (
         F.when(tok.isin(POS_INF_TOKENS), F.lit(float("inf")))
@@ -66,11 +57,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Line 1 of each file and empty lines are left out.
     """
     data = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
-    split = data.withColumn("_f", F.split(F.col("line"), _SPLIT, -1))
-    raw = split.select(
+    # Field count: commas left once quoted sections are removed, plus one.
+    unquoted = F.regexp_replace(F.col("line"), '"[^"]*"', "")
+    n_fields = F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + 1
+    fields = F.from_csv(F.col("line"), CSV_FIELDS, {"escape": '"', "mode": "PERMISSIVE"})
+    raw = data.withColumn("_f", fields).select(
         "file_name", "line_no", "line",
-        F.size("_f").alias("_n"),
-        *[_token(F.col("_f"), i).alias(f"_r_{c}") for i, c in enumerate(ORDER_VALUE_COLUMNS)],
+        n_fields.alias("_n"),
+        *[F.col("_f").getField(c).alias(f"_r_{c}") for c in ORDER_VALUE_COLUMNS],
     )
     toks = raw.select(
         "file_name", "line_no", "line", "_n",
