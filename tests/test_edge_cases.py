@@ -262,3 +262,31 @@ def test_single_checks_and_separate_injectors(spark, root):
     both = inject_nulls(inject_spikes(raw, seed=9), seed=9).select(
         "ingest_seq", "order_id", "date", "region", "team", "revenue", "processing_time_hrs", "status", "sla_breach")
     assert both.exceptAll(inject_faults(raw, seed=9)).count() == 0
+
+
+def test_outlier_trimming_paths_agree_with_brute_force(spark, root, monkeypatch):
+    import os
+
+    from orderwatch.plans.etl import clean_orders_stored
+
+    ops = clean_orders_stored(spark, os.path.join(root, "sf0.001"))
+    fast = [tuple(r) for r in anomalies.iterative_outlier_trimming(ops).collect()]
+    monkeypatch.setattr(anomalies, "LOCAL_LIMIT", 3)
+    slow = [tuple(r) for r in anomalies.iterative_outlier_trimming(ops).collect()]
+    assert fast == slow and fast
+    # Brute force over the rows themselves.
+    alive = {r["order_id"]: r["processing_time_hrs"] for r in ops.select("order_id", "processing_time_hrs").collect()
+             if r["processing_time_hrs"] is not None}
+    removed, rnd = {}, 0
+    while alive:
+        vals = list(alive.values())
+        m = sum(vals) / len(vals)
+        t = m + 3 * (sum((v - m) ** 2 for v in vals) / len(vals)) ** 0.5
+        out = [o for o, v in alive.items() if v > t]
+        if not out:
+            break
+        rnd += 1
+        for o in out:
+            removed[o] = rnd
+            del alive[o]
+    assert {r[0]: r[2] for r in fast} == removed
