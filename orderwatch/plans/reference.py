@@ -12,7 +12,8 @@ import re
 from pathlib import Path
 
 _ROOT = Path(__file__).resolve().parent.parent
-_DIRS = [_ROOT / "plans" / "sql", _ROOT / "operators" / "sql", _ROOT / "streaming" / "sql"]
+_DIRS = [_ROOT / "plans" / "sql", _ROOT / "operators" / "sql", _ROOT / "streaming" / "sql",
+         _ROOT / "sources" / "sql"]
 
 
 def _read(name: str) -> str:
