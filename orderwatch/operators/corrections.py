@@ -97,7 +97,9 @@ def order_version_history(feed: DataFrame, corrections: DataFrame) -> DataFrame:
 
     Version 0 is the first delivery (``insert``, valid from ``loaded_at``); each
     distinct correction is a further version ordered by ``corrected_at`` then
-    ``correction_id``. Orders missing from the feed start at version 1.
+    ``correction_id``. Orders missing from the feed start at version 1. The
+    result is not sorted: it is as large as the order table, and readers filter
+    by order.
     """
     first = dedupe_first(feed.where(F.col("order_id").isNotNull()), "order_id", "ingest_seq")
     v0 = first.select(
@@ -127,7 +129,7 @@ def order_version_history(feed: DataFrame, corrections: DataFrame) -> DataFrame:
         F.col("_next").alias("valid_to"),
         (F.col("_last") & (F.col("change_kind") != "delete")).alias("is_current"),
         "status", "revenue", "processing_time_hrs", "sla_breach",
-    ).orderBy("order_id", "version")
+    )
 
 
 def number_within_key(df: DataFrame, key: str, order: list[str], carry: str,

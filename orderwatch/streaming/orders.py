@@ -170,7 +170,7 @@ class OrderStream:
         ).orderBy(F.desc("breach_rate_pct"), "team", "region")
 
     def late_rows(self) -> DataFrame:
-        return self.late.read(LATE_ROWS).orderBy("ingest_seq")
+        return self.late.read(LATE_ROWS)
 
 
 def run_order_stream(stream: DataFrame, root: str) -> OrderStream:
