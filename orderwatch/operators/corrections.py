@@ -132,12 +132,40 @@ def order_version_history(feed: DataFrame, corrections: DataFrame) -> DataFrame:
     )
 
 
+# Orders with more versions than this are numbered over range-partitioned runs.
+HOT_KEY_ROWS = 100_000
+
+
 def number_within_key(df: DataFrame, key: str, order: list[str], carry: str,
-                      partitions: int | None = None) -> DataFrame:
+                      partitions: int | None = None, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Number rows within each ``key`` by ``order``, skew-safely.
 
     Adds ``_rn`` (1-based position), ``_next`` (``carry`` of the next row of the
-    key), ``_last`` and ``_has_feed`` (1 when the key has a row with ``_kind`` 0).
+    key), ``_last``, ``_has_feed`` (1 when the key has a row with ``_kind`` 0)
+    and ``_p`` (the run of a hot key, else NULL). Keys with at most ``hot_rows``
+    rows are numbered by an ordinary window per key; the rows of hotter keys
+    (found by a count per key) are numbered by :func:`_number_in_runs`.
+    """
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_cnt"))
+    hot = counts.where(F.col("_cnt") > hot_rows).select(key)
+    w = Window.partitionBy(key).orderBy(*order)
+    normal = df.join(hot, key, "left_anti")
+    normal = normal.select(
+        *df.columns,
+        F.row_number().over(w).alias("_rn"),
+        F.lead(carry).over(w).alias("_next"),
+        F.max(F.when(F.col("_kind") == 0, 1).otherwise(0)).over(Window.partitionBy(key)).alias("_has_feed"),
+        F.lit(None).cast("int").alias("_p"),
+    ).withColumn("_last", F.col("_next").isNull())
+    if hot.limit(1).count() == 0:
+        return normal
+    spread = _number_in_runs(df.join(hot, key, "left_semi"), key, order, carry, partitions)
+    return normal.unionByName(spread.select(*normal.columns))
+
+
+def _number_in_runs(df: DataFrame, key: str, order: list[str], carry: str, partitions: int | None) -> DataFrame:
+    """Numbering of hot keys: range-partitioned runs stitched by a per-key run summary.
+
     Rows are range-partitioned on (key, order), so a key holding a large share of
     all rows is spread over several tasks in sorted runs. Each run is numbered
     locally; a summary with one row per (partition, key) -- at most a few rows per

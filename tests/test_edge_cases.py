@@ -227,8 +227,10 @@ def test_numbering_spreads_a_hot_key(spark):
     rows = [(1, 1, dt.datetime(2024, 1, 1) + dt.timedelta(minutes=i // 2), i) for i in range(3000)]
     rows += [(2, 0, dt.datetime(2023, 1, 1), None), (2, 1, dt.datetime(2023, 2, 1), 5), (3, 1, dt.datetime(2023, 3, 1), 6)]
     df = spark.createDataFrame(rows, "order_id long, _kind int, valid_from timestamp, _cid long")
-    got = number_within_key(df, "order_id", ["_kind", "valid_from", "_cid"], "valid_from", partitions=6)
-    assert got.select("_p").distinct().count() > 1
+    got = number_within_key(df, "order_id", ["_kind", "valid_from", "_cid"], "valid_from", partitions=6,
+                            hot_rows=100)
+    assert got.where(F.col("order_id") == 1).select("_p").distinct().count() > 1
+    assert got.where(F.col("order_id") != 1).where(F.col("_p").isNotNull()).count() == 0
     w = Window.partitionBy("order_id").orderBy("_kind", "valid_from", "_cid")
     want = df.select("order_id", "_cid", F.row_number().over(w).alias("_rn"), F.lead("valid_from").over(w).alias("_next"))
     g = got.select("order_id", "_cid", "_rn", "_next")
