@@ -131,3 +131,15 @@ def test_landing_folder_reads_each_file_once(spark, root):
     assert got.count() == want.count()
     cols = [c for c in want.columns if c not in ("file_name", "landed_at")]
     assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
+
+
+def test_merge_paths_agree(spark, root, monkeypatch):
+    from orderwatch.operators import corrections
+
+    base = os.path.join(root, "odd")
+    feed = read_order_feed(spark, base)
+    corr = read_order_corrections(spark, base)
+    broadcast = _rows(corrections.upsert_order_corrections(feed, corr))
+    monkeypatch.setattr(corrections, "BROADCAST_ROWS", 0)
+    shuffled = _rows(corrections.upsert_order_corrections(feed, corr))
+    assert not compare_rows(broadcast, shuffled)
