@@ -27,7 +27,7 @@ from orderwatch.operators.cleaning import (
     parse_timestamps,
 )
 from orderwatch.operators.features import add_calendar, add_delay_flag, add_efficiency, add_profit
-from orderwatch.session import materialize, new_path
+from orderwatch.session import materialize, new_path, session_key
 from orderwatch.sources.tables import read_order_feed
 
 # Columns of the clean orders table, in order.
@@ -79,12 +79,12 @@ def clean_orders(raw: DataFrame, stage: Stage | None = None) -> DataFrame:
     return out.select(*CLEAN_COLUMNS)
 
 
-_cache: dict[tuple[int, str], tuple[DataFrame, DataFrame, str]] = {}
+_cache: dict[tuple[str, str], tuple[DataFrame, DataFrame, str]] = {}
 _lock = threading.Lock()
 
 
 def _stored(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, str]:
-    key = (id(spark), os.path.abspath(base_dir))
+    key = (session_key(spark), os.path.abspath(base_dir))
     with _lock:
         hit = _cache.get(key)
         if hit is not None:
@@ -127,5 +127,5 @@ def forget_stored(spark: SparkSession | None = None) -> None:
     """Drop remembered clean tables (all, or those of one session)."""
     with _lock:
         for k in list(_cache):
-            if spark is None or k[0] == id(spark):
+            if spark is None or k[0] == session_key(spark):
                 del _cache[k]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from orderwatch.operators import anomalies, dashboard, kpis, quality, risk
 from orderwatch.plans.etl import clean_orders_location, clean_orders_stored, kept_orders_stored
 from orderwatch.plans.views import DATABASE
-from orderwatch.session import new_path
+from orderwatch.session import new_path, session_key
 from orderwatch.sources.sinks import ensure_database, point_table, write_csv, write_json_report
 from orderwatch.sources.tables import read_order_feed, table_path
 
@@ -37,7 +37,7 @@ def _stat(spark: SparkSession, base_dir: str, name: str) -> float | None:
     from orderwatch.functions.quantiles import exact_quantile_value
     from orderwatch.functions.numeric import finite_or_null
 
-    key = (id(spark), os.path.abspath(base_dir), name)
+    key = (session_key(spark), os.path.abspath(base_dir), name)
     if key not in _stats:
         ops = _ops(spark, base_dir)
         if name == "hours_p90":
@@ -443,7 +443,7 @@ def _order_stream(spark, base_dir):
     from orderwatch.streaming.orders import run_order_stream
     from orderwatch.streaming.store import stream_table
 
-    key = ("orders", id(spark), os.path.abspath(base_dir))
+    key = ("orders", session_key(spark), os.path.abspath(base_dir))
     if key not in _streams:
         src = stream_table(spark, table_path(base_dir, "order_feed"), ORDER_FEED_SCHEMA)
         _streams[key] = run_order_stream(src, new_path(spark, "order_stream"))

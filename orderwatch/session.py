@@ -34,6 +34,12 @@ def work_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
+def session_key(spark: SparkSession) -> str:
+    """An identifier of the running Spark application, unique across sessions."""
+    sc = spark.sparkContext
+    return f"{sc.applicationId}-{sc.startTime}"
+
+
 def new_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the work folder for one run's output."""
     return f"{work_dir(spark)}/orderwatch/{name}-{uuid.uuid4().hex}"
