@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderwatch.llm import exact_duplicates, mixing, repeats, url_filter
+from orderwatch.llm import exact_duplicates, mixing, near_duplicates, near_vectors, repeats, url_filter
 from orderwatch.llm.url_filter import Rule
 
 URL_RULES = [
@@ -39,3 +39,13 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each crawled page may be used, by rules on addresses and their aliases."""
     return url_filter.judge_pages(_table(spark, folder, "pages"), URL_RULES)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Which group of nearly equal documents each document belongs to."""
+    return near_duplicates.near_groups(_table(spark, folder, "documents"))
+
+
+def near_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Which embeddings of one label are nearly parallel, and which of each group stays."""
+    return near_vectors.near_vector_groups(_table(spark, folder, "embeddings"))
