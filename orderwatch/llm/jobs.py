@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from orderwatch.llm import exact_duplicates, mixing, near_duplicates, near_vectors, repeats, url_filter
+from orderwatch.llm import byte_pairs, exact_duplicates, mixing, near_duplicates, near_vectors, repeats, url_filter
 from orderwatch.llm.url_filter import Rule
 
 URL_RULES = [
@@ -20,6 +22,12 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def vocabulary(folder: str | None = None) -> dict[bytes, int]:
+    """The multilingual byte-pair vocabulary in ``folder``, by default the one TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")) as lines:
+        return byte_pairs.read_ranks(lines)
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages that an earlier document holds."""
     return repeats.remove_repeats(_table(spark, folder, "documents")).drop("kept_text")
@@ -49,3 +57,8 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def near_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Which embeddings of one label are nearly parallel, and which of each group stays."""
     return near_vectors.near_vector_groups(_table(spark, folder, "embeddings"))
+
+
+def token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """How many byte-pair tokens each document has, with digests of the ids and of what they decode to."""
+    return byte_pairs.summarize(byte_pairs.encode_texts(_table(spark, folder, "documents"), vocabulary()))
