@@ -5,10 +5,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderwatch.llm import byte_pairs, exact_duplicates, mixing, near_duplicates, near_vectors, repeats, url_filter
+from orderwatch.llm import byte_pairs, exact_duplicates, mixing, near_duplicates, near_vectors, quality, repeats, toxicity, url_filter
+from orderwatch.llm.labelled import in_fold
 from orderwatch.llm.url_filter import Rule
 
+TOXIC = 0.3
 URL_RULES = [
     Rule("allow", "com", "/"),
     Rule("block", "example.com", "/en/"),
@@ -62,3 +65,19 @@ def near_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
 def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """How many byte-pair tokens each document has, with digests of the ids and of what they decode to."""
     return byte_pairs.summarize(byte_pairs.encode_texts(_table(spark, folder, "documents"), vocabulary()))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is of good quality; a third of the documents is held out of training."""
+    docs, held_out = _table(spark, folder, "documents"), in_fold(3, 1)
+    model = quality.fit_quality(docs, _table(spark, folder, "labels"), ~held_out)
+    return quality.score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, and where; a quarter of the documents is held out of training."""
+    docs, held_out = _table(spark, folder, "documents"), in_fold(4, 2)
+    model = toxicity.fit_toxicity(docs, _table(spark, folder, "labels"), ~held_out)
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"), "spans")

@@ -6,7 +6,7 @@ carriage return. Words are told apart by 64-bit hashes, so no dictionary is held
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -90,12 +90,12 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of data[start:end] for each span; equal spans have equal hashes."""
+def hasher(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function of starts and ends that gives a 64-bit hash of each data[start:end]; equal spans have equal hashes."""
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _table(len(data), _BASE)[:len(data)], out=sums[1:])
     back = _table(len(data) + 1, pow(_BASE, -1, 1 << 64))
-    return mix((sums[end] - sums[start]) * back[start])
+    return lambda start, end: mix((sums[end] - sums[start]) * back[start])
 
 
 def word_hashes(column: pa.ChunkedArray | pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
@@ -103,6 +103,6 @@ def word_hashes(column: pa.ChunkedArray | pa.Array, lower: bool = False) -> tupl
     hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
     for texts in slices(column):
         w = split(texts, lower)
-        hashes.append(span_hashes(w.data, w.start, w.end))
+        hashes.append(hasher(w.data)(w.start, w.end))
         counts.append(np.diff(w.first))
     return np.concatenate(hashes), np.cumsum(np.concatenate(counts))
