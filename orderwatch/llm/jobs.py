@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderwatch.llm import byte_pairs, exact_duplicates, mixing, near_duplicates, near_vectors, quality, repeats, toxicity, url_filter
+from orderwatch.llm import byte_pairs, class_model, exact_duplicates, mixing, near_duplicates, near_vectors, quality, repeats, toxicity, url_filter
 from orderwatch.llm.labelled import in_fold
 from orderwatch.llm.url_filter import Rule
 
@@ -81,3 +81,10 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.fit_toxicity(docs, _table(spark, folder, "labels"), ~held_out)
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"), "spans")
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable each document is under a class-based language model; a seventh is held out of training."""
+    held_out = in_fold(7, 2)
+    scored = class_model.score_texts(_table(spark, folder, "documents"), ~held_out)
+    return scored.withColumn("held_out", held_out)

@@ -122,6 +122,7 @@ def keep_one_each(docs: DataFrame, shingle: int = SHINGLE, bits: int = BITS) ->
     """
     group = near_groups(docs, shingle, bits)
     stays = group.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("kept_id")).distinct()
-    kept = docs.join(stays, F.col("doc_id") == F.col("kept_id"), "left").where("kept_id is not null or doc_id is null")
-    first = Window.partitionBy("doc_id", F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())).orderBy(F.xxhash64("text"))
-    return kept.withColumn("kept_id", F.row_number().over(first)).where("kept_id = 1").select(*docs.columns)
+    known = docs.where("doc_id is not null").join(stays, F.col("doc_id") == F.col("kept_id"), "left_semi")
+    first = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
+    return known.withColumn("copy_of_id", F.row_number().over(first)).where("copy_of_id = 1").select(*docs.columns).unionByName(
+        docs.where("doc_id is null"))

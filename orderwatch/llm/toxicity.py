@@ -208,3 +208,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                 at += len(texts)
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double, spans array<array<long>>")
+
+
+def keep_harmless(docs: DataFrame, model: ToxicityModel, limit: float) -> DataFrame:
+    """The documents that score below ``limit``, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fitted = ToxicityModel(*shared.value)
+        for batch in batches:
+            scores = [_score(texts, fitted)[0] for texts in slices(batch["text"])]
+            yield batch.filter(pa.array(np.concatenate([np.zeros(0), *scores]) < limit))
+
+    return docs.mapInArrow(run, docs.schema)
