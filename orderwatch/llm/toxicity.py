@@ -119,9 +119,11 @@ def _unlike(features: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def _documents_with(features: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Per feature: in how many documents it is found."""
-    doc = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    pairs = np.unique(doc[:, None] * (1 << _BITS) + features)
-    return np.bincount(pairs & ((1 << _BITS) - 1), minlength=1 << _BITS)
+    doc, found = np.repeat(np.arange(len(first) - 1), np.diff(first)), np.zeros(1 << _BITS, np.int64)
+    for column in features.T:
+        pairs = np.unique(doc << _BITS | column)
+        found += np.bincount(pairs & ((1 << _BITS) - 1), minlength=1 << _BITS)
+    return found
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, per_class: int = PER_CLASS) -> ToxicityModel:
@@ -150,6 +152,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, per_class:
     place = np.minimum(start + np.arange(_CHAIN)[:, None], len(features) - 1)
     inside = np.arange(_CHAIN)[:, None] < length
     used, seen = np.unique(features[place], return_inverse=True)
+    seen = seen.astype(np.int32)
+    del features, clean, toxic, rate
     real = truth[place] & inside
     observed = np.array([[np.sum((real[:-1] == a) & (real[1:] == b) & inside[1:]) for b in (0, 1)] for a in (0, 1)], dtype=float)
     # Adagrad on the log-likelihood, with a pull towards the weight of unknown words.
