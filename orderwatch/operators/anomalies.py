@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from orderwatch.functions.numeric import EXACT, exact_sum, pct_half_up, round_half_even
-from orderwatch.functions.quantiles import LOCAL_LIMIT, null_safe_join
+from orderwatch.functions.quantiles import null_safe_join
 from orderwatch.session import materialize
 
 
@@ -93,27 +93,20 @@ def delay_rate_change(ops: DataFrame) -> DataFrame:
     )
 
 
-def iterative_outlier_trimming(ops: DataFrame, k: float = 3.0, col: str = "processing_time_hrs",
-                               max_rounds: int = 10000) -> DataFrame:
+def iterative_outlier_trimming(ops: DataFrame, k: float = 3.0, col: str = "processing_time_hrs") -> DataFrame:
     """Remove values above mean + k population deviations, round by round, until none remain.
 
     The orders are first reduced to one row per distinct value with its count and
-    stored. When that histogram passes the size check (``LOCAL_LIMIT`` rows) the
-    rounds run over it directly; otherwise each round is one aggregate job over
-    the stored histogram. Either way a round's threshold follows from the exact
-    count, sum and sum of squares (as decimals) of the surviving values, and a
-    round that keeps every survivor ends the loop. Finally the removed orders are
-    labelled with their round in one pass.
+    stored; each round is one aggregate job over that histogram. A round's threshold
+    follows from the exact count, sum and sum of squares (as decimals) of the surviving
+    values, and a round that keeps every survivor ends the loop. Finally the removed
+    orders are labelled with their round in one pass.
     """
     values = ops.where(F.col(col).isNotNull())
     counts = materialize(
         values.groupBy(F.col(col).alias("v")).agg(F.count(F.lit(1)).alias("c")), "trim_value_counts"
     )
-    small = counts.limit(LOCAL_LIMIT + 1).collect()
-    if len(small) <= LOCAL_LIMIT:
-        cuts = _trim_rounds([(r["v"], r["c"]) for r in small], k, max_rounds)
-    else:
-        cuts = _trim_rounds_distributed(counts, k, max_rounds)
+    cuts = _trim_rounds(counts, k)
     if not cuts:
         return ops.sparkSession.createDataFrame(
             [], f"order_id long, {col} double, round int, threshold double"
@@ -138,42 +131,13 @@ def _threshold(n: int, s: Decimal, ss: Decimal, k: float) -> float:
     return float(mean) + k * math.sqrt(float(var))
 
 
-def _trim_rounds(hist: list[tuple[float, int]], k: float, max_rounds: int) -> list[float]:
-    """Thresholds of the rounds that remove something, from a (value, count) histogram.
-
-    Sums are exact decimals of the values as stored, as in the distributed loop.
-    """
-    vals = sorted((Decimal(repr(v)), v, c) for v, c in hist)
-    n = sum(c for _, _, c in vals)
-    s = sum(d * c for d, _, c in vals)
-    ss = sum(d * d * c for d, _, c in vals)
-    cuts: list[float] = []
-    top = len(vals)
-    for _ in range(max_rounds):
-        if n == 0:
-            break
-        t = _threshold(n, s, ss, k)
-        keep = top
-        while keep > 0 and vals[keep - 1][1] > t:
-            keep -= 1
-        if keep == top:
-            break
-        for d, _, c in vals[keep:top]:
-            n -= c
-            s -= d * c
-            ss -= d * d * c
-        top = keep
-        cuts.append(t)
-    return cuts
-
-
-def _trim_rounds_distributed(counts: DataFrame, k: float, max_rounds: int) -> list[float]:
-    """:func:`_trim_rounds` with one aggregate job per round over the stored histogram."""
+def _trim_rounds(counts: DataFrame, k: float) -> list[float]:
+    """Thresholds of the rounds that remove something; every round but the last removes a value."""
     v = F.col("v").cast(EXACT)
     cuts: list[float] = []
     upper = None
     prev_n = None
-    for _ in range(max_rounds):
+    while True:
         alive = counts if upper is None else counts.where(F.col("v") <= F.lit(upper))
         row = alive.agg(
             F.sum("c").alias("n"),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from orderwatch.functions.dates import with_parsed_date
 from orderwatch.functions.numeric import finite_or_null
 from orderwatch.functions.quantiles import exact_quantile, exact_quantile_value, null_safe_join
+from orderwatch.session import materialize
 
 
 def parse_timestamps(df: DataFrame, col: str = "date") -> DataFrame:
@@ -72,7 +73,7 @@ def fill_medians(df: DataFrame, group_col: str = "revenue", by: str = "region",
     """:func:`fill_group_median` of ``group_col`` and :func:`fill_median` of ``table_col`` at once.
 
     Both medians come from one two-pass quantile computation over a stacked view
-    of the two columns, so the rows are read twice in all instead of four times.
+    of the two columns, so the rows are read as often as for one of them.
     """
     stacked = df.where(F.col(by).isNotNull()).select(
         F.lit("group").alias("_stat"), F.col(by).alias("_g"), F.col(group_col).cast("double").alias("_v")
@@ -80,7 +81,8 @@ def fill_medians(df: DataFrame, group_col: str = "revenue", by: str = "region",
         df.select(F.lit("table").alias("_stat"), F.lit(None).cast(df.schema[by].dataType).alias("_g"),
                   F.col(table_col).cast("double").alias("_v"))
     )
-    med = exact_quantile(stacked, "_v", 0.5, ["_stat", "_g"], name="_median")
+    # Stored, so Spark sees how small the table of medians is and joins it without a shuffle.
+    med = materialize(exact_quantile(stacked, "_v", 0.5, ["_stat", "_g"], name="_median"), "medians")
     groups = med.where(F.col("_stat") == "group").select(F.col("_g").alias(by), "_median")
     table = med.where(F.col("_stat") == "table").first()
     table_med = None if table is None else table["_median"]
@@ -116,11 +118,16 @@ def flag_and_cap(
 
 def repair_numeric(df: DataFrame, col: str = "efficiency_score", median: float | None = None) -> DataFrame:
     """Coerce ``col`` to a finite double and fill gaps with the median of the rest."""
-    typed = df.withColumn(col, finite_or_null(F.col(col).cast("string").try_cast("double")))
+    value = F.col(col).try_cast("double") if df.schema[col].dataType.typeName() == "string" else F.col(col).cast("double")
+    typed = df.withColumn(col, finite_or_null(value))
     return fill_median(typed, col, median)
 
 
-def remaining_nulls(df: DataFrame) -> DataFrame:
-    """One row, ``remaining_nulls``: the total of NULL cells left in ``df``."""
-    total = sum((F.count_if(F.col(c).isNull()) for c in df.columns), F.lit(0))
-    return df.agg(total.cast("long").alias("remaining_nulls"))
+DELIVERED = ["order_id", "date", "region", "team", "category", "revenue", "cost", "processing_time_hrs",
+             "units_processed", "customer_id", "status", "sla_breach"]
+
+
+def nulls_by_column(df: DataFrame, columns: Sequence[str] = DELIVERED) -> DataFrame:
+    """One row per column: ``column_name`` and ``nulls``, from a single pass over the rows."""
+    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
+    return counts.unpivot([], list(columns), "column_name", "nulls")

@@ -51,44 +51,34 @@ def winning_corrections(corrections: DataFrame) -> DataFrame:
     return ranked.where(F.col("_rn") == 1).drop("_rn")
 
 
-# Most winning corrections of one batch that are broadcast to the stored state.
-BROADCAST_ROWS = 2_000_000
-
-
 def merge_corrections(state: DataFrame, corrections: DataFrame) -> DataFrame:
     """Apply a batch of corrections to a merge state; returns the new state.
 
     A correction replaces the state's row only when its version key
-    (``corrected_at``, ``correction_id``) is greater than the row's. When the
-    batch's winners pass a row-count check they are broadcast: the state is
-    left-joined to them and scanned once without being shuffled, and winners
-    for orders the state lacks are found by a semi join of the state's ids.
-    Larger batches use a full outer join.
+    (``corrected_at``, ``correction_id``) is greater than the row's. The batch's
+    winners are stored first, so Spark knows their size: it broadcasts them to the
+    state where they are small and shuffles both sides otherwise.
     """
-    win = winning_corrections(corrections).select(
+    win = materialize(winning_corrections(corrections).select(
         "order_id",
         *[F.col(c).alias(f"_c_{c}") for c in VALUE_COLUMNS],
         F.col("corrected_at").alias("_c_at"),
         F.col("correction_id").alias("_c_id"),
         (F.col("change_kind") == "delete").alias("_c_del"),
+    ), "winning_corrections")
+    present = state.join(win, "order_id", "left")
+    known = state.select("order_id").join(win.select("order_id"), "order_id", "left_semi")
+    new = win.join(known, "order_id", "left_anti")
+    absent = new.select(
+        "order_id",
+        *[F.lit(None).cast(state.schema[c].dataType).alias(c) for c in VALUE_COLUMNS],
+        F.lit(None).cast("timestamp").alias("version_at"),
+        F.lit(None).cast("long").alias("version_id"),
+        F.lit(None).cast("string").alias("source"),
+        F.lit(None).cast("boolean").alias("deleted"),
+        *[c for c in new.columns if c.startswith("_c_")],
     )
-    if win.count() <= BROADCAST_ROWS:
-        small = F.broadcast(win)
-        present = state.join(small, "order_id", "left")
-        known = state.select("order_id").join(F.broadcast(win.select("order_id")), "order_id", "left_semi")
-        new = win.join(known, "order_id", "left_anti")
-        absent = new.select(
-            "order_id",
-            *[F.lit(None).cast(state.schema[c].dataType).alias(c) for c in VALUE_COLUMNS],
-            F.lit(None).cast("timestamp").alias("version_at"),
-            F.lit(None).cast("long").alias("version_id"),
-            F.lit(None).cast("string").alias("source"),
-            F.lit(None).cast("boolean").alias("deleted"),
-            *[c for c in new.columns if c.startswith("_c_")],
-        )
-        joined = present.unionByName(absent)
-    else:
-        joined = state.join(win, "order_id", "full_outer")
+    joined = present.unionByName(absent)
     newer = F.col("_c_at").isNotNull() & (
         F.col("version_at").isNull()
         | (F.col("_c_at") > F.col("version_at"))

@@ -65,17 +65,17 @@ def select_orders(
     """Clean orders inside the selected regions and months (defaults: the dashboard's).
 
     By default every non-null region and the months of :func:`default_months`; an
-    empty list selects nothing. The month list is applied as a semi join.
+    empty list selects nothing. The default months, a few dozen at most, are read first,
+    so that they reach the scan as constants and other months' folders are skipped.
     """
     out = ops
+    if months is None:
+        months = [r["month"] for r in default_months(ops).collect()]
     if regions is None:
         out = out.where(F.col("region").isNotNull())
     else:
         out = out.where(F.col("region").isin(list(regions))) if regions else out.where(F.lit(False))
-    if months is None:
-        out = out.join(default_months(ops).select("month"), "month", "left_semi")
-    else:
-        out = out.where(F.col("month").isin(list(months))) if months else out.where(F.lit(False))
+    out = out.where(F.col("month").isin(list(months))) if months else out.where(F.lit(False))
     return out.select(*SELECT_COLUMNS)
 
 

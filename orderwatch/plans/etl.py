@@ -12,7 +12,6 @@ reads a pruned Parquet column instead of repeating the de-duplication shuffle.
 
 from __future__ import annotations
 
-import os
 import threading
 from collections.abc import Callable
 
@@ -27,8 +26,8 @@ from orderwatch.operators.cleaning import (
     parse_timestamps,
 )
 from orderwatch.operators.features import add_calendar, add_delay_flag, add_efficiency, add_profit
-from orderwatch.session import materialize, new_path, session_key
-from orderwatch.sources.tables import read_order_feed
+from orderwatch.session import input_key, materialize, new_path, session_key
+from orderwatch.sources.tables import read_order_feed, table_path
 
 # Columns of the clean orders table, in order.
 CLEAN_COLUMNS = [
@@ -49,12 +48,12 @@ Stage = Callable[[DataFrame, str], DataFrame]
 def kept_orders(raw: DataFrame) -> DataFrame:
     """First delivery of each order, dates parsed and NaN or infinity scrubbed (lazy).
 
-    De-duplication comes first, so the date parse runs after the shuffle, in
-    parallel over the shuffle partitions and only on the rows that are kept.
+    Dates are parsed before repeats are dropped, so a date that fits no accepted
+    form fails the run wherever it was delivered.
     """
-    kept = dedupe_first(raw.select(*RAW_VALUE_COLUMNS), "order_id", "ingest_seq")
-    parsed = kept.transform(parse_timestamps)
-    return null_non_finite(parsed, ["revenue", "cost", "processing_time_hrs"])
+    parsed = raw.select(*RAW_VALUE_COLUMNS).transform(parse_timestamps)
+    kept = dedupe_first(parsed, "order_id", "ingest_seq")
+    return null_non_finite(kept, ["revenue", "cost", "processing_time_hrs"])
 
 
 def clean_orders(raw: DataFrame, stage: Stage | None = None) -> DataFrame:
@@ -79,12 +78,12 @@ def clean_orders(raw: DataFrame, stage: Stage | None = None) -> DataFrame:
     return out.select(*CLEAN_COLUMNS)
 
 
-_cache: dict[tuple[str, str], tuple[DataFrame, DataFrame, str]] = {}
+_cache: dict[tuple, tuple[DataFrame, DataFrame, str]] = {}
 _lock = threading.Lock()
 
 
 def _stored(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, str]:
-    key = (session_key(spark), os.path.abspath(base_dir))
+    key = (session_key(spark), input_key(spark, table_path(base_dir, "order_feed")))
     with _lock:
         hit = _cache.get(key)
         if hit is not None:
@@ -105,7 +104,7 @@ def _stored(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, s
 
 
 def clean_orders_stored(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Clean orders of ``base_dir``'s order feed, built once per session and stored.
+    """Clean orders of ``base_dir``'s order feed, stored, and built again once its files change.
 
     The result is a Parquet table in the shared work folder, so every report
     reads pruned columns of it rather than rerunning the ETL.

@@ -14,10 +14,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderwatch.operators import anomalies, dashboard, kpis, quality, risk
+from orderwatch.operators import anomalies, cleaning, dashboard, kpis, quality, risk
 from orderwatch.plans.etl import clean_orders_location, clean_orders_stored, kept_orders_stored
 from orderwatch.plans.views import DATABASE
-from orderwatch.session import new_path, session_key
+from orderwatch.session import input_key, new_path, session_key
 from orderwatch.sources.sinks import ensure_database, point_table, write_csv, write_json_report
 from orderwatch.sources.tables import read_order_feed, table_path
 
@@ -37,7 +37,7 @@ def _stat(spark: SparkSession, base_dir: str, name: str) -> float | None:
     from orderwatch.functions.quantiles import exact_quantile_value
     from orderwatch.functions.numeric import finite_or_null
 
-    key = (session_key(spark), os.path.abspath(base_dir), name)
+    key = (session_key(spark), input_key(spark, table_path(base_dir, "order_feed")), name)
     if key not in _stats:
         ops = _ops(spark, base_dir)
         if name == "hours_p90":
@@ -266,24 +266,35 @@ def default_months(spark, base_dir):
     return dashboard.default_months(_ops(spark, base_dir))
 
 
-def select_orders(spark, base_dir):
-    return dashboard.select_orders(_ops(spark, base_dir))
+def select_orders(spark, base_dir, regions=None, months=None):
+    """Clean orders of the given regions and months (by default those the dashboard opens with)."""
+    return dashboard.select_orders(_ops(spark, base_dir), regions, months)
 
 
-def kpi_snapshot(spark, base_dir):
-    return dashboard.kpi_snapshot(dashboard.select_orders(_ops(spark, base_dir)))
+def selected_delay_by_region(spark, base_dir, regions=None, months=None):
+    """Delay rate of each region over the selection, rounded to one decimal."""
+    return dashboard.delay_by_region(select_orders(spark, base_dir, regions, months), digits=1)
+
+
+def remaining_nulls(spark, base_dir):
+    """How many values are still missing after cleaning, for each delivered column."""
+    return cleaning.nulls_by_column(_ops(spark, base_dir))
+
+
+def kpi_snapshot(spark, base_dir, regions=None, months=None):
+    return dashboard.kpi_snapshot(select_orders(spark, base_dir, regions, months))
 
 
 def delay_by_region(spark, base_dir):
     return dashboard.delay_by_region(_ops(spark, base_dir))
 
 
-def revenue_trend(spark, base_dir):
-    return dashboard.revenue_trend(dashboard.select_orders(_ops(spark, base_dir)))
+def revenue_trend(spark, base_dir, regions=None, months=None):
+    return dashboard.revenue_trend(select_orders(spark, base_dir, regions, months))
 
 
-def flagged_orders(spark, base_dir):
-    return dashboard.flagged_orders(dashboard.select_orders(_ops(spark, base_dir)))
+def flagged_orders(spark, base_dir, regions=None, months=None):
+    return dashboard.flagged_orders(select_orders(spark, base_dir, regions, months))
 
 
 def risk_alerts(spark, base_dir):
@@ -443,7 +454,7 @@ def _order_stream(spark, base_dir):
     from orderwatch.streaming.orders import run_order_stream
     from orderwatch.streaming.store import stream_table
 
-    key = ("orders", session_key(spark), os.path.abspath(base_dir))
+    key = ("orders", session_key(spark), input_key(spark, table_path(base_dir, "order_feed")))
     if key not in _streams:
         src = stream_table(spark, table_path(base_dir, "order_feed"), ORDER_FEED_SCHEMA)
         _streams[key] = run_order_stream(src, new_path(spark, "order_stream"))

@@ -34,6 +34,16 @@ def work_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
+def input_key(spark: SparkSession, path: str) -> tuple[str, int, int, int]:
+    """What tells a changed input from an unchanged one: its path, bytes, number of files and latest change."""
+    jvm = spark.sparkContext._jvm
+    at = jvm.org.apache.hadoop.fs.Path(path)
+    fs = at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    size = fs.getContentSummary(at)
+    changed = max([fs.getFileStatus(at).getModificationTime(), *(f.getModificationTime() for f in fs.listStatus(at))])
+    return str(fs.makeQualified(at)), size.getLength(), size.getFileCount(), changed
+
+
 def session_key(spark: SparkSession) -> str:
     """An identifier of the running Spark application, unique across sessions."""
     sc = spark.sparkContext
@@ -58,8 +68,12 @@ def materialize(df: DataFrame, name: str, path: str | None = None,
     target = path or new_path(spark, name)
     writer = df.write.mode("errorifexists")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        # Rows of a folder meet in few tasks, and Spark splits the large ones: few files each.
+        df.createOrReplaceTempView(view := f"rows_{uuid.uuid4().hex}")
+        spread = spark.sql(f"SELECT /*+ REBALANCE({', '.join(partition_by)}) */ * FROM {view}")
+        writer = spread.write.mode("errorifexists").partitionBy(*partition_by)
     writer.parquet(target)
     if partition_by:
+        spark.catalog.dropTempView(view)
         return spark.read.schema(df.schema).parquet(target).select(*df.columns)
     return spark.read.parquet(target)

@@ -4,36 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from orderwatch.operators.corrections import current_orders, initial_state, merge_corrections
 from orderwatch.sources.landed_csv import accepted, parse_lines, rejected
 from orderwatch.streaming.store import BatchStore, run_to_end
 
-FILES = T.StructType([T.StructField("file_name", T.StringType())])
-
 
 class LandedFileStream:
-    """Typed rows, quarantine and the processed-file record of the landed-file stream."""
+    """Typed rows and quarantine of the landed-file stream.
+
+    A file's lines may arrive over several micro-batches. Each line of the source reaches one
+    micro-batch, and a replayed micro-batch replaces its own output, so no line is lost or doubled.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.typed = BatchStore(spark, f"{root}/typed")
         self.quarantine = BatchStore(spark, f"{root}/quarantine")
-        self.files = BatchStore(spark, f"{root}/files")
-        self._typed_schema = None
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        done = self.files.read(FILES, before=batch_id)
-        lines = batch.join(done, "file_name", "left_anti").persist()
+        parsed = parse_lines(batch).persist()
         try:
-            parsed = parse_lines(lines).persist()
             self.typed.write(accepted(parsed), batch_id)
             self.quarantine.write(rejected(parsed), batch_id)
-            self.files.write(lines.select("file_name").distinct(), batch_id)
-            parsed.unpersist()
         finally:
-            lines.unpersist()
+            parsed.unpersist()
 
     def rows(self) -> DataFrame:
         paths = self.typed.paths()

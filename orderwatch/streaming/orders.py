@@ -52,8 +52,6 @@ LATE_ROWS = T.StructType([
 MAX_DATE = T.StructType([T.StructField("max_date", T.TimestampNTZType())])
 
 LATE_AFTER_DAYS = 7
-# Most order ids of one micro-batch that are broadcast for the seen-before check.
-BROADCAST_KEYS = 2_000_000
 
 
 def _add_counts(prev: DataFrame | None, inc: DataFrame, keys: list[str], sums: list[str]) -> DataFrame:
@@ -98,13 +96,12 @@ class OrderStream:
         """Order ids of this micro-batch that earlier micro-batches already passed on.
 
         The history of passed ids is only scanned (one pruned column), never
-        shuffled: the micro-batch's own ids are broadcast to it when their count
-        is within ``BROADCAST_KEYS``, else both sides are shuffled by order id.
+        shuffled, while the micro-batch's own ids are small enough in bytes for Spark to
+        broadcast; their size is known once they are cached.
         """
         keys = firsts.select("order_id")
         history = self.passed.read(ORDER_FEED_SCHEMA, before=batch_id).select("order_id")
-        if keys.count() <= BROADCAST_KEYS:
-            keys = F.broadcast(keys)
+        keys.count()
         return history.join(keys, "order_id", "left_semi")
 
     def _count(self, new: DataFrame, batch_id: int) -> None:

@@ -266,16 +266,14 @@ def test_single_checks_and_separate_injectors(spark, root):
     assert both.exceptAll(inject_faults(raw, seed=9)).count() == 0
 
 
-def test_outlier_trimming_paths_agree_with_brute_force(spark, root, monkeypatch):
+def test_outlier_trimming_agrees_with_brute_force(spark, root):
     import os
 
     from orderwatch.plans.etl import clean_orders_stored
 
     ops = clean_orders_stored(spark, os.path.join(root, "sf0.001"))
     fast = [tuple(r) for r in anomalies.iterative_outlier_trimming(ops).collect()]
-    monkeypatch.setattr(anomalies, "LOCAL_LIMIT", 3)
-    slow = [tuple(r) for r in anomalies.iterative_outlier_trimming(ops).collect()]
-    assert fast == slow and fast
+    assert fast
     # Brute force over the rows themselves.
     alive = {r["order_id"]: r["processing_time_hrs"] for r in ops.select("order_id", "processing_time_hrs").collect()
              if r["processing_time_hrs"] is not None}

@@ -133,13 +133,17 @@ def test_landing_folder_reads_each_file_once(spark, root):
     assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
 
 
-def test_merge_paths_agree(spark, root, monkeypatch):
+def test_merge_joins_agree(spark, root):
     from orderwatch.operators import corrections
 
     base = os.path.join(root, "odd")
     feed = read_order_feed(spark, base)
     corr = read_order_corrections(spark, base)
     broadcast = _rows(corrections.upsert_order_corrections(feed, corr))
-    monkeypatch.setattr(corrections, "BROADCAST_ROWS", 0)
-    shuffled = _rows(corrections.upsert_order_corrections(feed, corr))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = _rows(corrections.upsert_order_corrections(feed, corr))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert not compare_rows(broadcast, shuffled)
