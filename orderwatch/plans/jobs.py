@@ -363,17 +363,21 @@ def landed_file_summary(spark, base_dir):
 
 
 def upsert_order_corrections(spark, base_dir, out_dir: str | None = None):
-    """Merge all corrections into the stored orders table; returns the current orders."""
+    """Merge all corrections into the orders stored under ``out_dir``; returns the current orders.
+
+    The first run stores the feed's orders. Later runs merge into what is stored, so the same
+    corrections change nothing when they come again.
+    """
     from orderwatch.operators.corrections import current_orders, initial_state, merge_corrections
-    from orderwatch.session import materialize
     from orderwatch.sources.tables import read_order_corrections
+    from orderwatch.streaming.store import BatchStore
 
-    out_dir = out_dir or new_path(spark, "orders_state")
-    state = materialize(initial_state(read_order_feed(spark, base_dir)), "orders_state",
-                        os.path.join(out_dir, "v0"))
-    merged = materialize(merge_corrections(state, read_order_corrections(spark, base_dir)), "orders_state",
-                         os.path.join(out_dir, "v1"))
-    return current_orders(merged)
+    states = BatchStore(spark, f"{out_dir or new_path(spark, 'orders_state')}/state")
+    if not states.paths():
+        states.write(initial_state(read_order_feed(spark, base_dir)), 0)
+    stored = spark.read.parquet(states.latest())
+    states.write(merge_corrections(stored, read_order_corrections(spark, base_dir)), len(states.paths()))
+    return current_orders(spark.read.parquet(states.latest()))
 
 
 def order_version_history(spark, base_dir):
@@ -448,12 +452,18 @@ def delay_forecast(spark, base_dir):
 _streams: dict = {}
 
 
-def _order_stream(spark, base_dir):
-    """One run of the raw order stream per session and input folder, shared by its reports."""
+def _order_stream(spark, base_dir, out_dir=None):
+    """The raw order stream, run over all that has arrived.
+
+    With ``out_dir`` it resumes from what an earlier run left there. Without, the reports of a
+    session share one run for as long as the input stays the same.
+    """
     from orderwatch.sources.tables import ORDER_FEED_SCHEMA
     from orderwatch.streaming.orders import run_order_stream
     from orderwatch.streaming.store import stream_table
 
+    if out_dir:
+        return run_order_stream(stream_table(spark, table_path(base_dir, "order_feed"), ORDER_FEED_SCHEMA), out_dir)
     key = ("orders", session_key(spark), input_key(spark, table_path(base_dir, "order_feed")))
     if key not in _streams:
         src = stream_table(spark, table_path(base_dir, "order_feed"), ORDER_FEED_SCHEMA)
@@ -461,38 +471,39 @@ def _order_stream(spark, base_dir):
     return _streams[key]
 
 
-def stream_dedupe_orders(spark, base_dir):
-    return _order_stream(spark, base_dir).deduped()
+def stream_dedupe_orders(spark, base_dir, out_dir=None):
+    return _order_stream(spark, base_dir, out_dir).deduped()
 
 
-def stream_monthly_order_counts(spark, base_dir):
-    return _order_stream(spark, base_dir).monthly_counts()
+def stream_monthly_order_counts(spark, base_dir, out_dir=None):
+    return _order_stream(spark, base_dir, out_dir).monthly_counts()
 
 
-def stream_team_breach_rates(spark, base_dir):
-    return _order_stream(spark, base_dir).team_breach_rates()
+def stream_team_breach_rates(spark, base_dir, out_dir=None):
+    return _order_stream(spark, base_dir, out_dir).team_breach_rates()
 
 
-def stream_late_rows(spark, base_dir):
-    return _order_stream(spark, base_dir).late_rows()
+def stream_late_rows(spark, base_dir, out_dir=None):
+    return _order_stream(spark, base_dir, out_dir).late_rows()
 
 
-def stream_ingest_landed_files(spark, base_dir):
+def stream_ingest_landed_files(spark, base_dir, out_dir=None):
     from orderwatch.sources.tables import FEED_LINES_SCHEMA
     from orderwatch.streaming.merges import run_landed_file_stream
     from orderwatch.streaming.store import stream_table
 
     src = stream_table(spark, table_path(base_dir, "feed_lines"), FEED_LINES_SCHEMA)
-    return run_landed_file_stream(src, new_path(spark, "landed_stream")).rows()
+    return run_landed_file_stream(src, out_dir or new_path(spark, "landed_stream")).rows()
 
 
-def stream_correction_merge(spark, base_dir):
+def stream_correction_merge(spark, base_dir, out_dir=None):
     from orderwatch.sources.tables import ORDER_CORRECTIONS_SCHEMA
     from orderwatch.streaming.merges import run_correction_stream
     from orderwatch.streaming.store import stream_table
 
     src = stream_table(spark, table_path(base_dir, "order_corrections"), ORDER_CORRECTIONS_SCHEMA)
-    return run_correction_stream(src, read_order_feed(spark, base_dir), new_path(spark, "correction_stream")).current()
+    out_dir = out_dir or new_path(spark, "correction_stream")
+    return run_correction_stream(src, read_order_feed(spark, base_dir), out_dir).current()
 
 
 def correction_activity(spark, base_dir):

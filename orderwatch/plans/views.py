@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderwatch.sources.sinks import ensure_database, replace_table
 
 DATABASE = "risk_monitoring"
 
@@ -107,18 +106,6 @@ def publish_views(spark: SparkSession, database: str = DATABASE) -> None:
         spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {sql.format(db=database)}")
 
 
-def publish_risk_views(ops: DataFrame, table_path: str, database: str = DATABASE) -> DataFrame:
-    """Store ``ops`` as table ``operations`` and publish the five views in ``database``.
-
-    Returns one row per published name: its kind and the rows a full read returns now.
-    """
-    spark = ops.sparkSession
-    ensure_database(spark, database)
-    replace_table(ops, f"{database}.operations", table_path)
-    publish_views(spark, database)
-    return published_objects(spark, database)
-
-
 def published_objects(spark: SparkSession, database: str = DATABASE) -> DataFrame:
     """Name, kind and current row count of the table and views in ``database``."""
     parts = [

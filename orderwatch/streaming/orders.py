@@ -49,7 +49,7 @@ LATE_ROWS = T.StructType([
     T.StructField("date", T.TimestampNTZType()),
     T.StructField("watermark", T.TimestampNTZType()),
 ])
-MAX_DATE = T.StructType([T.StructField("max_date", T.TimestampNTZType())])
+LOAD_MAXIMA = "batch_id long, latest timestamp_ntz"
 
 LATE_AFTER_DAYS = 7
 
@@ -125,24 +125,20 @@ class OrderStream:
 
     def _late(self, batch: DataFrame, batch_id: int) -> None:
         parsed = with_parsed_date(batch, "date", "_d")
-        prev = self.max_date.read_latest(MAX_DATE, before=batch_id)
-        prev_max = None if prev is None else prev.first()["max_date"]
-        per_load = parsed.groupBy("batch_id").agg(F.max("_d").alias("_mx"))
-        # Greatest order time of all earlier load batches: earlier micro-batches and
-        # the load batches before this one within the micro-batch (one row per load batch).
-        earlier = F.max("_mx").over(Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1))
-        marks = per_load.select(
-            "batch_id",
-            (F.greatest(earlier, F.lit(prev_max).cast("timestamp_ntz")) - F.expr(f"INTERVAL {LATE_AFTER_DAYS} DAYS"))
-            .alias("watermark"),
-        )
+        # The greatest order time of each load batch so far; a load batch may span micro-batches.
+        maxima = parsed.groupBy("batch_id").agg(F.max("_d").alias("latest"))
+        before = self.max_date.read_latest(LOAD_MAXIMA, before=batch_id)
+        if before is not None:
+            maxima = maxima.unionByName(before).groupBy("batch_id").agg(F.max("latest").alias("latest"))
+        self.max_date.write(maxima, batch_id)
+        maxima = self.spark.read.schema(LOAD_MAXIMA).parquet(self.max_date.latest(batch_id + 1))
+        earlier = F.max("latest").over(Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1))
+        marks = maxima.select(
+            "batch_id", (earlier - F.expr(f"INTERVAL {LATE_AFTER_DAYS} DAYS")).alias("watermark"))
         late = parsed.join(marks, "batch_id").where(F.col("_d") < F.col("watermark")).select(
             "ingest_seq", "order_id", "batch_id", F.col("_d").alias("date"), "watermark"
         )
         self.late.write(late, batch_id)
-        top = per_load.agg(F.max("_mx").alias("m")).first()["m"]
-        newest = top if prev_max is None or (top is not None and top > prev_max) else prev_max
-        self.max_date.write(self.spark.createDataFrame([(newest,)], MAX_DATE), batch_id)
 
     # -- results -------------------------------------------------------------------------
     def deduped(self) -> DataFrame:

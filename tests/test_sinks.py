@@ -11,6 +11,7 @@ import pytest
 
 from orderwatch.plans import jobs
 from orderwatch.plans.views import VIEWS
+from orderwatch.sources.sinks import latest_run
 
 
 def test_etl_outputs_round_trip(spark, root):
@@ -18,13 +19,13 @@ def test_etl_outputs_round_trip(spark, root):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     table = jobs.clean_orders_etl(spark, base, out_dir=out)
     n = table.count()
-    docs = [json.loads(line) for f in glob.glob(os.path.join(out, "quality_report", "*.json"))
+    docs = [json.loads(line) for f in glob.glob(os.path.join(out, "quality_report", "*", "*.json"))
             for line in open(f) if line.strip()]
     assert len(docs) == 1
     assert docs[0]["total_records"] == spark.read.parquet(os.path.join(base, "order_feed.parquet")).count()
     assert set(docs[0]["checks"]) == {"null_fields", "negative_revenue", "duplicate_orders",
                                       "processing_time_outliers", "sla_breach_pct"}
-    csv = spark.read.option("header", True).csv(os.path.join(out, "clean_orders_csv"))
+    csv = spark.read.option("header", True).csv(latest_run(spark, os.path.join(out, "clean_orders_csv")))
     assert csv.count() == n and csv.columns == table.columns
     assert spark.sql("SELECT count(*) FROM risk_monitoring.operations").first()[0] == n
 
@@ -44,9 +45,9 @@ def test_score_outputs_round_trip(spark, root):
     base = os.path.join(root, "sf0.001")
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     scores = jobs.score_teams_and_bottlenecks(spark, base, out_dir=out)
-    back = spark.read.option("header", True).csv(os.path.join(out, "team_risk_scores"))
+    back = spark.read.option("header", True).csv(latest_run(spark, os.path.join(out, "team_risk_scores")))
     assert back.count() == scores.count()
-    report = spark.read.option("header", True).csv(os.path.join(out, "bottleneck_report"))
+    report = spark.read.option("header", True).csv(latest_run(spark, os.path.join(out, "bottleneck_report")))
     assert report.count() == jobs.bottleneck_report(spark, base).count()
 
 
@@ -54,3 +55,34 @@ def test_missing_input_is_reported(spark):
     missing = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "nowhere")
     with pytest.raises(FileNotFoundError, match="order_feed"):
         jobs.audit_raw_orders(spark, missing)
+
+
+def test_rerun_replaces_outputs_when_the_feed_grows(spark, root):
+    feed = spark.read.parquet(os.path.join(root, "sf0.001", "order_feed.parquet"))
+    base, out = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    first = feed.orderBy("ingest_seq").limit(1000)
+    path = os.path.join(base, "order_feed.parquet")
+    first.write.parquet(path)
+    before = jobs.clean_orders_etl(spark, base, out_dir=out).count()
+    feed.join(first, "ingest_seq", "left_anti").select(*feed.columns).write.mode("append").parquet(path)
+    after = jobs.clean_orders_etl(spark, base, out_dir=out).count()
+    csv = spark.read.option("header", True).csv(latest_run(spark, os.path.join(out, "clean_orders_csv")))
+    assert before < after == csv.count() == spark.sql("SELECT * FROM risk_monitoring.operations").count()
+
+
+def test_bad_date_of_a_repeated_delivery_fails_the_run(spark, root):
+    from pyspark.sql import functions as F
+
+    feed = spark.read.parquet(os.path.join(root, "sf0.001", "order_feed.parquet")).orderBy("ingest_seq").limit(50)
+    again = feed.withColumns({"ingest_seq": F.col("ingest_seq") + 10**9, "date": F.lit("junk")})  # made-up bad date
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    feed.unionByName(again).write.parquet(os.path.join(base, "order_feed.parquet"))
+    with pytest.raises(Exception, match="junk"):
+        jobs.clean_orders_etl(spark, base)
+
+
+def test_corrections_merge_into_the_stored_orders(spark, root):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first = jobs.upsert_order_corrections(spark, os.path.join(root, "odd"), out)
+    again = jobs.upsert_order_corrections(spark, os.path.join(root, "odd"), out)
+    assert first.count() and first.exceptAll(again).count() == again.exceptAll(first).count() == 0

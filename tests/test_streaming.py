@@ -147,3 +147,29 @@ def test_merge_joins_agree(spark, root):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert not compare_rows(broadcast, shuffled)
+
+
+def test_lines_of_one_file_in_two_micro_batches(spark, root):
+    from orderwatch.sources.landed_csv import accepted, parse_lines
+    from orderwatch.sources.tables import FEED_LINES_SCHEMA
+    from orderwatch.streaming.merges import run_landed_file_stream
+
+    lines = spark.read.parquet(os.path.join(root, "odd", "feed_lines.parquet"))
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for odd in (0, 1):
+        lines.where(f"pmod(line_no, 2) = {odd}").coalesce(1).write.mode("append").parquet(os.path.join(work, "in"))
+    stream = stream_table(spark, os.path.join(work, "in"), FEED_LINES_SCHEMA, files_per_batch=1)
+    got, want = run_landed_file_stream(stream, os.path.join(work, "out")).rows(), accepted(parse_lines(lines))
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+def test_a_load_batch_over_two_micro_batches_is_not_late_against_itself(spark, root):
+    feed = read_order_feed(spark, os.path.join(root, "odd"))
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _split_by(feed, "ingest_seq", 5, os.path.join(work, "in"))
+    one, many = OrderStream(spark, os.path.join(work, "one")), OrderStream(spark, os.path.join(work, "many"))
+    one.process(feed, 0)
+    parts = sorted(os.listdir(os.path.join(work, "in")))
+    for k, part in enumerate(parts):
+        many.process(spark.read.schema(ORDER_FEED_SCHEMA).parquet(os.path.join(work, "in", part)), k)
+    assert len(parts) == 5 and not compare_rows(_rows(one.late_rows()), _rows(many.late_rows()))
