@@ -70,11 +70,12 @@ def parse_order_date(text: str | Column, what: str = "order date") -> Column:
     return fail_unparsed(try_parse_order_date(t), t, what)
 
 
-def with_parsed_date(df: DataFrame, col: str = "date", out: str | None = None, strict: bool = True) -> DataFrame:
+def with_parsed_date(df: DataFrame, col: str = "date", out: str | None = None, strict: bool = True,
+                     nullable: bool = False) -> DataFrame:
     """Parse ``col`` into ``out`` (default: replace ``col``).
 
     With ``strict`` a value that does not parse fails the job; otherwise it
-    becomes NULL. The split into parts and the parse are separate projections,
+    becomes NULL. With ``nullable`` a missing text stays NULL and does not fail. The split into parts and the parse are separate projections,
     so Spark evaluates each once per row instead of once per use.
     """
     out = out or col
@@ -82,4 +83,6 @@ def with_parsed_date(df: DataFrame, col: str = "date", out: str | None = None, s
     step = df.withColumn(parts, F.split(F.col(col), SEPARATORS))
     step = step.withColumn(tmp, _parse_from_parts(F.col(col), F.col(parts)))
     value = fail_unparsed(F.col(tmp), F.col(col)) if strict else F.col(tmp)
+    if nullable:
+        value = F.when(F.col(col).isNotNull(), value)
     return step.withColumn(out, value).drop(parts, tmp)

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderwatch.functions.dates import with_parsed_date
+from orderwatch.functions.numeric import count_where
 from orderwatch.operators.cleaning import dedupe_first
 from orderwatch.session import materialize
 
@@ -216,6 +218,29 @@ def _number_in_runs(df: DataFrame, key: str, order: list[str], carry: str, parti
     })
 
 
+def order_status_transitions(feed: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Per team and month of first deliveries: how many orders were corrected, changed status or deleted.
+
+    An order's latest correction decides. A NULL status differs from every other status.
+    """
+    first = dedupe_first(feed.where(F.col("order_id").isNotNull()), "order_id", "ingest_seq")
+    first = with_parsed_date(first.select("order_id", "team", "date", "status"), "date")
+    last = winning_corrections(corrections).select(
+        "order_id", "change_kind", F.col("status").alias("_status"))
+    changed = (F.col("change_kind") == "update") & ~F.col("status").eqNullSafe(F.col("_status"))
+    return (
+        first.join(last, "order_id", "left")
+        .groupBy(F.coalesce("team", F.lit("Unassigned")).alias("team"), F.date_format("date", "yyyy-MM").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            count_where(F.col("change_kind").isNotNull()).alias("corrected_orders"),
+            count_where(changed).alias("status_changed"),
+            count_where(F.col("change_kind") == "delete").alias("deleted_orders"),
+        )
+        .orderBy(F.desc("status_changed"), "team", "month")
+    )
+
+
 def correction_activity(feed: DataFrame, corrections: DataFrame) -> DataFrame:
     """Per month of ``corrected_at`` (UTC): how corrections arrive and what they touch.
 

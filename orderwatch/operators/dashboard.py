@@ -98,7 +98,9 @@ def delay_by_region(ops: DataFrame, digits: int | None = None) -> DataFrame:
     """Delay rate per non-null region; unrounded unless ``digits`` is given."""
     pct = F.sum("is_delayed") * 100.0 / F.count(F.lit(1))
     if digits is not None:
-        pct = round_half_even(pct, digits)
+        # Scaled before the division, so that exact ties are seen as such.
+        scale = 10.0**digits
+        pct = F.rint(F.sum("is_delayed") * (100.0 * scale) / F.count(F.lit(1))) / scale
     return (
         ops.where(F.col("region").isNotNull())
         .groupBy("region")

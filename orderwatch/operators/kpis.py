@@ -170,3 +170,38 @@ def monthly_breach_rate(ops: DataFrame) -> DataFrame:
         .orderBy("month")
     )
 
+
+def revenue_change_drivers(ops: DataFrame) -> DataFrame:
+    """Each month's change in capped revenue, split by region and team, beside their delay rates.
+
+    A month is compared with the previous month present. The order rows are aggregated once;
+    each group then counts towards its own month and, as the earlier side, towards the next.
+    """
+    groups = ops.groupBy("month", "region", "team").agg(
+        F.coalesce(exact_sum("revenue_clean"), F.lit(0)).alias("s"),
+        F.count(F.lit(1)).alias("n"),
+        F.sum("is_delayed").alias("d"),
+    )
+    by_month = Window.orderBy("month")
+    months = groups.select("month").distinct().select(
+        "month", F.lag("month").over(by_month).alias("previous"), F.lead("month").over(by_month).alias("next"))
+    both = groups.join(F.broadcast(months), "month")
+    sides = both.where(F.col("previous").isNotNull()).select("month", "region", "team", F.lit(1).alias("now"), "s", "n", "d")
+    sides = sides.unionByName(both.where(F.col("next").isNotNull()).select(
+        F.col("next").alias("month"), "region", "team", F.lit(0).alias("now"), "s", "n", "d"))
+
+    def side(c: str, now: int):
+        return F.coalesce(F.sum(F.when(F.col("now") == now, F.col(c))), F.lit(0))
+
+    out = sides.groupBy("month", "region", "team").agg(*[
+        side(c, now).alias(f"{c}{now}") for c in ("s", "n", "d") for now in (1, 0)])
+    out = out.select(
+        "month", "region", "team",
+        F.bround("s1", 2).cast("double").alias("revenue"),
+        F.bround("s0", 2).cast("double").alias("previous_revenue"),
+        F.bround(F.col("s1") - F.col("s0"), 2).cast("double").alias("change"),
+        pct_half_up("d1", "n1").alias("delay_rate_pct"),
+        pct_half_up("d0", "n0").alias("previous_delay_rate_pct"),
+    )
+    rank = F.rank().over(Window.partitionBy("month").orderBy("change")).cast("int")
+    return out.withColumn("rank_in_month", rank).orderBy("month", "rank_in_month", "region", "team")

@@ -56,26 +56,33 @@ def kept_orders(raw: DataFrame) -> DataFrame:
     return null_non_finite(kept, ["revenue", "cost", "processing_time_hrs"])
 
 
-def clean_orders(raw: DataFrame, stage: Stage | None = None) -> DataFrame:
-    """The whole transform from raw order rows to clean orders.
+def apply_rules(kept: DataFrame) -> DataFrame:
+    """Fill, flag, cap and derive over orders that are already one row each.
 
-    ``stage(df, name)`` may write an intermediate result and return a reader of
-    it; :func:`clean_orders_stored` passes :func:`orderwatch.session.materialize`.
-    Without it the result is one lazy plan.
+    Medians and the cap are taken over the given orders. Other columns pass through.
     """
-    kept = kept_orders(raw)
-    if stage is not None:
-        kept = stage(kept, "kept_orders")
     filled = fill_medians(kept, "revenue", "region", "processing_time_hrs")
     filled = fill_constant(filled, "team", "Unassigned")
     flagged = flag_and_cap(filled, "revenue", 0.99)
-    out = (
+    return (
         flagged.transform(add_profit)
         .transform(add_calendar)
         .transform(add_delay_flag)
         .transform(add_efficiency)
     )
-    return out.select(*CLEAN_COLUMNS)
+
+
+def clean_orders(raw: DataFrame, stage: Stage | None = None) -> DataFrame:
+    """The whole transform from raw order rows to clean orders.
+
+    ``stage(df, name)`` may write an intermediate result and return a reader of
+    it; :func:`clean_orders_stored` passes :func:`orderwatch.session.materialize`.
+    Without it the result is one lazy plan.
+    """
+    kept = kept_orders(raw)
+    if stage is not None:
+        kept = stage(kept, "kept_orders")
+    return apply_rules(kept).select(*CLEAN_COLUMNS)
 
 
 _cache: dict[tuple, tuple[DataFrame, DataFrame, str]] = {}

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from orderwatch.operators import anomalies, cleaning, dashboard, kpis, quality, risk
 from orderwatch.plans.etl import clean_orders_location, clean_orders_stored, kept_orders_stored
 from orderwatch.plans.views import DATABASE
-from orderwatch.session import input_key, new_path, session_key
+from orderwatch.session import input_key, materialize, new_path, session_key
 from orderwatch.sources.sinks import ensure_database, point_table, write_csv, write_json_report
 from orderwatch.sources.tables import read_order_feed, table_path
 
@@ -181,6 +181,17 @@ def customer_order_summary(spark, base_dir):
     return kpis.customer_order_summary(_ops(spark, base_dir))
 
 
+def revenue_change_drivers(spark, base_dir):
+    return kpis.revenue_change_drivers(_ops(spark, base_dir))
+
+
+def peak_workload(spark, base_dir):
+    """The most orders each team has in process at one moment of each month."""
+    from orderwatch.operators.workload import peak_workload as peak
+
+    return peak(_ops(spark, base_dir))
+
+
 # ---- anomalies -------------------------------------------------------------------------------
 
 
@@ -309,6 +320,29 @@ def top_bottlenecks(spark, base_dir):
     return dashboard.top_bottlenecks(bottleneck_report(spark, base_dir))
 
 
+def dashboard_refresh(spark, base_dir, regions=None, months=None, out_dir: str | None = None):
+    """Write every dataset of the dashboard as CSV; returns the selection's delay rate by region.
+
+    Filter choices, alerts, ranking and bottlenecks cover all orders, the rest the selection.
+    """
+    out_dir = out_dir or new_path(spark, "dashboard")
+    selected = select_orders(spark, base_dir, regions, months)
+    scores = materialize(team_scores(spark, base_dir), "team_scores")
+    delays = dashboard.delay_by_region(selected, digits=1)
+    for name, data in {
+        "filter_options": filter_options(spark, base_dir),
+        "kpi_snapshot": dashboard.kpi_snapshot(selected),
+        "revenue_trend": dashboard.revenue_trend(selected),
+        "flagged_orders": dashboard.flagged_orders(selected),
+        "selected_delay_by_region": delays,
+        "risk_alerts": dashboard.risk_alerts(scores.orderBy(F.desc("risk_score"), "team")),
+        "risk_ranking": dashboard.risk_ranking(scores),
+        "top_bottlenecks": top_bottlenecks(spark, base_dir),
+    }.items():
+        write_csv(data, os.path.join(out_dir, name))
+    return delays
+
+
 def repair_efficiency(spark, base_dir):
     return repaired_orders(spark, base_dir).select("order_id", "efficiency_score")
 
@@ -338,6 +372,30 @@ def regional_status_pivot(spark, base_dir):
     return pivot(_ops(spark, base_dir))
 
 
+def standard_labels(spark, base_dir):
+    from orderwatch.operators.labels import standard_labels as labels
+
+    return labels(read_order_feed(spark, base_dir))
+
+
+def reconciliation_workbook(spark, base_dir, out_dir: str | None = None):
+    """Write the four sheets of the reconciliation workbook as CSV; returns the insights."""
+    from orderwatch.operators import reconcile
+
+    out_dir = out_dir or new_path(spark, "workbook")
+    ops = _ops(spark, base_dir)
+    found = materialize(reconcile.insights(
+        ops, kpis.regional_kpis(ops), risk.efficiency_decline(ops), bottleneck_report(spark, base_dir)), "insights")
+    for sheet, data in {
+        "data_summary": reconcile.run_summary(read_order_feed(spark, base_dir), kept_orders_stored(spark, base_dir), ops),
+        "quality_log": quality_log(spark, base_dir),
+        "kpi_summary": reconcile.regional_status_pivot(ops),
+        "insights": found,
+    }.items():
+        write_csv(data, os.path.join(out_dir, sheet))
+    return found
+
+
 # ---- landed CSV files ------------------------------------------------------------------------
 
 
@@ -380,6 +438,48 @@ def upsert_order_corrections(spark, base_dir, out_dir: str | None = None):
     return current_orders(spark.read.parquet(states.latest()))
 
 
+def monthly_kpi_restatement(spark, base_dir):
+    """Monthly figures as first reported beside those after corrections."""
+    from orderwatch.plans import latest
+    from orderwatch.sources.tables import read_order_corrections
+
+    corrected = latest.latest_orders(read_order_corrections(spark, base_dir),
+                                     latest.feed_deliveries(read_order_feed(spark, base_dir)))
+    return latest.monthly_kpi_restatement(_ops(spark, base_dir), latest.clean_latest(corrected))
+
+
+def consolidated_orders_refresh(spark, base_dir, out_dir: str | None = None, database: str = DATABASE):
+    """Store one clean orders table from the feed, landed files and corrections; returns it.
+
+    The deliveries are audited first, and file lines that do not fit are kept with a reason.
+    """
+    from orderwatch.plans import latest
+    from orderwatch.sources.landed_csv import parse_lines, rejected
+    from orderwatch.sources.tables import ORDER_VALUE_COLUMNS, read_feed_lines, read_order_corrections
+
+    out_dir = out_dir or new_path(spark, "consolidated")
+    lines = materialize(parse_lines(read_feed_lines(spark, base_dir)), "landed_lines")
+    write_csv(rejected(lines), os.path.join(out_dir, "quarantine"))
+    feed = latest.feed_deliveries(read_order_feed(spark, base_dir))
+    files = latest.file_deliveries(lines.where(F.col("reason").isNull()))
+    delivered = feed.select(*ORDER_VALUE_COLUMNS).unionByName(files.select(*ORDER_VALUE_COLUMNS))
+    write_json_report(quality.quality_report(delivered), os.path.join(out_dir, "quality_report"))
+
+    clean = latest.clean_latest(latest.latest_orders(read_order_corrections(spark, base_dir), feed, files))
+    path = new_path(spark, "consolidated_orders")
+    stored = materialize(clean, "consolidated_orders", path, partition_by=["month"])
+    ensure_database(spark, database)
+    point_table(spark, f"{database}.consolidated_orders", path, clean.schema, ["month"])
+    return stored
+
+
+def order_status_transitions(spark, base_dir):
+    from orderwatch.operators.corrections import order_status_transitions as transitions
+    from orderwatch.sources.tables import read_order_corrections
+
+    return transitions(read_order_feed(spark, base_dir), read_order_corrections(spark, base_dir))
+
+
 def order_version_history(spark, base_dir):
     from orderwatch.operators.corrections import order_version_history as history
     from orderwatch.sources.tables import read_order_corrections
@@ -483,6 +583,10 @@ def stream_team_breach_rates(spark, base_dir, out_dir=None):
     return _order_stream(spark, base_dir, out_dir).team_breach_rates()
 
 
+def stream_breach_alarms(spark, base_dir, out_dir=None):
+    return _order_stream(spark, base_dir, out_dir).breach_alarms()
+
+
 def stream_late_rows(spark, base_dir, out_dir=None):
     return _order_stream(spark, base_dir, out_dir).late_rows()
 

@@ -53,7 +53,7 @@ def _number(tok: Column) -> Column:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every data line typed, with ``reason`` NULL when it passes, else why it was rejected.
 
-    Columns: file_name, line_no, line, the twelve typed order fields, reason.
+    Columns: file_name, line_no, line, landed_at, the twelve typed order fields, reason.
     Line 1 of each file and empty lines are left out.
     """
     data = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
@@ -62,17 +62,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     n_fields = F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + 1
     fields = F.from_csv(F.col("line"), CSV_FIELDS, {"escape": '"', "mode": "PERMISSIVE"})
     raw = data.withColumn("_f", fields).select(
-        "file_name", "line_no", "line",
+        "file_name", "line_no", "line", "landed_at",
         n_fields.alias("_n"),
         *[F.col("_f").getField(c).alias(f"_r_{c}") for c in ORDER_VALUE_COLUMNS],
     )
     toks = raw.select(
-        "file_name", "line_no", "line", "_n",
+        "file_name", "line_no", "line", "landed_at", "_n",
         *[F.when(F.col(f"_r_{c}").isin(NULL_TOKENS), F.lit(None)).otherwise(F.col(f"_r_{c}")).alias(f"_t_{c}")
           for c in ORDER_VALUE_COLUMNS],
     )
     typed = toks.select(
-        "file_name", "line_no", "line", "_n",
+        "file_name", "line_no", "line", "landed_at", "_n",
         *[F.col(f"_t_{c}") for c in ORDER_VALUE_COLUMNS],
         *[F.when(F.col(f"_t_{c}").rlike(_INTEGER), F.col(f"_t_{c}").try_cast("long")).alias(c)
           for c in INTEGER_FIELDS],
@@ -94,7 +94,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     checks.append((F.col("date").isNull(), F.lit("date does not parse")))
     reason = reduce(lambda acc, cr: acc.when(cr[0], cr[1]), checks[1:], F.when(checks[0][0], checks[0][1]))
     return typed.select(
-        "file_name", "line_no", "line",
+        "file_name", "line_no", "line", "landed_at",
         F.col("order_id"), F.col("date"), *[F.col(c) for c in ["region", "team", "category"]],
         *[F.col(c) for c in NUMBER_FIELDS],
         F.col("units_processed"), F.col("customer_id"), F.col("status"),

@@ -10,7 +10,8 @@ Each micro-batch of raw order rows is handled once, in ``foreachBatch``:
    and region, are updated from the rows passed on (late rows count in their
    own month, whatever their lateness);
 4. rows whose order time lies more than seven days behind the greatest order
-   time of all earlier load batches are reported as late (and still counted).
+   time of all earlier load batches are reported as late (and still counted);
+5. each load batch's SLA breaches per team are judged against the team's record so far.
 
 The running counts are small tables keyed by month or by team and region; each
 micro-batch writes the new version next to the old, so a replay after a stop
@@ -49,6 +50,8 @@ LATE_ROWS = T.StructType([
     T.StructField("date", T.TimestampNTZType()),
     T.StructField("watermark", T.TimestampNTZType()),
 ])
+# Per team: its totals before its latest load batch, and the counts of that batch so far.
+TEAM_RECORD = "team string, batch_id long, n long, b long, n_before long, b_before long"
 LOAD_MAXIMA = "batch_id long, latest timestamp_ntz"
 
 LATE_AFTER_DAYS = 7
@@ -77,6 +80,8 @@ class OrderStream:
         self.teams = BatchStore(spark, f"{root}/team_counts")
         self.late = BatchStore(spark, f"{root}/late_rows")
         self.max_date = BatchStore(spark, f"{root}/max_date")
+        self.judged = BatchStore(spark, f"{root}/judged_batches")
+        self.records = BatchStore(spark, f"{root}/team_records")
 
     # -- one micro-batch ---------------------------------------------------------------
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -89,6 +94,7 @@ class OrderStream:
             new = self.spark.read.schema(ORDER_FEED_SCHEMA).parquet(self.passed.latest(batch_id + 1))
             self._count(new, batch_id)
             self._late(batch, batch_id)
+            self._judge(new, batch_id)
         finally:
             batch.unpersist()
 
@@ -140,6 +146,31 @@ class OrderStream:
         )
         self.late.write(late, batch_id)
 
+    def _judge(self, new: DataFrame, batch_id: int) -> None:
+        """Counts of each load batch and team beside the team's totals in all earlier load batches.
+
+        Load batches arrive in order. One that spans micro-batches is judged again with all its
+        rows; the last judgement of it holds.
+        """
+        counts = new.groupBy(F.coalesce("team", F.lit("Unassigned")).alias("team"), "batch_id").agg(
+            F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("sla_breach"), F.lit(0)).alias("b"))
+        counts = counts.withColumns({"n_before": F.lit(0).cast("long"), "b_before": F.lit(0).cast("long")})
+        record = self.records.read_latest(TEAM_RECORD, before=batch_id)
+        if record is not None:
+            counts = counts.unionByName(record)
+        counts = counts.groupBy("team", "batch_id").agg(*[F.sum(c).alias(c) for c in ("n", "b", "n_before", "b_before")])
+        in_order = Window.partitionBy("team").orderBy("batch_id")
+        # The record's own row comes first, and carries the team's earlier totals.
+        base, earlier = in_order.rowsBetween(Window.unboundedPreceding, 0), in_order.rowsBetween(Window.unboundedPreceding, -1)
+        judged = counts.select(
+            "team", "batch_id", "n", "b",
+            *[(F.sum(f"{c}_before").over(base) + F.coalesce(F.sum(c).over(earlier), F.lit(0))).alias(f"{c}_before")
+              for c in ("n", "b")],
+            F.row_number().over(Window.partitionBy("team").orderBy(F.desc("batch_id"))).alias("_rn"),
+        )
+        self.judged.write(judged.drop("_rn").withColumn("micro_batch", F.lit(batch_id).cast("long")), batch_id)
+        self.records.write(judged.where(F.col("_rn") == 1).drop("_rn"), batch_id)
+
     # -- results -------------------------------------------------------------------------
     def deduped(self) -> DataFrame:
         return self.passed.read(ORDER_FEED_SCHEMA)
@@ -162,6 +193,30 @@ class OrderStream:
             pct_half_up("total_breaches", "total_orders").alias("breach_rate_pct"),
         ).orderBy(F.desc("breach_rate_pct"), "team", "region")
 
+    def breach_alarms(self) -> DataFrame:
+        """Load batches that brought a team more breaches than its record explains.
+
+        With ``p`` the team's earlier breach rate, ``n`` orders are expected to bring ``n p``
+        breaches; an alarm needs more than three standard deviations above that.
+        """
+        judged = self.judged.read(f"{TEAM_RECORD}, micro_batch long")
+        last = judged.groupBy("batch_id", "team").agg(
+            F.max_by(F.struct("n", "b", "n_before", "b_before"), "micro_batch").alias("j")).select("batch_id", "team", "j.*")
+        # b > n p + 3 sqrt(n p (1 - p)), times the earlier orders N: with x = b N - n B that is
+        # x > 0 and x * x > 9 n B (N - B). Whole numbers tell exact equality from an excess;
+        # where they would need over 38 digits, doubles decide.
+        n, b, total, breaches = (F.col(c).cast("decimal(38,0)") for c in ("n", "b", "n_before", "b_before"))
+        excess = F.try_subtract(F.try_multiply(b, total), F.try_multiply(n, breaches))
+        spread = F.try_multiply(F.try_multiply(n, breaches), F.try_multiply(total - breaches, F.lit(9)))
+        rough = F.pow(F.col("b") * F.col("n_before").cast("double") - F.col("n") * F.col("b_before").cast("double"), F.lit(2))
+        rough_spread = F.lit(9.0) * F.col("n") * F.col("b_before") * (F.col("n_before") - F.col("b_before"))
+        above = F.coalesce(F.try_multiply(excess, excess) > spread, rough > rough_spread)
+        return last.where((F.col("n_before") > 0) & (excess > 0) & above).select(
+            "batch_id", "team", F.col("n").alias("orders"), F.col("b").alias("breaches"),
+            pct_half_up("b", "n").alias("breach_rate_pct"),
+            pct_half_up("b_before", "n_before").alias("earlier_rate_pct"),
+        ).orderBy("batch_id", "team")
+
     def late_rows(self) -> DataFrame:
         return self.late.read(LATE_ROWS)
 

@@ -86,3 +86,29 @@ def test_corrections_merge_into_the_stored_orders(spark, root):
     first = jobs.upsert_order_corrections(spark, os.path.join(root, "odd"), out)
     again = jobs.upsert_order_corrections(spark, os.path.join(root, "odd"), out)
     assert first.count() and first.exceptAll(again).count() == again.exceptAll(first).count() == 0
+
+
+def test_dashboard_datasets_follow_the_chosen_regions_and_months(spark, root):
+    base = os.path.join(root, "sf0.001")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    options = jobs.filter_options(spark, base).collect()
+    months = [r["value"] for r in options if r["kind"] == "month"][:3]
+    region = next(r["value"] for r in options if r["kind"] == "region")
+    jobs.dashboard_refresh(spark, base, out_dir=out)
+    delays = jobs.dashboard_refresh(spark, base, [region, region], months, out_dir=out)
+    assert [r["region"] for r in delays.collect()] == [region]
+    trend = spark.read.option("header", True).csv(latest_run(spark, os.path.join(out, "revenue_trend")))
+    assert {r["month"] for r in trend.collect()} <= set(months)
+    ranking = spark.read.option("header", True).csv(latest_run(spark, os.path.join(out, "risk_ranking")))
+    assert ranking.count() == jobs.risk_ranking(spark, base).count()
+    assert jobs.dashboard_refresh(spark, base, [], months, out_dir=out).count() == 0
+
+
+def test_workbook_sheets_hold_the_reports(spark, root):
+    base = os.path.join(root, "sf0.001")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    found = jobs.reconciliation_workbook(spark, base, out_dir=out)
+    for sheet, want in {"quality_log": jobs.quality_log(spark, base), "kpi_summary": jobs.regional_status_pivot(spark, base),
+                        "insights": found}.items():
+        got = spark.read.option("header", True).csv(latest_run(spark, os.path.join(out, sheet)))
+        assert got.columns == want.columns and got.count() == want.count()

@@ -72,7 +72,8 @@ def test_order_stream_batches_and_restart(spark, root):
 
     assert len(many.passed.paths()) == 6
     for a, b in [(one.deduped(), many.deduped()), (one.monthly_counts(), many.monthly_counts()),
-                 (one.team_breach_rates(), many.team_breach_rates()), (one.late_rows(), many.late_rows())]:
+                 (one.team_breach_rates(), many.team_breach_rates()), (one.late_rows(), many.late_rows()),
+                 (one.breach_alarms(), many.breach_alarms())]:
         assert not compare_rows(_rows(a), _rows(b))
     # The stream passes on each order once: its first delivery.
     firsts = feed.where("order_id is not null").groupBy("order_id").agg(F.min("ingest_seq").alias("s"))
