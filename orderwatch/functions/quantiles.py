@@ -1,48 +1,36 @@
 """Exact, linearly interpolated quantiles that stay distributed.
 
 Spark's ``percentile`` is exact but merges every distinct value of a group in a
-single task. This module gets the same answer in two passes over the data,
-neither of which brings a whole group together:
-
-1. per group, the row count ``n`` and a bracket ``[lo, hi]`` around each wanted
-   quantile, taken from ``percentile_approx`` at ``q - m`` and ``q + m`` where
-   ``m`` is three times the sketch's rank error;
-2. per group, the number of values below each bracket, and the counts of the
-   distinct values inside the brackets (a map-side combined aggregate).
-
-The values at the two ranks around ``q * (n - 1)`` are then read from the small
-in-bracket table and interpolated. If a bracket ever missed its ranks the job
-fails instead of answering wrongly.
-
-Both intermediate results are small: one row per group, plus the distinct
-values inside the brackets. They are read back by the Spark driver only after a
-size check; past that bound every step, including the final rank pick, runs on
-the cluster and grouped results are stored in the shared work folder.
+single task. This module finds the values at the wanted ranks by narrowing:
+
+1. per group, a sketch gives a grid of about a thousand values in order;
+2. the values before, at, between and after the two grid values around each rank are
+   counted, which tells exactly where the rank lies: at one of the two, or in a range
+   that holds under one percent of the values;
+3. steps 1 and 2 repeat inside that range until it holds few enough values to sort in one
+   list, and the rank is read from it.
+
+The sketch only picks where to split, so its error never reaches the result, and a value
+repeated any number of times is settled by its count. What is known of the ranks is a table
+with one row per group; the Spark driver reads a single number from it.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from orderwatch.session import materialize
 
-DEFAULT_ACCURACY = 10000
-# Below this many values times the accuracy, a group's bracket is its whole range:
-# the sketch's rank error is then under one rank and its quantile definition can
-# sit one rank away from the interpolation ranks.
-SMALL_GROUP_FACTOR = 3
-
-
-def _bracket(n: int, b: list[float], k: int, accuracy: int) -> list[float]:
-    if n < SMALL_GROUP_FACTOR * accuracy:
-        return [float("-inf")] * k + [float("inf")] * k
-    return b
+# The sketch's relative accuracy, one part in this many, and the number of steps of its grid.
+ACCURACY = 10_000
+STEPS = 1_000
+GRID = [i / STEPS for i in range(STEPS + 1)]
+# Values of a group that one list may hold.
+LIST_LIMIT = 30_000
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -58,133 +46,84 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(r, cond, how).drop(*[f"__r_{k}" for k in keys])
 
 
-def _exact_quantiles_distributed(
-    df: DataFrame,
-    column: str | Column,
-    qs: Sequence[float],
-    by: Sequence[str] = (),
-    names: Sequence[str] | None = None,
-    accuracy: int = DEFAULT_ACCURACY,
-) -> DataFrame:
-    """Exact quantiles with every step on the cluster (for many groups or wide brackets).
-
-    NULL values are ignored. Returns a small table: one row per group that has a
-    value, with the ``by`` columns, ``n`` (the count of values) and one column per
-    quantile. Grouped results are stored; ``df`` is scanned twice.
-    """
-    by = list(by)
-    qs = [float(q) for q in qs]
-    names = list(names) if names is not None else [f"q{i}" for i in range(len(qs))]
-    value = F.col(column) if isinstance(column, str) else column
-    data = df.select(*by, value.cast("double").alias("_v")).where(F.col("_v").isNotNull())
-
-    margin = 3.0 / accuracy
-    probes = [max(0.0, q - margin) for q in qs] + [min(1.0, q + margin) for q in qs]
-    k = len(qs)
-    sketch = data.groupBy(*by).agg(
-        F.count("_v").alias("_n"),
-        F.percentile_approx("_v", probes, accuracy).alias("_b"),
+def _remaining(target: str) -> Column:
+    """True for values of ``_v`` in the range where the target's rank still lies."""
+    t, v = F.col(target), F.col("_v")
+    return t["found"].isNull() & (t["low"].isNull() | (v > t["low"])) & (t["high"].isNull() | (v < t["high"]))
+
+
+def _narrowed(target: str) -> Column:
+    """The target's range after counting the values around two grid values ``x <= y``."""
+    t = F.col(target)
+    before, at_x, between, at_y = (F.col(f"{target}_{c}") for c in ("before", "at_x", "between", "at_y"))
+    rank, x, y = t["rank"], F.col(f"{target}_x"), F.col(f"{target}_y")
+    to_x, to_y, past = before + at_x, before + at_x + between, before + at_x + between + at_y
+
+    def state(rank, inside, low, high, found=None):
+        kind = "double"
+        return F.struct(rank.cast("long").alias("rank"), inside.cast("long").alias("inside"), low.cast(kind).alias("low"),
+                        high.cast(kind).alias("high"), (F.lit(None) if found is None else found).cast(kind).alias("found"))
+
+    nothing = F.lit(None)
+    return (
+        F.when(t["found"].isNotNull(), state(rank, F.lit(0), nothing, nothing, t["found"]))
+        .when(rank < before, state(rank, before, t["low"], x))
+        .when(rank < to_x, state(rank, F.lit(0), nothing, nothing, x))
+        .when(rank < to_y, state(rank - to_x, between, x, y))
+        .when(rank < past, state(rank, F.lit(0), nothing, nothing, y))
+        .otherwise(state(rank - past, t["inside"] - past, y, t["high"]))
     )
-    small = F.col("_n") < F.lit(SMALL_GROUP_FACTOR * accuracy)
-    brackets = sketch.select(
-        *by,
-        "_n",
-        *[F.when(small, F.lit(float("-inf"))).otherwise(F.col("_b")[i]).alias(f"_lo{i}") for i in range(k)],
-        *[F.when(small, F.lit(float("inf"))).otherwise(F.col("_b")[k + i]).alias(f"_hi{i}") for i in range(k)],
-    )
-    if by:
-        brackets = materialize(brackets, "quantile_brackets")
-    else:
-        # A table-wide bracket is one row: it enters the plans as constants.
-        row = brackets.first()
-        spark = df.sparkSession
-        brackets = spark.createDataFrame([tuple(row)], brackets.schema)
-        if row["_n"] == 0:
-            return spark.createDataFrame([], f"n long, {', '.join(f'{nm} double' for nm in names)}")
 
-    v = F.col("_v")
-    if by:
-        joined = null_safe_join(data, brackets.drop("_n"), by)
-        lo = [F.col(f"_lo{i}") for i in range(k)]
-        hi = [F.col(f"_hi{i}") for i in range(k)]
-    else:
-        joined = data
-        lo = [F.lit(row[f"_lo{i}"]) for i in range(k)]
-        hi = [F.lit(row[f"_hi{i}"]) for i in range(k)]
-    inside = [(v >= lo[i]) & (v <= hi[i]) for i in range(k)]
-    in_any = reduce(lambda a, b: a | b, inside)
-    # Used twice below; both uses share one shuffle (Spark reuses the exchange).
-    counted = joined.groupBy(
-        *by,
-        F.when(in_any, v).alias("_k"),
-        *[(v < lo[i]).alias(f"_below{i}") for i in range(k)],
-    ).agg(F.count(F.lit(1)).alias("_c"))
-
-    below = counted.groupBy(*by).agg(
-        *[F.sum(F.when(F.col(f"_below{i}"), F.col("_c")).otherwise(0)).alias(f"_bl{i}") for i in range(k)]
-    )
-    ctx = null_safe_join(brackets, below, by)
-
-    values = counted.where(F.col("_k").isNotNull()).select(*by, "_k", "_c")
-    per_q = []
-    for i in range(k):
-        part = null_safe_join(values, ctx.select(*by, "_n", f"_lo{i}", f"_hi{i}", f"_bl{i}"), by)
-        part = part.where((F.col("_k") >= F.col(f"_lo{i}")) & (F.col("_k") <= F.col(f"_hi{i}")))
-        per_q.append(part.select(*by, "_k", "_c", "_n", F.col(f"_bl{i}").alias("_bl"), F.lit(i).alias("_qi")))
-    cand = reduce(lambda a, b: a.unionByName(b), per_q)
-    w = Window.partitionBy(*by, "_qi").orderBy("_k").rowsBetween(Window.unboundedPreceding, 0)
-    qcol = F.element_at(F.array(*[F.lit(q) for q in qs]), F.col("_qi") + 1)
-    cand = (
-        cand.withColumn("_cum", F.sum("_c").over(w))
-        .withColumn("_pos", qcol * (F.col("_n") - 1))
-        .withColumn("_r0", F.floor("_pos"))
-        .withColumn("_r1", F.ceil("_pos"))
-        .withColumn("_start", F.col("_bl") + F.col("_cum") - F.col("_c"))
-        .withColumn("_end", F.col("_bl") + F.col("_cum") - 1)
-    )
-    hit0 = (F.col("_start") <= F.col("_r0")) & (F.col("_r0") <= F.col("_end"))
-    hit1 = (F.col("_start") <= F.col("_r1")) & (F.col("_r1") <= F.col("_end"))
-    picked = cand.groupBy(*by, "_qi").agg(
-        F.max(F.when(hit0, F.col("_k"))).alias("_v0"),
-        F.max(F.when(hit1, F.col("_k"))).alias("_v1"),
-        F.first("_pos").alias("_pos"),
-        F.first("_r0").alias("_r0"),
-    )
-    interp = F.col("_v0") + (F.col("_v1") - F.col("_v0")) * (F.col("_pos") - F.col("_r0"))
-    val = F.when(
-        F.col("_v0").isNull() | F.col("_v1").isNull(),
-        F.raise_error(F.lit("exact quantile: rank bracket missed; raise the sketch accuracy")),
-    ).otherwise(F.when(F.col("_v0") == F.col("_v1"), F.col("_v0")).otherwise(interp)).cast("double")
-    picked = picked.select(*by, "_qi", val.alias("_val"))
-    wide = picked.groupBy(*by).agg(
-        *[F.max(F.when(F.col("_qi") == i, F.col("_val"))).alias(names[i]) for i in range(k)]
-    )
-    result = null_safe_join(brackets.select(*by, F.col("_n").alias("n")), wide, by)
-    return materialize(result, "quantiles") if by else result
-
-
-# Largest intermediate (per-group brackets, in-bracket value counts) that is read
-# back by the Spark driver; anything larger stays on the cluster.
-LOCAL_LIMIT = 200_000
 
+def values_at_ranks(data: DataFrame, by: Sequence[str], ranks: Sequence[Callable[[Column], Column]],
+                    list_limit: int = LIST_LIMIT) -> DataFrame:
+    """Per group of ``by``, the values of the double column ``_v`` at 0-based ``ranks``.
 
-def _pick(values: list[tuple[float, int]], below: int, n: int, q: float) -> float:
-    """Value at fraction ``q`` (linear interpolation) from the sorted in-bracket counts."""
-    pos = q * (n - 1)
-    r0, r1 = math.floor(pos), math.ceil(pos)
-    v0 = v1 = None
-    start = below
-    for v, c in values:
-        end = start + c - 1
-        if v0 is None and start <= r0 <= end:
-            v0 = v
-        if start <= r1 <= end:
-            v1 = v
-            break
-        start = end + 1
-    if v0 is None or v1 is None:
-        raise RuntimeError("exact quantile: rank bracket missed; raise the sketch accuracy")
-    return v0 if v0 == v1 else v0 + (v1 - v0) * (pos - r0)
+    Each rank is a function of the group's number of values. ``_v`` must not be NULL. Returns
+    the ``by`` columns, ``n`` and ``v0``, ``v1`` and so on.
+    """
+    by = list(by)
+    v = F.col("_v")
+    targets = [f"_t{j}" for j in range(len(ranks))]
+    nothing = F.lit(None).cast("double")
+    state = data.groupBy(*by).agg(
+        F.count("_v").alias("n"), F.percentile_approx("_v", GRID, ACCURACY).alias("_grid")).where(F.col("n") > 0)
+    state = materialize(state.select(
+        *by, "n", *[F.col("_grid").alias(f"{t}_grid") for t in targets],
+        *[F.struct(rank(F.col("n")).cast("long").alias("rank"), F.col("n").alias("inside"), nothing.alias("low"),
+                   nothing.alias("high"), nothing.alias("found")).alias(t) for t, rank in zip(targets, ranks)],
+    ), "quantile_ranks")
+    kept = ["n", *targets]
+    while (state.agg(F.max(F.array_max(F.array(*[F.col(t)["inside"] for t in targets])))).first()[0] or 0) > list_limit:
+        if f"{targets[0]}_grid" not in state.columns:
+            rows = null_safe_join(data, state, by)
+            state = rows.groupBy(*by).agg(
+                *[F.first(c).alias(c) for c in kept],
+                *[F.percentile_approx(F.when(_remaining(t), v), GRID, ACCURACY).alias(f"{t}_grid") for t in targets])
+        sides = []
+        for t in targets:
+            step = F.col(t)["rank"] * STEPS / F.col(t)["inside"]
+            grid = F.col(f"{t}_grid")
+            sides += [F.get(grid, F.greatest(F.floor(step) - 1, F.lit(0)).cast("int")).alias(f"{t}_x"),
+                      F.get(grid, F.least(F.ceil(step) + 1, F.lit(STEPS)).cast("int")).alias(f"{t}_y")]
+        state = materialize(state.select(*by, *kept, *[F.when(F.col(t)["found"].isNull(), c).alias(n) for t, c, n in [
+            (targets[i // 2], c, f"{targets[i // 2]}_{'xy'[i % 2]}") for i, c in enumerate(sides)]]), "quantile_splits")
+        counts = []
+        for t in targets:
+            x, y, open_ = F.col(f"{t}_x"), F.col(f"{t}_y"), _remaining(t)
+            counts += [F.count_if(open_ & (v < x)).alias(f"{t}_before"), F.count_if(open_ & (v == x)).alias(f"{t}_at_x"),
+                       F.count_if(open_ & (v > x) & (v < y)).alias(f"{t}_between"),
+                       F.count_if(open_ & (v == y) & (y > x)).alias(f"{t}_at_y")]
+        split = [c for c in state.columns if c not in by]
+        counted = null_safe_join(data, state, by).groupBy(*by).agg(*[F.first(c).alias(c) for c in split], *counts)
+        state = materialize(counted.select(*by, "n", *[_narrowed(t).alias(t) for t in targets]), "quantile_ranks")
+    rows = null_safe_join(data, state.select(*by, *kept), by)
+    lists = rows.groupBy(*by).agg(
+        F.first("n").alias("n"), *[F.first(t).alias(t) for t in targets],
+        *[F.sort_array(F.collect_list(F.when(_remaining(t), v))).alias(f"{t}_list") for t in targets])
+    return lists.select(*by, "n", *[
+        F.coalesce(F.col(t)["found"], F.get(F.col(f"{t}_list"), F.col(t)["rank"].cast("int"))).alias(f"v{j}")
+        for j, t in enumerate(targets)])
 
 
 def exact_quantiles(
@@ -193,82 +132,29 @@ def exact_quantiles(
     qs: Sequence[float],
     by: Sequence[str] = (),
     names: Sequence[str] | None = None,
-    accuracy: int = DEFAULT_ACCURACY,
+    list_limit: int = LIST_LIMIT,
 ) -> DataFrame:
     """Exact linear-interpolation quantiles of ``column`` per group of ``by``.
 
-    NULL values are ignored. Returns a small table: one row per group that has a
-    value, with the ``by`` columns, ``n`` (the count of values) and one column per
-    quantile. ``df`` is scanned twice: once for the sketch brackets, once for
-    the counts below and inside them. Both results are read back only after a
-    size check (at most ``LOCAL_LIMIT`` rows); otherwise the whole computation
-    stays distributed.
+    NULL values are ignored. Returns one row per group that has a value, with the ``by``
+    columns, ``n`` (the count of values) and one column per quantile. With groups the result
+    is stored, so that Spark knows its size when it is joined.
     """
-    spark = df.sparkSession
-    by = list(by)
-    qs = [float(q) for q in qs]
     names = list(names) if names is not None else [f"q{i}" for i in range(len(qs))]
     value = F.col(column) if isinstance(column, str) else column
     data = df.select(*by, value.cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    by_fields = [T.StructField(f.name, f.dataType) for f in data.schema.fields if f.name in by]
-    out_schema = T.StructType(
-        by_fields + [T.StructField("n", T.LongType())] + [T.StructField(nm, T.DoubleType()) for nm in names]
-    )
 
-    k = len(qs)
-    margin = 3.0 / accuracy
-    probes = [max(0.0, q - margin) for q in qs] + [min(1.0, q + margin) for q in qs]
-    sketch = data.groupBy(*by).agg(
-        F.count("_v").alias("_n"),
-        F.percentile_approx("_v", probes, accuracy).alias("_b"),
-    )
-    srows = sketch.limit(LOCAL_LIMIT + 1).collect()
-    if len(srows) > LOCAL_LIMIT:
-        return _exact_quantiles_distributed(df, column, qs, by, names, accuracy)
-    if not srows:
-        return spark.createDataFrame([], out_schema)
+    def position(n: Column, q: float) -> Column:
+        return F.lit(float(q)) * (n - 1)
 
-    groups = {tuple(r[b] for b in by): (r["_n"], _bracket(r["_n"], list(r["_b"]), k, accuracy)) for r in srows}
-    v = F.col("_v")
-    if by:
-        bschema = T.StructType(by_fields + [T.StructField(f"_b{j}", T.DoubleType()) for j in range(2 * k)])
-        bdf = spark.createDataFrame([(*g, *b) for g, (_, b) in groups.items()], bschema)
-        joined = null_safe_join(data, bdf, by)
-        lo = [F.col(f"_b{i}") for i in range(k)]
-        hi = [F.col(f"_b{k + i}") for i in range(k)]
-    else:
-        (_, b), = groups.values()
-        joined = data
-        lo = [F.lit(b[i]) for i in range(k)]
-        hi = [F.lit(b[k + i]) for i in range(k)]
-    inside = reduce(lambda a, c: a | c, [(v >= lo[i]) & (v <= hi[i]) for i in range(k)])
-    counted = joined.groupBy(
-        *by,
-        F.when(inside, v).alias("_k"),
-        *[(v < lo[i]).alias(f"_below{i}") for i in range(k)],
-    ).agg(F.count(F.lit(1)).alias("_c"))
-    crows = counted.limit(LOCAL_LIMIT + 1).collect()
-    if len(crows) > LOCAL_LIMIT:
-        return _exact_quantiles_distributed(df, column, qs, by, names, accuracy)
-
-    below: dict[tuple, list[int]] = {g: [0] * k for g in groups}
-    inner: dict[tuple, list[tuple[float, int]]] = {g: [] for g in groups}
-    for r in crows:
-        g = tuple(r[b] for b in by)
-        for i in range(k):
-            if r[f"_below{i}"]:
-                below[g][i] += r["_c"]
-        if r["_k"] is not None:
-            inner[g].append((r["_k"], r["_c"]))
+    ranks = [f for q in qs for f in (lambda n, q=q: F.floor(position(n, q)), lambda n, q=q: F.ceil(position(n, q)))]
+    found = values_at_ranks(data, by, ranks, list_limit)
     out = []
-    for g, (n, b) in groups.items():
-        vals = sorted(inner[g])
-        res = []
-        for i, q in enumerate(qs):
-            inside_i = [(x, c) for x, c in vals if b[i] <= x <= b[k + i]]
-            res.append(float(_pick(inside_i, below[g][i], n, q)))
-        out.append((*g, n, *res))
-    return spark.createDataFrame(out, out_schema)
+    for i, (q, name) in enumerate(zip(qs, names)):
+        lower, upper, at = F.col(f"v{2 * i}"), F.col(f"v{2 * i + 1}"), position(F.col("n"), q)
+        out.append(F.when(lower == upper, lower).otherwise(lower + (upper - lower) * (at - F.floor(at))).alias(name))
+    result = found.select(*by, "n", *out)
+    return materialize(result, "quantiles") if by else result
 
 
 def exact_quantile(df: DataFrame, column: str | Column, q: float, by: Sequence[str] = (), name: str = "q") -> DataFrame:
@@ -289,59 +175,15 @@ def exact_quantile_value(df: DataFrame, column: str | Column, q: float) -> float
     return exact_quantile_values(df, column, [q])[0]
 
 
-def rank_select(df: DataFrame, column: str, ranks: Sequence[int], accuracy: int = DEFAULT_ACCURACY,
-                n: int | None = None) -> list:
-    """Exact values at 0-based ``ranks`` of ``column`` in ascending order (NULLs ignored).
-
-    Same two passes as :func:`exact_quantiles`: a sketch bracket around each
-    rank, then the counts below and inside the brackets. If the values inside
-    the brackets exceed ``LOCAL_LIMIT`` the sketch accuracy is raised tenfold and
-    the passes repeat, so the rows read back stay bounded at any table size.
-    """
-    data = df.select(F.col(column).alias("_v")).where(F.col("_v").isNotNull())
-    if n is None:
-        n = data.count()
-    ranks = list(ranks)
+def rank_select(df: DataFrame, column: str, ranks: Sequence[int]) -> list[float]:
+    """Exact values at 0-based ``ranks`` of a number column in ascending order (NULLs ignored)."""
     if not ranks:
         return []
-    if any(r < 0 or r >= n for r in ranks):
-        raise ValueError(f"ranks must lie in [0, {n})")
-    while True:
-        small = n < SMALL_GROUP_FACTOR * accuracy
-        if small:
-            lo = [None] * len(ranks)
-            hi = [None] * len(ranks)
-        else:
-            margin = 3.0 / accuracy
-            probes = [max(0.0, r / n - margin) for r in ranks] + [min(1.0, (r + 1) / n + margin) for r in ranks]
-            b = data.agg(F.percentile_approx("_v", probes, accuracy).alias("b")).first()["b"]
-            lo, hi = b[: len(ranks)], b[len(ranks):]
-        v = F.col("_v")
-        conds = [F.lit(True) if lo[i] is None else (v >= F.lit(lo[i])) & (v <= F.lit(hi[i])) for i in range(len(ranks))]
-        below = [F.lit(False) if lo[i] is None else (v < F.lit(lo[i])) for i in range(len(ranks))]
-        counted = data.groupBy(
-            F.when(reduce(lambda a, c: a | c, conds), v).alias("_k"), *[b_.alias(f"_b{i}") for i, b_ in enumerate(below)]
-        ).agg(F.count(F.lit(1)).alias("_c"))
-        rows = counted.limit(LOCAL_LIMIT + 1).collect()
-        if len(rows) <= LOCAL_LIMIT:
-            break
-        accuracy *= 10
-    out = []
-    for i, r in enumerate(ranks):
-        nb = sum(row["_c"] for row in rows if row[f"_b{i}"])
-        vals = sorted((row["_k"], row["_c"]) for row in rows if row["_k"] is not None
-                      and (lo[i] is None or lo[i] <= row["_k"] <= hi[i]))
-        start = nb
-        hit = None
-        for val, c in vals:
-            if start <= r <= start + c - 1:
-                hit = val
-                break
-            start += c
-        if hit is None:
-            raise RuntimeError("rank select: bracket missed")
-        out.append(hit)
-    return out
+    data = df.select(F.col(column).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    row = values_at_ranks(data, (), [lambda n, r=r: F.lit(r) for r in ranks]).first()
+    if row is None or any(r < 0 or r >= row["n"] for r in ranks):
+        raise ValueError("ranks must lie between 0 and the number of values")
+    return [row[f"v{j}"] for j in range(len(ranks))]
 
 
 def kth_smallest_long(df: DataFrame, column: str, k: int) -> tuple[int, int]:
@@ -390,10 +232,9 @@ def kth_smallest_longs(df: DataFrame, specs: Sequence[tuple[str, int]]) -> list[
     in all, and each read-back has at most 65,536 rows per column.
     """
     m = len(specs)
-    stacked = None
-    for i, (c, _) in enumerate(specs):
-        part = df.select(F.lit(i).alias("_i"), F.col(c).cast("long").alias("_v")).where(F.col("_v").isNotNull())
-        stacked = part if stacked is None else stacked.unionByName(part)
+    stacked = df.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("_i"), F.col(c).cast("long").alias("_v")) for i, (c, _) in enumerate(specs)])))
+    stacked = stacked.where(F.col("_v").isNotNull())
     need = [k for _, k in specs]
     below = [0] * m
     value = [0] * m

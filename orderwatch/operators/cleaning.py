@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from orderwatch.functions.dates import with_parsed_date
 from orderwatch.functions.numeric import finite_or_null
 from orderwatch.functions.quantiles import exact_quantile, exact_quantile_value, null_safe_join
-from orderwatch.session import materialize
 
 
 def parse_timestamps(df: DataFrame, col: str = "date") -> DataFrame:
@@ -72,17 +71,16 @@ def fill_medians(df: DataFrame, group_col: str = "revenue", by: str = "region",
                  table_col: str = "processing_time_hrs") -> DataFrame:
     """:func:`fill_group_median` of ``group_col`` and :func:`fill_median` of ``table_col`` at once.
 
-    Both medians come from one two-pass quantile computation over a stacked view
-    of the two columns, so the rows are read as often as for one of them.
+    Both medians come from one quantile computation; each of its passes reads the rows once
+    and takes both columns from them.
     """
-    stacked = df.where(F.col(by).isNotNull()).select(
-        F.lit("group").alias("_stat"), F.col(by).alias("_g"), F.col(group_col).cast("double").alias("_v")
-    ).unionByName(
-        df.select(F.lit("table").alias("_stat"), F.lit(None).cast(df.schema[by].dataType).alias("_g"),
-                  F.col(table_col).cast("double").alias("_v"))
-    )
+    nothing = F.lit(None).cast(df.schema[by].dataType)
+    stacked = df.select(F.inline(F.array(
+        F.struct(F.lit("group").alias("_stat"), F.col(by).alias("_g"), F.col(group_col).cast("double").alias("_v")),
+        F.struct(F.lit("table").alias("_stat"), nothing.alias("_g"), F.col(table_col).cast("double").alias("_v")),
+    ))).where((F.col("_stat") == "table") | F.col("_g").isNotNull())
     # Stored, so Spark sees how small the table of medians is and joins it without a shuffle.
-    med = materialize(exact_quantile(stacked, "_v", 0.5, ["_stat", "_g"], name="_median"), "medians")
+    med = exact_quantile(stacked, "_v", 0.5, ["_stat", "_g"], name="_median")
     groups = med.where(F.col("_stat") == "group").select(F.col("_g").alias(by), "_median")
     table = med.where(F.col("_stat") == "table").first()
     table_med = None if table is None else table["_median"]

@@ -182,6 +182,13 @@ def test_exact_quantiles_match_percentile(spark):
     for g in want:
         assert got[g] == pytest.approx(want[g])
     assert exact_quantile_value(df, "v", 0.9) == pytest.approx(df.agg(F.percentile("v", 0.9)).first()[0])
+    # A short list forces the search to narrow several times, past values repeated very often.
+    narrowed = {r["g"]: (r["q0"], r["q1"]) for r in exact_quantiles(df, "v", [0.5, 0.99], ["g"], list_limit=3).collect()}
+    assert narrowed == got
+    tied = spark.range(20000).select(F.when(F.col("id") % 3 > 0, F.lit(5.0)).otherwise(F.sqrt("id")).alias("v"))
+    qs = [0.0, 0.1, 0.33, 0.5, 0.9, 1.0]
+    found = exact_quantiles(tied, "v", qs, list_limit=10).first()
+    assert list(found)[1:] == pytest.approx(tied.agg(F.percentile("v", qs)).first()[0])
     vals = sorted(r["v"] for r in df.where("v is not null").collect())
     assert rank_select(df, "v", [0, 10, len(vals) - 1]) == [vals[0], vals[10], vals[-1]]
 
