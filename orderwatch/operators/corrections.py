@@ -108,114 +108,59 @@ def upsert_order_corrections(feed: DataFrame, corrections: DataFrame) -> DataFra
     return current_orders(merge_corrections(initial_state(feed), corrections))
 
 
-def order_version_history(feed: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Every version of every order with its validity interval.
-
-    Version 0 is the first delivery (``insert``, valid from ``loaded_at``); each
-    distinct correction is a further version ordered by ``corrected_at`` then
-    ``correction_id``. Orders missing from the feed start at version 1. The
-    result is not sorted: it is as large as the order table, and readers filter
-    by order.
-    """
-    first = dedupe_first(feed.where(F.col("order_id").isNotNull()), "order_id", "ingest_seq")
-    v0 = first.select(
-        "order_id",
-        F.lit(0).alias("_kind"),
-        F.lit("insert").alias("change_kind"),
-        F.col("loaded_at").alias("valid_from"),
-        F.lit(None).cast("long").alias("_cid"),
-        "status", "revenue", "processing_time_hrs", "sla_breach",
-    )
-    vc = corrections.dropDuplicates(["correction_id"]).select(
-        "order_id",
-        F.lit(1).alias("_kind"),
-        "change_kind",
-        F.col("corrected_at").alias("valid_from"),
-        F.col("correction_id").alias("_cid"),
-        "status", "revenue", "processing_time_hrs", "sla_breach",
-    )
-    allv = v0.unionByName(vc)
-    numbered = number_within_key(allv, "order_id", ["_kind", "valid_from", "_cid"], "valid_from")
-    version = (F.col("_rn") - F.col("_has_feed")).cast("int")
-    return numbered.select(
-        "order_id",
-        version.alias("version"),
-        "change_kind",
-        "valid_from",
-        F.col("_next").alias("valid_to"),
-        (F.col("_last") & (F.col("change_kind") != "delete")).alias("is_current"),
-        "status", "revenue", "processing_time_hrs", "sla_breach",
-    )
-
-
-# Orders with more versions than this are numbered over range-partitioned runs.
-HOT_KEY_ROWS = 100_000
+HISTORY_COLUMNS = ["order_id", "version", "change_kind", "valid_from", "valid_to", "is_current",
+                   "status", "revenue", "processing_time_hrs", "sla_breach"]
 
 
-def number_within_key(df: DataFrame, key: str, order: list[str], carry: str,
-                      partitions: int | None = None, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Number rows within each ``key`` by ``order``, skew-safely.
+def order_version_history(feed: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Every version of every order with its validity interval, and the correction that made it.
 
-    Adds ``_rn`` (1-based position), ``_next`` (``carry`` of the next row of the
-    key), ``_last``, ``_has_feed`` (1 when the key has a row with ``_kind`` 0)
-    and ``_p`` (the run of a hot key, else NULL). Keys with at most ``hot_rows``
-    rows are numbered by an ordinary window per key; the rows of hotter keys
-    (found by a count per key) are numbered by :func:`_number_in_runs`.
+    Version 0 is the first delivery (``insert``, valid from ``loaded_at``) and ends with the
+    order's first correction; each distinct correction is a further version, from 1, ordered by
+    ``corrected_at`` then ``correction_id``. Only corrections are numbered, so the orders
+    themselves are never sorted. The result is not sorted: it is as large as the order table.
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_cnt"))
-    hot = counts.where(F.col("_cnt") > hot_rows).select(key)
-    w = Window.partitionBy(key).orderBy(*order)
-    normal = df.join(hot, key, "left_anti")
-    normal = normal.select(
-        *df.columns,
-        F.row_number().over(w).alias("_rn"),
-        F.lead(carry).over(w).alias("_next"),
-        F.max(F.when(F.col("_kind") == 0, 1).otherwise(0)).over(Window.partitionBy(key)).alias("_has_feed"),
-        F.lit(None).cast("int").alias("_p"),
-    ).withColumn("_last", F.col("_next").isNull())
-    if hot.limit(1).count() == 0:
-        return normal
-    spread = _number_in_runs(df.join(hot, key, "left_semi"), key, order, carry, partitions)
-    return normal.unionByName(spread.select(*normal.columns))
-
-
-def _number_in_runs(df: DataFrame, key: str, order: list[str], carry: str, partitions: int | None) -> DataFrame:
-    """Numbering of hot keys: range-partitioned runs stitched by a per-key run summary.
-
-    Rows are range-partitioned on (key, order), so a key holding a large share of
-    all rows is spread over several tasks in sorted runs. Each run is numbered
-    locally; a summary with one row per (partition, key) -- at most a few rows per
-    key -- supplies each run's offset and the first row of the next run. The
-    range-partitioned rows are stored once so every branch sees the same runs.
+    first = dedupe_first(feed.where(F.col("order_id").isNotNull()), "order_id", "ingest_seq")
+    begins = corrections.groupBy("order_id").agg(F.min("corrected_at").alias("valid_to"))
+    delivered = first.join(begins, "order_id", "left").withColumns({
+        "version": F.lit(0), "change_kind": F.lit("insert"), "valid_from": F.col("loaded_at"),
+        "is_current": F.col("valid_to").isNull(), "correction_id": F.lit(None).cast("long")})
+    numbered = number_within_key(corrections.dropDuplicates(["correction_id"]), "order_id",
+                                 ["corrected_at", "correction_id"], "corrected_at")
+    corrected = numbered.withColumns({
+        "version": F.col("_rn").cast("int"), "valid_from": F.col("corrected_at"), "valid_to": F.col("_next"),
+        "is_current": F.col("_next").isNull() & (F.col("change_kind") != "delete")})
+    columns = [*HISTORY_COLUMNS, "correction_id"]
+    return delivered.select(*columns).unionByName(corrected.select(*columns))
+
+
+def number_within_key(df: DataFrame, key: str, order: list[str], carry: str, partitions: int | None = None) -> DataFrame:
+    """Number rows within each ``key`` by ``order``, however many rows a key has.
+
+    Adds ``_rn`` (1-based position) and ``_next`` (``carry`` of the key's next row, NULL after
+    the last). Rows are range-partitioned on (key, order), so a key holding a large share of
+    all rows is spread over several tasks in sorted runs. Each run is numbered locally; a
+    summary with one row per (partition, key) supplies each run's offset and the first row of
+    the next run.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Range bounds are sampled, so the run assignment is stored once and both the
     # local numbering and the run summary read the same stored assignment.
     ranged = materialize(df.repartitionByRange(n, key, *order).withColumn("_p", F.spark_partition_id()),
                          "version_runs")
     local = Window.partitionBy("_p", key).orderBy(*order)
-    loc = ranged.withColumn("_lrn", F.row_number().over(local)).withColumn("_lnext", F.lead(carry).over(local))
-    first_key = F.struct(*[F.col(c) for c in order])
-    summary = loc.groupBy("_p", key).agg(
-        F.count(F.lit(1)).alias("_cnt"),
-        F.min_by(F.col(carry), first_key).alias("_first"),
-        F.max(F.when(F.col("_kind") == 0, 1).otherwise(0)).alias("_hf"),
-    )
+    rows = ranged.withColumn("_local", F.row_number().over(local)).withColumn("_follows", F.lead(carry).over(local))
+    summary = ranged.groupBy("_p", key).agg(
+        F.count(F.lit(1)).alias("_rows"), F.min_by(carry, F.struct(*order)).alias("_first"))
     runs = Window.partitionBy(key).orderBy("_p")
     summary = summary.select(
         "_p", key,
-        F.coalesce(F.sum("_cnt").over(runs.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
-        F.lead("_first").over(runs).alias("_nfirst"),
-        F.max("_hf").over(Window.partitionBy(key)).alias("_has_feed"),
+        F.coalesce(F.sum("_rows").over(runs.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        F.lead("_first").over(runs).alias("_next_run"),
     )
-    out = loc.join(summary, ["_p", key])
-    nxt = F.coalesce(F.col("_lnext"), F.col("_nfirst"))
-    return out.withColumns({
-        "_rn": F.col("_off") + F.col("_lrn"),
-        "_next": nxt,
-        "_last": F.col("_lnext").isNull() & F.col("_nfirst").isNull(),
-    })
+    return rows.join(summary, ["_p", key]).select(
+        *df.columns, (F.col("_before") + F.col("_local")).alias("_rn"),
+        F.coalesce("_follows", "_next_run").alias("_next"), "_p")
 
 
 def order_status_transitions(feed: DataFrame, corrections: DataFrame) -> DataFrame:

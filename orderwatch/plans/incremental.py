@@ -1,12 +1,11 @@
 """Restartable batch-by-batch load of raw orders into a stored table.
 
-Batches arrive by ``batch_id`` ascending. Consecutive batches are grouped into
-commits of bounded size; each commit writes its rows into a fresh folder and
-then publishes a small commit record naming the folder and the batch range,
-written to a temporary name and renamed, so the record appears whole or not at
-all. Readers see only folders named by commit records. A restart reads the
-records, resumes after the last committed batch, and ignores any folder a stop
-left without a record; nothing is lost and nothing is repeated.
+Batches arrive by ``batch_id`` ascending. Each run writes the batches that are not stored yet
+into a fresh folder and then publishes a small commit record naming the folder and the batch
+range, written to a temporary name and renamed, so the record appears whole or not at all.
+Readers see only folders named by commit records. A restart reads the records, resumes after
+the last committed batch, and ignores any folder a stop left without a record; nothing is lost
+and nothing is repeated.
 """
 
 from __future__ import annotations
@@ -18,10 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-class StopRequested(RuntimeError):
-    """Raised to stop a load after a given number of commits (used to test restarts)."""
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -70,34 +65,19 @@ def read_loaded(spark: SparkSession, table_dir: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(*[f"{table_dir}/{r['folder']}" for r in recs])
 
 
-def incremental_load(source: DataFrame, table_dir: str, batch_col: str = "batch_id",
-                     rows_per_commit: int = 2_000_000, stop_after: int | None = None) -> DataFrame:
-    """Append ``source`` to the table at ``table_dir`` batch by batch, resuming after a stop.
+def incremental_load(source: DataFrame, table_dir: str, batch_col: str = "batch_id") -> DataFrame:
+    """Append the batches of ``source`` that the table at ``table_dir`` lacks; returns the table.
 
-    ``stop_after`` stops the run after that many commits (to exercise restarts).
-    Returns the stored table.
+    All pending batches are written by one job and published by one record, so each of them
+    appears whole or not at all.
     """
     spark = source.sparkSession
-    recs = _committed(spark, table_dir)
-    done = max((r["last_batch"] for r in recs), default=None)
+    done = max((r["last_batch"] for r in _committed(spark, table_dir)), default=None)
     pending = source if done is None else source.where(F.col(batch_col) > F.lit(done))
-    # One row per batch: the plan of commits is made from batch sizes only.
-    sizes = pending.groupBy(batch_col).count().orderBy(batch_col).collect()
-    groups, cur, rows = [], [], 0
-    for r in sizes:
-        if cur and rows + r["count"] > rows_per_commit:
-            groups.append(cur)
-            cur, rows = [], 0
-        cur.append(r[batch_col])
-        rows += r["count"]
-    if cur:
-        groups.append(cur)
-    for i, g in enumerate(groups):
-        if stop_after is not None and i >= stop_after:
-            raise StopRequested(f"stopped after {i} commits")
-        lo, hi = g[0], g[-1]
-        folder = f"data/{lo}-{hi}-{uuid.uuid4().hex}"
-        chunk = source.where((F.col(batch_col) >= F.lit(lo)) & (F.col(batch_col) <= F.lit(hi)))
-        chunk.write.mode("errorifexists").parquet(f"{table_dir}/{folder}")
-        _publish(spark, table_dir, {"first_batch": lo, "last_batch": hi, "folder": folder})
+    first, last = pending.agg(F.min(batch_col), F.max(batch_col)).first()
+    if first is not None:
+        folder = f"data/{first}-{last}-{uuid.uuid4().hex}"
+        # Batches that arrive while this runs wait for the next run.
+        pending.where(F.col(batch_col) <= F.lit(last)).write.mode("errorifexists").parquet(f"{table_dir}/{folder}")
+        _publish(spark, table_dir, {"first_batch": first, "last_batch": last, "folder": folder})
     return read_loaded(spark, table_dir, source.schema)

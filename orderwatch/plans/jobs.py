@@ -426,16 +426,12 @@ def upsert_order_corrections(spark, base_dir, out_dir: str | None = None):
     The first run stores the feed's orders. Later runs merge into what is stored, so the same
     corrections change nothing when they come again.
     """
-    from orderwatch.operators.corrections import current_orders, initial_state, merge_corrections
     from orderwatch.sources.tables import read_order_corrections
-    from orderwatch.streaming.store import BatchStore
+    from orderwatch.streaming.merges import CorrectionStream
 
-    states = BatchStore(spark, f"{out_dir or new_path(spark, 'orders_state')}/state")
-    if not states.paths():
-        states.write(initial_state(read_order_feed(spark, base_dir)), 0)
-    stored = spark.read.parquet(states.latest())
-    states.write(merge_corrections(stored, read_order_corrections(spark, base_dir)), len(states.paths()))
-    return current_orders(spark.read.parquet(states.latest()))
+    merged = CorrectionStream(spark, out_dir or new_path(spark, "orders_state"), read_order_feed(spark, base_dir))
+    merged.process(read_order_corrections(spark, base_dir), len(merged.winners.paths()))
+    return merged.current()
 
 
 def monthly_kpi_restatement(spark, base_dir):
@@ -480,11 +476,15 @@ def order_status_transitions(spark, base_dir):
     return transitions(read_order_feed(spark, base_dir), read_order_corrections(spark, base_dir))
 
 
-def order_version_history(spark, base_dir):
-    from orderwatch.operators.corrections import order_version_history as history
+def order_version_history(spark, base_dir, out_dir: str | None = None):
+    """Bring the version history stored under ``out_dir`` up to date; returns all versions."""
+    from orderwatch.operators.corrections import HISTORY_COLUMNS
+    from orderwatch.plans.history import store_version_history
     from orderwatch.sources.tables import read_order_corrections
 
-    return history(read_order_feed(spark, base_dir), read_order_corrections(spark, base_dir))
+    history = store_version_history(read_order_feed(spark, base_dir), read_order_corrections(spark, base_dir),
+                                    f"{out_dir or new_path(spark, 'order_history')}/versions")
+    return history.select(*HISTORY_COLUMNS)
 
 
 def inject_faults(spark, base_dir, seed: int = 42):
@@ -494,12 +494,11 @@ def inject_faults(spark, base_dir, seed: int = 42):
     return inject(read_order_feed(spark, base_dir), seed=seed)
 
 
-def restart_incremental_load(spark, base_dir, table_dir: str | None = None, rows_per_commit: int = 2_000_000):
+def restart_incremental_load(spark, base_dir, table_dir: str | None = None):
     """Load the order feed batch by batch into a stored raw table, resuming after any stop."""
     from orderwatch.plans.incremental import incremental_load
 
-    return incremental_load(read_order_feed(spark, base_dir), table_dir or new_path(spark, "raw_orders"),
-                            rows_per_commit=rows_per_commit)
+    return incremental_load(read_order_feed(spark, base_dir), table_dir or new_path(spark, "raw_orders"))
 
 
 # ---- sketches, samples and models ------------------------------------------------------------

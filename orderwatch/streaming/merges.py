@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderwatch.operators.corrections import current_orders, initial_state, merge_corrections
+from orderwatch.operators.corrections import current_orders, initial_state, merge_corrections, winning_corrections
 from orderwatch.sources.landed_csv import accepted, parse_lines, rejected
+from orderwatch.sources.tables import ORDER_CORRECTIONS_SCHEMA
 from orderwatch.streaming.store import BatchStore, run_to_end
 
 
@@ -45,25 +46,34 @@ def run_landed_file_stream(stream: DataFrame, root: str) -> LandedFileStream:
 
 
 class CorrectionStream:
-    """A stored merge state, one version per micro-batch of corrections."""
+    """Orders with their corrections merged in.
+
+    The orders are stored once. Beside them lies a table with each corrected order's winning
+    correction; only that one is written anew as corrections arrive, one version per batch.
+    """
 
     def __init__(self, spark: SparkSession, root: str, feed: DataFrame):
         self.spark = spark
-        self.states = BatchStore(spark, f"{root}/state")
-        self.initial = BatchStore(spark, f"{root}/initial")
-        if not self.initial.has(0):
-            self.initial.write(initial_state(feed), 0)
-        self.schema = spark.read.parquet(self.initial.latest()).schema
-
-    def _state(self, before: int | None) -> DataFrame:
-        s = self.states.read_latest(self.schema, before=before)
-        return s if s is not None else self.initial.read_latest(self.schema)
+        self.winners = BatchStore(spark, f"{root}/winning_corrections")
+        self.orders = BatchStore(spark, f"{root}/orders")
+        if not self.orders.has(0):
+            self.orders.write(initial_state(feed), 0)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.states.write(merge_corrections(self._state(batch_id), batch), batch_id)
+        columns = ORDER_CORRECTIONS_SCHEMA.fieldNames()
+        arrived = batch.select(*columns)
+        earlier = self.winners.read_latest(ORDER_CORRECTIONS_SCHEMA, before=batch_id)
+        if earlier is not None:
+            arrived = arrived.unionByName(earlier)
+        self.winners.write(winning_corrections(arrived), batch_id)
+
+    def merged(self) -> DataFrame:
+        orders = self.spark.read.parquet(self.orders.latest())
+        winners = self.winners.read_latest(ORDER_CORRECTIONS_SCHEMA)
+        return orders if winners is None else merge_corrections(orders, winners)
 
     def current(self) -> DataFrame:
-        return current_orders(self._state(None))
+        return current_orders(self.merged())
 
 
 def run_correction_stream(stream: DataFrame, feed: DataFrame, root: str) -> CorrectionStream:

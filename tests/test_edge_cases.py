@@ -231,19 +231,15 @@ def test_numbering_spreads_a_hot_key(spark):
     from orderwatch.operators.corrections import number_within_key
 
     # Order 1 holds most rows; orders 2 and 3 are ordinary; two rows of order 1 tie on time.
-    rows = [(1, 1, dt.datetime(2024, 1, 1) + dt.timedelta(minutes=i // 2), i) for i in range(3000)]
-    rows += [(2, 0, dt.datetime(2023, 1, 1), None), (2, 1, dt.datetime(2023, 2, 1), 5), (3, 1, dt.datetime(2023, 3, 1), 6)]
-    df = spark.createDataFrame(rows, "order_id long, _kind int, valid_from timestamp, _cid long")
-    got = number_within_key(df, "order_id", ["_kind", "valid_from", "_cid"], "valid_from", partitions=6,
-                            hot_rows=100)
+    rows = [(1, dt.datetime(2024, 1, 1) + dt.timedelta(minutes=i // 2), i) for i in range(3000)]
+    rows += [(2, dt.datetime(2023, 1, 1), 4000), (2, dt.datetime(2023, 2, 1), 4001), (3, dt.datetime(2023, 3, 1), 4002)]
+    df = spark.createDataFrame(rows, "order_id long, at timestamp, id long")
+    got = number_within_key(df, "order_id", ["at", "id"], "at", partitions=6)
     assert got.where(F.col("order_id") == 1).select("_p").distinct().count() > 1
-    assert got.where(F.col("order_id") != 1).where(F.col("_p").isNotNull()).count() == 0
-    w = Window.partitionBy("order_id").orderBy("_kind", "valid_from", "_cid")
-    want = df.select("order_id", "_cid", F.row_number().over(w).alias("_rn"), F.lead("valid_from").over(w).alias("_next"))
-    g = got.select("order_id", "_cid", "_rn", "_next")
+    w = Window.partitionBy("order_id").orderBy("at", "id")
+    want = df.select("order_id", "id", F.row_number().over(w).cast("long").alias("_rn"), F.lead("at").over(w).alias("_next"))
+    g = got.select("order_id", "id", "_rn", "_next")
     assert g.count() == want.count() and g.exceptAll(want).count() == 0
-    hf = {r["order_id"]: r["_has_feed"] for r in got.select("order_id", "_has_feed").distinct().collect()}
-    assert hf == {1: 0, 2: 1, 3: 0}
 
 
 def test_kth_smallest_long_is_exact(spark):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from orderwatch.operators import models, sketches
 from orderwatch.operators.synth import inject_faults
 from orderwatch.plans.etl import clean_orders_stored
-from orderwatch.plans.incremental import StopRequested, incremental_load
+from orderwatch.plans.incremental import incremental_load
 from orderwatch.sources.landed_csv import landed_file_summary, parse_lines
 from orderwatch.sources.tables import read_feed_lines, read_order_feed
 
@@ -118,19 +118,53 @@ def test_inject_faults_exact_and_repeatable(spark, root):
     assert 0 <= nulled_spikes_r <= int(0.03 * n) and spiked["h"] <= 400
 
 
-def test_incremental_load_survives_stops(spark, root):
+def test_incremental_load_survives_stops(spark, root, monkeypatch):
+    from orderwatch.plans import incremental
+
     feed = read_order_feed(spark, os.path.join(root, "odd"))
     table = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "raw")
-    for stop in (1, 3, 2):
+
+    def stop(*_):
+        raise RuntimeError("stopped on purpose")
+
+    publish = incremental._publish
+    batches = sorted(r["batch_id"] for r in feed.select("batch_id").distinct().collect())
+    for share, stopped in [(0.1, False), (0.1, False), (0.4, True), (0.6, False), (0.8, True)]:
+        last_batch = batches[int(share * len(batches))]
+        # A stop after the rows are written and before they are published leaves no trace.
+        monkeypatch.setattr(incremental, "_publish", stop if stopped else publish)
+        arrived = feed.where(F.col("batch_id") <= last_batch)
         try:
-            incremental_load(feed, table, rows_per_commit=3000, stop_after=stop)
-        except StopRequested:
-            pass
-    out = incremental_load(feed, table, rows_per_commit=3000)
+            loaded = incremental_load(arrived, table)
+            assert not stopped and loaded.count() == arrived.count()
+        except RuntimeError:
+            assert stopped
+    monkeypatch.setattr(incremental, "_publish", publish)
+    out = incremental_load(feed, table)
     assert out.count() == feed.count()
     assert out.exceptAll(feed).count() == 0 and feed.exceptAll(out).count() == 0
 
 
+def test_version_history_adds_only_what_is_new(spark, root):
+    from orderwatch.operators.corrections import order_version_history
+    from orderwatch.plans.history import store_version_history
+    from orderwatch.sources.tables import read_order_corrections
+    from orderwatch.streaming.store import BatchStore
+
+    base = os.path.join(root, "odd")
+    feed, corrections = read_order_feed(spark, base), read_order_corrections(spark, base)
+    where = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "versions")
+    # Corrections arrive by id, not by time, so some earlier versions are numbered anew.
+    store_version_history(feed.where("ingest_seq < 20000"), corrections.where("correction_id % 3 = 0"), where)
+    store_version_history(feed, corrections, where)
+    out = store_version_history(feed, corrections, where)
+    assert len(BatchStore(spark, where).paths()) == 2
+    want = order_version_history(feed, corrections).select(*out.columns)
+    assert out.count() == want.count() and out.exceptAll(want).count() == 0
+    second = spark.read.parquet(BatchStore(spark, where).latest())
+    assert second.count() < want.count()
+
+
 def test_sketch_bounds(spark, root):
     ops = clean_orders_stored(spark, os.path.join(root, "sf0.01"))
     # Quantiles: each value's rank lies within 0.005 n + 1 of q n.

@@ -103,7 +103,7 @@ def test_correction_stream_matches_batch_merge(spark, root):
     # Applying every correction again changes nothing.
     from orderwatch.operators.corrections import current_orders, merge_corrections
 
-    again = current_orders(merge_corrections(out._state(None), corr))
+    again = current_orders(merge_corrections(out.merged(), corr))
     assert not compare_rows(_rows(again), _rows(expected))
 
 
