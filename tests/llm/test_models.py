@@ -80,6 +80,22 @@ def test_class_model_counts_and_beats_unigrams(documents):
     assert class_model.score_texts(documents([]), F.lit(True)).collect() == []
 
 
+def test_rare_words_get_classes_from_their_neighbours(documents, monkeypatch):
+    # Made-up words that are all written alike: the rare ones have only their neighbours to go by.
+    monkeypatch.setattr(class_model, "FREQUENT", 40)
+    r = random.Random(8)
+    nouns, verbs = ([f"{k}{i:03}xx" for i in range(170)] for k in "nv")
+
+    def pick(words):
+        return r.choice(words[:20] if r.random() < 0.5 else words[20:])
+
+    learn = [(k, " ".join(w for _ in range(20) for w in (pick(nouns), pick(verbs)))) for k in range(300)]
+    usual = [(1000 + k, " ".join(w for _ in range(20) for w in (r.choice(nouns[20:]), r.choice(verbs[20:])))) for k in range(20)]
+    odd = [(2000 + k, " ".join(r.choice(nouns[20:]) for _ in range(40))) for k in range(20)]
+    got = {x.doc_id: x.score for x in class_model.score_texts(documents(learn + usual + odd), F.col("doc_id") < 1000).collect()}
+    assert max(got[i] for i, _ in odd) < min(got[i] for i, _ in usual) - 5
+
+
 def test_exchange_never_lowers_mutual_information():
     pairs = np.random.default_rng(4).integers(0, 9, (30, 30)).astype(float)
 
