@@ -6,9 +6,11 @@ document with an index of the whole corpus would grow with the square of the cor
 are dealt to index shards by content: each window has an anchor (the least hash of its runs of
 five words), and equal windows have equal anchors. Three steps follow:
 
-1. chunks of documents ask which of their anchors occur in another chunk;
+1. chunks of documents ask which of their anchors occur in another chunk, and which are common;
 2. stretches of windows with shared anchors go to the shard of their anchor, which builds a
-   compressed FM-index over them and searches it backwards for each window;
+   compressed FM-index over them and searches it backwards for each window. A stock phrase may
+   anchor windows in a third of all documents, so windows of common anchors are dealt one by one,
+   by all their words: equal ones still meet, and the others spread over all shards;
 3. chunks get back the stretches of windows seen earlier, and drop the words these cover.
 
 Null, empty and short texts have no window and lose nothing. Rows that share a doc_id are
@@ -30,10 +32,11 @@ from orderwatch.llm.words import mix, word_hashes
 
 WINDOW = 13
 ANCHOR = 5
+STRETCHES_PER_ANCHOR = 5000
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
 
-_ASK = pa.schema([("chunk", pa.int64()), ("shard", pa.int64()), ("keys", pa.binary())])
-_SEEN = pa.schema([("chunk", pa.int64()), ("shard", pa.int64()), ("seen", pa.binary())])
+_ASK = pa.schema([("chunk", pa.int64()), ("shard", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())])
+_SEEN = pa.schema([("chunk", pa.int64()), ("shard", pa.int64()), ("seen", pa.binary()), ("common", pa.binary())])
 _STRETCHES = pa.schema([("chunk", pa.int64()), ("shard", pa.int64()), ("words", pa.binary()), ("codes", pa.binary()),
                         ("sizes", pa.binary()), ("docs", pa.binary()), ("at", pa.binary()), ("known", pa.binary())])
 _SPANS = pa.schema([("chunk", pa.int64()), ("spans", pa.binary())])
@@ -81,17 +84,19 @@ def _distinct(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def _ask(shards: int, window: int, table: pa.Table) -> pa.Table:
     _, anchors, _, _, _ = _stretches(table, window)
-    keys, chunk = np.unique(anchors), table["chunk"][0].as_py()
-    return chunks.rows(_ASK, [(chunk, k, keys[i]) for k, i in chunks.by_shard(keys, shards)])
+    (keys, counts), chunk = np.unique(anchors, return_counts=True), table["chunk"][0].as_py()
+    return chunks.rows(_ASK, [(chunk, k, keys[i], counts[i].astype(np.uint32)) for k, i in chunks.by_shard(keys, shards)])
 
 
-def _answer(table: pa.Table) -> pa.Table:
-    """A bit for each key asked about: does another chunk have it too?"""
+def _answer(most: int, table: pa.Table) -> pa.Table:
+    """Two bits for each key asked about: does another chunk have it too, and do more than ``most`` stretches?"""
     asked = chunks.arrays(table["keys"], np.uint64)
     _, place, count = np.unique(np.concatenate(asked), return_inverse=True, return_counts=True)
-    bits = np.split(count[place] > 1, np.cumsum([len(x) for x in asked])[:-1])
-    return chunks.rows(_SEEN, [(c, s, np.packbits(b)) for c, s, b in
-                               zip(table["chunk"].to_pylist(), table["shard"].to_pylist(), bits, strict=True)])
+    stretches = np.bincount(place, np.concatenate(chunks.arrays(table["counts"], np.uint32)))
+    cuts = np.cumsum([len(x) for x in asked])[:-1]
+    return chunks.rows(_SEEN, [(c, s, np.packbits(b), np.packbits(m)) for c, s, b, m in
+                               zip(table["chunk"].to_pylist(), table["shard"].to_pylist(), np.split(count[place] > 1, cuts),
+                                   np.split(stretches[place] > most, cuts), strict=True)])
 
 
 def _content(words: np.ndarray, at: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -117,11 +122,17 @@ def _send(shards: int, window: int, table: pa.Table, answers: pa.Table) -> pa.Ta
         return _STRETCHES.empty_table()
     words, anchors, docs, at, size = _stretches(table, window)
     keys, several, place = _distinct(anchors, docs)
-    seen = {s: b for s, b in zip(answers["shard"].to_pylist(), chunks.arrays(answers["seen"], np.uint8), strict=True)}
+    seen, common = ({s: b for s, b in zip(answers["shard"].to_pylist(), chunks.arrays(answers[name], np.uint8), strict=True)}
+                    for name in ("seen", "common"))
+    single = np.zeros(len(keys), bool)
     for k, i in chunks.by_shard(keys, shards):
         several[i] |= np.unpackbits(seen[k], count=len(i)).astype(bool)
-    keep = several[place]
-    anchors, docs, at, size = anchors[keep], docs[keep], at[keep], size[keep]
+        single[i] = np.unpackbits(common[k], count=len(i)).astype(bool)
+    keep, alone = (several & ~single)[place], (several & single)[place]
+    windows = _spread(at[alone], size[alone])
+    anchors = np.concatenate([anchors[keep], _content(words, windows, np.full(len(windows), window))])
+    docs = np.concatenate([docs[keep], np.repeat(docs[alone], size[alone])])
+    at, size = np.concatenate([at[keep], windows]), np.concatenate([size[keep], np.ones(len(windows), np.int64)])
     content = _content(words, at, size + window - 1)
     order = np.lexsort((docs, content))
     head = np.ones(len(order), bool)
@@ -209,12 +220,15 @@ def _keep(window: int, table: pa.Table, spans: pa.Table) -> pa.Table:
                      "kept_text": pa.array(left, pa.binary()).cast(pa.string())})
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Per document: doc_id, n_words, n_removed, kept_sha256 and kept_text (the words left, joined by one blank)."""
+def remove_repeats(docs: DataFrame, window: int = WINDOW, per_anchor: int = STRETCHES_PER_ANCHOR) -> DataFrame:
+    """Per document: doc_id, n_words, n_removed, kept_sha256 and kept_text (the words left, joined by one blank).
+
+    ``per_anchor`` bounds the stretches that meet by their anchor; it changes where they meet, not the result.
+    """
     texts, shards = chunks.in_chunks(docs.select("doc_id", "text"))
     texts = texts.groupBy("chunk")
     asked = texts.applyInArrow(lambda t: _ask(shards, window, t), _ddl(_ASK))
-    seen = asked.groupBy("shard").applyInArrow(lambda t: _answer(t), _ddl(_SEEN))
+    seen = asked.groupBy("shard").applyInArrow(lambda t: _answer(per_anchor, t), _ddl(_SEEN))
     sent = texts.cogroup(seen.groupBy("chunk")).applyInArrow(lambda t, a: _send(shards, window, t, a), _ddl(_STRETCHES))
     spans = sent.groupBy("shard").applyInArrow(lambda t: _search(window, t), _ddl(_SPANS))
     return texts.cogroup(spans.groupBy("chunk")).applyInArrow(lambda t, s: _keep(window, t, s), _KEPT)

@@ -6,6 +6,7 @@ import random
 from collections import Counter
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -51,10 +52,30 @@ def test_repeated_passages_match_brute_force(documents):
 def test_repeats_across_chunks(documents, monkeypatch):
     monkeypatch.setattr(repeats.chunks.in_chunks, "__defaults__", (7,))
     whole = {r.doc_id: r for r in repeats.remove_repeats(documents(_texts(2))).collect()}
+    assert whole == {r.doc_id: r for r in repeats.remove_repeats(documents(_texts(2)), per_anchor=2).collect()}
     monkeypatch.setattr(repeats.chunks.in_chunks, "__defaults__", (10_000,))
     assert whole == {r.doc_id: r for r in repeats.remove_repeats(documents(_texts(2))).collect()}
 
 
+def test_a_stock_phrase_spreads_over_shards():
+    r = random.Random(9)
+
+    def table(texts):
+        return pa.table({"doc_id": range(len(texts)), "text": texts, "chunk": [0] * len(texts)})
+
+    def words(n):
+        return " ".join(f"w{r.randrange(10**9)}" for _ in range(n))
+
+    # Of many made-up phrases, the one with the least hash anchors nearly all windows that hold it.
+    phrases = [words(5) for _ in range(5000)]
+    phrase = phrases[int(repeats._stretches(table(phrases), 5)[1].argmin())]
+    docs = table([f"{words(8)} {phrase} {words(8)}" for _ in range(400)])
+    asked = repeats._ask(8, 13, docs)
+    answers = pa.concat_tables([repeats._answer(100, asked.slice(k, 1)) for k in range(len(asked))])
+    sent = [len(x) for x in repeats.chunks.arrays(repeats._send(8, 13, docs, answers)["docs"], "i8")]
+    assert sum(sent) >= 400 and max(sent) < sum(sent) / 4
+
+
 @pytest.mark.parametrize("rows_per_salt", [3, 20_000])
 def test_exact_copies(documents, rows_per_salt):
     rows = _texts(3) + [(7, "twice"), (7, "twice"), (None, "twice"), (None, "only null ids")]
