@@ -1,7 +1,8 @@
 """Groups documents whose texts are identical.
 
 One text may make up a third of the corpus, so copies are combined in three stages: within
-each input partition, then within salted groups, then across the salts of a text. Every stage
+each input partition, then within salted groups, then across the salts of a text. The last one
+sees only each salt's winner and count; its result is joined back to the salted groups. Every stage
 groups by the full text next to its SHA-256 digest, so differing texts never fall together.
 """
 
@@ -26,17 +27,18 @@ def group_copies(docs: DataFrame, rows_per_salt: int = ROWS_PER_SALT) -> DataFra
     rows = docs.select(
         F.struct("doc_id", F.col("text").isNull().alias("no_text"), F.struct(*other).alias("row")).alias("member"),
         F.coalesce("text", F.lit("")).alias("text"),
-        F.pmod(F.xxhash64("doc_id"), F.lit(salts)).alias("salt"),
+        # Never null; said so that both uses of the salted groups have one plan and share a shuffle.
+        F.coalesce(F.pmod(F.xxhash64("doc_id"), F.lit(salts)), F.lit(0)).alias("salt"),
     ).withColumn("digest", F.sha2("text", 256))
     salted = rows.groupBy("digest", "text", "salt").agg(
         F.max("member.doc_id").alias("winner"), F.collect_list("member").alias("members"))
     order = Window.partitionBy("digest", "text").orderBy(F.desc_nulls_last("winner"), "salt")
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    groups = salted.select(
-        "digest", "text", "members", F.row_number().over(order).alias("place"),
-        F.first("winner").over(whole).alias("keep_id"),
-        F.sum(F.size("members").cast("long")).over(whole).alias("group_size"))
-    holder = F.coalesce(F.array_position("members.doc_id", F.col("keep_id")), F.lit(1))
+    totals = salted.select("digest", "text", "salt", "winner", F.size("members").cast("long").alias("size")).select(
+        "digest", "text", "salt", F.row_number().over(order).alias("place"),
+        F.first("winner").over(whole).alias("keep_id"), F.sum("size").over(whole).alias("group_size"))
+    groups = salted.join(totals, ["digest", "text", "salt"])
+    holder = F.coalesce(F.array_position("members.doc_id", F.col("winner")), F.lit(1))
     return groups.withColumn("holder", holder).select(
         "*", F.posexplode("members").alias("at", "member")
     ).select(

@@ -9,6 +9,7 @@ from hashlib import sha256
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from orderwatch.llm import exact_duplicates, mixing, near_duplicates, repeats
 
@@ -92,6 +93,16 @@ def test_exact_copies(documents, rows_per_salt):
     assert sum(r.text is None for r in got) == 1
 
 
+def test_copies_of_one_text_stay_spread(spark, documents):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = exact_duplicates.group_copies(documents([(k, "one text") for k in range(4000)]), 50)
+        sizes = [r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(sizes) == 4000 and max(sizes) < 3000
+
+
 def _fingerprint(text: str | None) -> int:
     w = (text or "").encode().lower().split()
     shingles = [b" ".join(w[k:k + 4]) for k in range(max(1, len(w) - 3))] if w else []
