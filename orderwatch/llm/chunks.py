@@ -1,6 +1,6 @@
 """Questions from groups of documents to shards of keys, and the answers back.
 
-Documents are dealt by id into chunks of bounded size. A chunk asks about each of its
+Documents are dealt by id and text into chunks of bounded size, so missing ids spread too. A chunk asks about each of its
 distinct keys once, however often they occur, so a passage or word that fills a third of
 the corpus still sends one row for each chunk. Rows hold packed arrays, not single keys.
 """
@@ -22,7 +22,7 @@ def in_chunks(docs: DataFrame, per_chunk: int = DOCUMENTS_PER_CHUNK) -> tuple[Da
     """The documents with a ``chunk`` number, and how many shards suit their number."""
     chunks = -(-docs.count() // per_chunk) or 1
     shards = -(-chunks // CHUNKS_PER_SHARD)
-    return docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(chunks))), shards
+    return docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks))), shards
 
 
 def by_shard(keys: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -30,7 +30,7 @@ def by_shard(keys: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
     shard = (keys % np.uint64(shards)).astype(np.int64)
     order = np.argsort(shard, kind="stable")
     found, at = np.unique(shard[order], return_index=True)
-    for k, positions in zip(found.tolist(), np.split(order, at[1:]), strict=True):
+    for k, positions in zip(found.tolist(), np.split(order, at)[1:], strict=True):
         yield k, positions
 
 

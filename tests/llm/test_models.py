@@ -12,7 +12,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from orderwatch.llm import byte_pairs, class_model, quality, toxicity
+from orderwatch.llm import byte_pairs, chunks, class_model, quality, toxicity
 from orderwatch.llm.fm_index import FMIndex
 from orderwatch.llm.jobs import vocabulary
 from orderwatch.llm.labelled import in_fold
@@ -96,6 +96,11 @@ def test_rare_words_get_classes_from_their_neighbours(documents, monkeypatch):
     assert max(got[i] for i, _ in odd) < min(got[i] for i, _ in usual) - 5
 
 
+def test_documents_without_ids_are_dealt_over_chunks(documents):
+    dealt, _ = chunks.in_chunks(documents([(None, f"text {k}") for k in range(400)]), 100)
+    assert dealt.groupBy("chunk").count().where("count < 200").count() == 4
+
+
 def test_exchange_never_lowers_mutual_information():
     pairs = np.random.default_rng(4).integers(0, 9, (30, 30)).astype(float)
 
