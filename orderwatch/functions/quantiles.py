@@ -1,26 +1,22 @@
 """Exact, linearly interpolated quantiles that stay distributed.
 
 Spark's ``percentile`` is exact but merges every distinct value of a group in a
-single task. This module finds the values at the wanted ranks by narrowing:
-
-1. per group, a sketch gives a grid of about a thousand values in order;
-2. the values before, at, between and after the two grid values around each rank are
-   counted, which tells exactly where the rank lies: at one of the two, or in a range
-   that holds under one percent of the values;
-3. steps 1 and 2 repeat inside that range until it holds few enough values to sort in one
-   list, and the rank is read from it.
-
-The sketch only picks where to split, so its error never reaches the result, and a value
-repeated any number of times is settled by its count. What is known of the ranks is a table
-with one row per group; the Spark driver reads a single number from it.
+single task. This module reads the values twice instead:
+
+1. per group, a sketch gives about a thousand values in order, and so the two around each rank;
+2. the values below these two are counted, and only the few between them are put in order.
+
+Where more values lie between the two than ``LIST_LIMIT``, step 1 is repeated inside that range,
+which holds under one percent of the values before. The sketch only picks where to look, with ten
+times its error to spare, so its error never reaches the result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderwatch.session import materialize
@@ -28,9 +24,10 @@ from orderwatch.session import materialize
 # The sketch's relative accuracy, one part in this many, and the number of steps of its grid.
 ACCURACY = 10_000
 STEPS = 1_000
-GRID = [i / STEPS for i in range(STEPS + 1)]
-# Values of a group that one list may hold.
-LIST_LIMIT = 30_000
+# The largest share of the values that may lie between the two values around a rank.
+BETWEEN = 4 / STEPS + 4 / ACCURACY
+# Values of a group that one task may put in order.
+LIST_LIMIT = 100_000
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -46,84 +43,52 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(r, cond, how).drop(*[f"__r_{k}" for k in keys])
 
 
-def _remaining(target: str) -> Column:
-    """True for values of ``_v`` in the range where the target's rank still lies."""
-    t, v = F.col(target), F.col("_v")
-    return t["found"].isNull() & (t["low"].isNull() | (v > t["low"])) & (t["high"].isNull() | (v < t["high"]))
-
+def _grid(values: str) -> Column:
+    """About STEPS + 1 of the values in order."""
+    steps = ",".join(str(i / STEPS) for i in range(STEPS + 1))
+    return F.expr(f"percentile_approx({values}, cast(split('{steps}', ',') AS array<double>), {ACCURACY})")
 
-def _narrowed(target: str) -> Column:
-    """The target's range after counting the values around two grid values ``x <= y``."""
-    t = F.col(target)
-    before, at_x, between, at_y = (F.col(f"{target}_{c}") for c in ("before", "at_x", "between", "at_y"))
-    rank, x, y = t["rank"], F.col(f"{target}_x"), F.col(f"{target}_y")
-    to_x, to_y, past = before + at_x, before + at_x + between, before + at_x + between + at_y
 
-    def state(rank, inside, low, high, found=None):
-        kind = "double"
-        return F.struct(rank.cast("long").alias("rank"), inside.cast("long").alias("inside"), low.cast(kind).alias("low"),
-                        high.cast(kind).alias("high"), (F.lit(None) if found is None else found).cast(kind).alias("found"))
+def _around(low: str, high: str, inside: str, x: str = "null", y: str = "null") -> list[str]:
+    """SQL for the two values of ``_grid`` around the ranks ``low`` to ``high`` of the ``inside`` values between ``x`` and
+    ``y``, and how many values lie between the two; a rank outside the range is at ``x`` or ``y``."""
+    def side(rank: str, step: str) -> str:
+        return f"CASE WHEN {rank} < 0 THEN {x} WHEN {rank} >= {inside} THEN {y} ELSE get(_grid, int({step})) END"
 
-    nothing = F.lit(None)
-    return (
-        F.when(t["found"].isNotNull(), state(rank, F.lit(0), nothing, nothing, t["found"]))
-        .when(rank < before, state(rank, before, t["low"], x))
-        .when(rank < to_x, state(rank, F.lit(0), nothing, nothing, x))
-        .when(rank < to_y, state(rank - to_x, between, x, y))
-        .when(rank < past, state(rank, F.lit(0), nothing, nothing, y))
-        .otherwise(state(rank - past, t["inside"] - past, y, t["high"]))
-    )
+    return [f"{side(low, f'greatest(floor(({low}) * {STEPS} / {inside}) - 1, 0)')} AS _x",
+            f"{side(high, f'least(ceil(({high}) * {STEPS} / {inside}) + 1, {STEPS})')} AS _y",
+            f"{inside} * {BETWEEN} AS _between"]
 
 
-def values_at_ranks(data: DataFrame, by: Sequence[str], ranks: Sequence[Callable[[Column], Column]],
+def values_at_ranks(data: DataFrame, by: Sequence[str], ranks: Sequence[tuple[str, str]],
                     list_limit: int = LIST_LIMIT) -> DataFrame:
-    """Per group of ``by``, the values of the double column ``_v`` at 0-based ``ranks``.
+    """Per group of ``by``, the values of the double column ``_v`` at pairs of neighbouring or equal 0-based ``ranks``.
 
-    Each rank is a function of the group's number of values. ``_v`` must not be NULL. Returns
-    the ``by`` columns, ``n`` and ``v0``, ``v1`` and so on.
+    Each rank is SQL over ``n``, the group's number of values, and lies within the group. ``_v`` must
+    not be NULL. Returns the ``by`` columns, ``n`` and ``low0``, ``high0``, ``low1`` and so on.
     """
     by = list(by)
-    v = F.col("_v")
-    targets = [f"_t{j}" for j in range(len(ranks))]
-    nothing = F.lit(None).cast("double")
-    state = data.groupBy(*by).agg(
-        F.count("_v").alias("n"), F.percentile_approx("_v", GRID, ACCURACY).alias("_grid")).where(F.col("n") > 0)
-    state = materialize(state.select(
-        *by, "n", *[F.col("_grid").alias(f"{t}_grid") for t in targets],
-        *[F.struct(rank(F.col("n")).cast("long").alias("rank"), F.col("n").alias("inside"), nothing.alias("low"),
-                   nothing.alias("high"), nothing.alias("found")).alias(t) for t, rank in zip(targets, ranks)],
-    ), "quantile_ranks")
-    kept = ["n", *targets]
-    while (state.agg(F.max(F.array_max(F.array(*[F.col(t)["inside"] for t in targets])))).first()[0] or 0) > list_limit:
-        if f"{targets[0]}_grid" not in state.columns:
-            rows = null_safe_join(data, state, by)
-            state = rows.groupBy(*by).agg(
-                *[F.first(c).alias(c) for c in kept],
-                *[F.percentile_approx(F.when(_remaining(t), v), GRID, ACCURACY).alias(f"{t}_grid") for t in targets])
-        sides = []
-        for t in targets:
-            step = F.col(t)["rank"] * STEPS / F.col(t)["inside"]
-            grid = F.col(f"{t}_grid")
-            sides += [F.get(grid, F.greatest(F.floor(step) - 1, F.lit(0)).cast("int")).alias(f"{t}_x"),
-                      F.get(grid, F.least(F.ceil(step) + 1, F.lit(STEPS)).cast("int")).alias(f"{t}_y")]
-        state = materialize(state.select(*by, *kept, *[F.when(F.col(t)["found"].isNull(), c).alias(n) for t, c, n in [
-            (targets[i // 2], c, f"{targets[i // 2]}_{'xy'[i % 2]}") for i, c in enumerate(sides)]]), "quantile_splits")
-        counts = []
-        for t in targets:
-            x, y, open_ = F.col(f"{t}_x"), F.col(f"{t}_y"), _remaining(t)
-            counts += [F.count_if(open_ & (v < x)).alias(f"{t}_before"), F.count_if(open_ & (v == x)).alias(f"{t}_at_x"),
-                       F.count_if(open_ & (v > x) & (v < y)).alias(f"{t}_between"),
-                       F.count_if(open_ & (v == y) & (y > x)).alias(f"{t}_at_y")]
-        split = [c for c in state.columns if c not in by]
-        counted = null_safe_join(data, state, by).groupBy(*by).agg(*[F.first(c).alias(c) for c in split], *counts)
-        state = materialize(counted.select(*by, "n", *[_narrowed(t).alias(t) for t in targets]), "quantile_ranks")
-    rows = null_safe_join(data, state.select(*by, *kept), by)
-    lists = rows.groupBy(*by).agg(
-        F.first("n").alias("n"), *[F.first(t).alias(t) for t in targets],
-        *[F.sort_array(F.collect_list(F.when(_remaining(t), v))).alias(f"{t}_list") for t in targets])
-    return lists.select(*by, "n", *[
-        F.coalesce(F.col(t)["found"], F.get(F.col(f"{t}_list"), F.col(t)["rank"].cast("int"))).alias(f"v{j}")
-        for j, t in enumerate(targets)])
+    keys = [f"`{c}`" for c in by]
+
+    def stored(known: DataFrame) -> DataFrame:
+        # One row for each group and pair of ranks: a table, or without groups the rows themselves.
+        return materialize(known, "quantile-ranks") if by else data.sparkSession.createDataFrame(known.collect(), known.schema)
+
+    pairs = ", ".join(f"named_struct('_pair', {j}, '_low', bigint({a}), '_high', bigint({b}))" for j, (a, b) in enumerate(ranks))
+    known = stored(data.groupBy(*by).agg(F.count("_v").alias("n"), _grid("_v").alias("_grid")).where("n > 0").selectExpr(
+        *keys, "n", "_grid", f"inline(array({pairs}))").selectExpr(*keys, "n", "_pair", "_low", "_high", *_around("_low", "_high", "n")))
+    while not known.where(f"_between > {list_limit}").isEmpty():
+        known = stored(null_safe_join(data, known, by).groupBy(*by, "n", "_pair", "_low", "_high", "_x", "_y").agg(
+            F.expr("count_if(_v <= _x)").alias("_upto"), F.expr("count_if(_v > _x AND _v < _y)").alias("_inside"),
+            _grid("CASE WHEN _v > _x AND _v < _y THEN _v END").alias("_grid"),
+        ).selectExpr(*keys, "n", "_pair", "_low", "_high", *_around("_low - _upto", "_high - _upto", "_inside", "_x", "_y")))
+    counts = null_safe_join(data, known, by).where("_v <= _y").selectExpr(
+        *keys, "n", "_pair", "_low", "_high", "CASE WHEN _v >= _x THEN _v END AS _v").groupBy(
+        *by, "n", "_pair", "_low", "_high", "_v").agg(F.count("*").alias("_count"))
+    upto = F.sum("_count").over(Window.partitionBy(*by, "_pair").orderBy(F.asc_nulls_first("_v")))
+    return counts.withColumn("_upto", upto).groupBy(*by, "n").agg(*[
+        F.expr(f"min(CASE WHEN _pair = {j} AND _upto > _{side} THEN _v END)").alias(f"{side}{j}")
+        for j in range(len(ranks)) for side in ("low", "high")])
 
 
 def exact_quantiles(
@@ -143,18 +108,12 @@ def exact_quantiles(
     names = list(names) if names is not None else [f"q{i}" for i in range(len(qs))]
     value = F.col(column) if isinstance(column, str) else column
     data = df.select(*by, value.cast("double").alias("_v")).where(F.col("_v").isNotNull())
-
-    def position(n: Column, q: float) -> Column:
-        return F.lit(float(q)) * (n - 1)
-
-    ranks = [f for q in qs for f in (lambda n, q=q: F.floor(position(n, q)), lambda n, q=q: F.ceil(position(n, q)))]
-    found = values_at_ranks(data, by, ranks, list_limit)
-    out = []
-    for i, (q, name) in enumerate(zip(qs, names)):
-        lower, upper, at = F.col(f"v{2 * i}"), F.col(f"v{2 * i + 1}"), position(F.col("n"), q)
-        out.append(F.when(lower == upper, lower).otherwise(lower + (upper - lower) * (at - F.floor(at))).alias(name))
-    result = found.select(*by, "n", *out)
-    return materialize(result, "quantiles") if by else result
+    places = [f"{float(q)!r}D * (n - 1)" for q in qs]
+    found = values_at_ranks(data, by, [(f"floor({p})", f"ceil({p})") for p in places], list_limit).selectExpr(
+        *[f"`{c}`" for c in by], "n", *[
+            f"if(low{i} = high{i}, low{i}, low{i} + (high{i} - low{i}) * ({p} - floor({p}))) AS `{name}`"
+            for i, (p, name) in enumerate(zip(places, names))])
+    return materialize(found, "quantiles") if by else found
 
 
 def exact_quantile(df: DataFrame, column: str | Column, q: float, by: Sequence[str] = (), name: str = "q") -> DataFrame:
@@ -180,10 +139,11 @@ def rank_select(df: DataFrame, column: str, ranks: Sequence[int]) -> list[float]
     if not ranks:
         return []
     data = df.select(F.col(column).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    row = values_at_ranks(data, (), [lambda n, r=r: F.lit(r) for r in ranks]).first()
-    if row is None or any(r < 0 or r >= row["n"] for r in ranks):
+    row = values_at_ranks(data, (), [(str(int(r)), str(int(r))) for r in ranks]).first()
+    found = [row and row[f"low{j}"] for j in range(len(ranks))]
+    if None in found or min(ranks) < 0:
         raise ValueError("ranks must lie between 0 and the number of values")
-    return [row[f"v{j}"] for j in range(len(ranks))]
+    return found
 
 
 def kth_smallest_long(df: DataFrame, column: str, k: int) -> tuple[int, int]:

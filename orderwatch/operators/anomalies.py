@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from orderwatch.functions.numeric import EXACT, exact_sum, pct_half_up, round_half_even
 from orderwatch.functions.quantiles import null_safe_join
-from orderwatch.session import materialize
 
+# Ranges whose totals are added up in one scan.
+RANGES = 65_536
 
 def table_stats(df: DataFrame, *exprs) -> Row:
     """Evaluate table-wide aggregate expressions in one job and return the row."""
@@ -96,17 +97,13 @@ def delay_rate_change(ops: DataFrame) -> DataFrame:
 def iterative_outlier_trimming(ops: DataFrame, k: float = 3.0, col: str = "processing_time_hrs") -> DataFrame:
     """Remove values above mean + k population deviations, round by round, until none remain.
 
-    The orders are first reduced to one row per distinct value with its count and
-    stored; each round is one aggregate job over that histogram. A round's threshold
-    follows from the exact count, sum and sum of squares (as decimals) of the surviving
-    values, and a round that keeps every survivor ends the loop. Finally the removed
-    orders are labelled with their round in one pass.
+    Values are added up once in narrow ranges. A round's threshold follows from the exact count, sum
+    and sum of squares (as decimals) of the values up to the previous one, read from those totals; a
+    round that keeps every survivor ends the loop. Finally the removed orders are labelled with
+    their round in one pass.
     """
     values = ops.where(F.col(col).isNotNull())
-    counts = materialize(
-        values.groupBy(F.col(col).alias("v")).agg(F.count(F.lit(1)).alias("c")), "trim_value_counts"
-    )
-    cuts = _trim_rounds(counts, k)
+    cuts = _trim_rounds(values.select(F.col(col).alias("v")), k)
     if not cuts:
         return ops.sparkSession.createDataFrame(
             [], f"order_id long, {col} double, round int, threshold double"
@@ -131,29 +128,34 @@ def _threshold(n: int, s: Decimal, ss: Decimal, k: float) -> float:
     return float(mean) + k * math.sqrt(float(var))
 
 
-def _trim_rounds(counts: DataFrame, k: float) -> list[float]:
-    """Thresholds of the rounds that remove something; every round but the last removes a value."""
+def _range_totals(values: DataFrame, low: float, high: float) -> list[Row]:
+    """Count, sum, sum of squares, least and greatest value of at most RANGES ranges from ``low`` to ``high``, in order."""
     v = F.col("v").cast(EXACT)
-    cuts: list[float] = []
-    upper = None
-    prev_n = None
+    place = F.floor((F.col("v") / RANGES - low / RANGES) / (high / RANGES - low / RANGES) * (RANGES - 1)) if high > low else F.lit(0)
+    totals = values.where(F.col("v").between(low, high)).groupBy(place.alias("place")).agg(
+        F.count("*").alias("n"), F.sum(v).alias("s"), F.sum(v * v).alias("ss"), F.min("v").alias("low"), F.max("v").alias("high"))
+    return sorted(totals.collect(), key=lambda r: r["low"])
+
+
+def _trim_rounds(values: DataFrame, k: float) -> list[float]:
+    """Thresholds of the rounds that remove something.
+
+    Spark's driver holds at most RANGES totals for each scan. A range that a threshold cuts in two is
+    scanned alone and replaced by totals of narrower ones.
+    """
+    ends = table_stats(values, F.min("v").alias("low"), F.max("v").alias("high"))
+    if ends["low"] is None:
+        return []
+    alive, cuts = _range_totals(values, ends["low"], ends["high"]), []
     while True:
-        alive = counts if upper is None else counts.where(F.col("v") <= F.lit(upper))
-        row = alive.agg(
-            F.sum("c").alias("n"),
-            F.sum(v * F.col("c")).alias("s"),
-            F.sum(v * v * F.col("c")).alias("ss"),
-        ).first()
-        n = row["n"] or 0
-        if n == 0 or (prev_n is not None and n == prev_n):
-            if cuts and prev_n is not None and n == prev_n:
-                cuts.pop()
-            break
-        t = _threshold(n, Decimal(row["s"]), Decimal(row["ss"]), k)
-        cuts.append(t)
-        upper = t
-        prev_n = n
-    return cuts
+        n, s, ss = (sum(Decimal(r[c]) for r in alive) for c in ("n", "s", "ss"))
+        cut = _threshold(int(n), s, ss, k)
+        if alive[-1]["high"] <= cut:
+            return cuts
+        cuts.append(cut)
+        while (at := next((i for i, r in enumerate(alive) if r["low"] <= cut < r["high"]), None)) is not None:
+            alive[at:at + 1] = _range_totals(values, alive[at]["low"], alive[at]["high"])
+        alive = [r for r in alive if r["high"] <= cut]
 
 
 def anomaly_view(ops: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderwatch.functions.dates import with_parsed_date
@@ -125,7 +125,11 @@ DELIVERED = ["order_id", "date", "region", "team", "category", "revenue", "cost"
              "units_processed", "customer_id", "status", "sla_breach"]
 
 
+def null_counts(columns: Sequence[str] = DELIVERED) -> list[Column]:
+    """Aggregates that count the nulls of each column under its name."""
+    return [F.count_if(F.col(c).isNull()).alias(c) for c in columns]
+
+
 def nulls_by_column(df: DataFrame, columns: Sequence[str] = DELIVERED) -> DataFrame:
     """One row per column: ``column_name`` and ``nulls``, from a single pass over the rows."""
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
-    return counts.unpivot([], list(columns), "column_name", "nulls")
+    return df.agg(*null_counts(columns)).unpivot([], list(columns), "column_name", "nulls")

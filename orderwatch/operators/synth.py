@@ -10,6 +10,8 @@ the Spark driver.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,7 +72,7 @@ def inject_faults(orders: DataFrame, seed: int = 42, spikes: int = 800, fraction
     n = orders.count()
     half = spikes // 2
     hs = row_hash(seed, "spike")
-    k = int(fraction * n)
+    k = int(Decimal(str(fraction)) * n)
     rev_spike, any_spike, null_rev, null_hrs, null_team = first_k_many(orders, [
         (hs, min(half, n)),
         (hs, min(2 * half, n)),
@@ -109,7 +111,7 @@ def inject_nulls(orders: DataFrame, cols: tuple[str, ...] = ("revenue", "process
                  seed: int = 42, fraction: float = 0.03) -> DataFrame:
     """Set ``floor(fraction * rows)`` rows to NULL in each of ``cols``, chosen independently."""
     n = orders.count()
-    k = int(fraction * n)
+    k = int(Decimal(str(fraction)) * n)
     names = {"revenue": "null_revenue", "processing_time_hrs": "null_hours", "team": "null_team"}
     conds = first_k_many(orders, [(row_hash(seed, names.get(c, f"null_{c}")), k) for c in cols], n)
     return orders.withColumns({c: F.when(cond, F.lit(None)).otherwise(F.col(c)) for c, cond in zip(cols, conds)})

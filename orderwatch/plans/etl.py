@@ -15,13 +15,14 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from orderwatch.operators.cleaning import (
     dedupe_first,
     fill_constant,
     fill_medians,
     flag_and_cap,
+    null_counts,
     null_non_finite,
     parse_timestamps,
 )
@@ -85,11 +86,11 @@ def clean_orders(raw: DataFrame, stage: Stage | None = None) -> DataFrame:
     return apply_rules(kept).select(*CLEAN_COLUMNS)
 
 
-_cache: dict[tuple, tuple[DataFrame, DataFrame, str]] = {}
+_cache: dict[tuple, tuple[DataFrame, DataFrame, str, int]] = {}
 _lock = threading.Lock()
 
 
-def _stored(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, str]:
+def _stored(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, str, int]:
     key = (session_key(spark), input_key(spark, table_path(base_dir, "order_feed")))
     with _lock:
         hit = _cache.get(key)
@@ -105,8 +106,9 @@ def _stored(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, s
 
         path = new_path(spark, "clean_orders")
         # Stored by month: month-filtered reports skip whole folders.
-        clean = materialize(clean_orders(raw, stage=stage), "clean_orders", path, partition_by=["month"])
-        _cache[key] = (kept[0], clean, path)
+        nulls = Observation()
+        clean = materialize(clean_orders(raw, stage=stage), "clean_orders", path, ["month"], nulls, null_counts())
+        _cache[key] = (kept[0], clean, path, sum(nulls.get.values()))
         return _cache[key]
 
 
@@ -124,6 +126,11 @@ def clean_orders_location(spark: SparkSession, base_dir: str) -> str:
     return _stored(spark, base_dir)[2]
 
 
+def nulls_left(spark: SparkSession, base_dir: str) -> int:
+    """Delivered values still missing in the clean orders, counted while these were written."""
+    return _stored(spark, base_dir)[3]
+
+
 def kept_orders_stored(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stored first deliveries of each order, before imputation."""
     return _stored(spark, base_dir)[0]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwatch.operators import anomalies, cleaning, dashboard, kpis, quality, risk
-from orderwatch.plans.etl import clean_orders_location, clean_orders_stored, kept_orders_stored
+from orderwatch.plans.etl import clean_orders_location, clean_orders_stored, kept_orders_stored, nulls_left
 from orderwatch.plans.views import DATABASE
 from orderwatch.session import input_key, materialize, new_path, session_key
 from orderwatch.sources.sinks import ensure_database, point_table, write_csv, write_json_report
@@ -70,7 +70,7 @@ def audit_raw_orders(spark: SparkSession, base_dir: str, out_dir: str | None = N
 
 def clean_orders_etl(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                      database: str = DATABASE) -> DataFrame:
-    """The ETL: audit, clean, store table ``operations`` and write the clean orders as CSV."""
+    """The ETL: audit, clean, store table ``operations``, write the clean orders as CSV and report the nulls left."""
     out_dir = out_dir or new_path(spark, "etl")
     audit_raw_orders(spark, base_dir, out_dir)
     ops = _ops(spark, base_dir)
@@ -78,9 +78,16 @@ def clean_orders_etl(spark: SparkSession, base_dir: str, out_dir: str | None = N
     # The clean table is already stored once as Parquet: the catalog table points at it.
     point_table(spark, f"{database}.operations", clean_orders_location(spark, base_dir), ops.schema, ["month"])
     write_csv(ops, os.path.join(out_dir, "clean_orders_csv"))
+    report_nulls_left(spark, base_dir, out_dir)
     return spark.table(f"{database}.operations").select(*ops.columns)
 
 
+def report_nulls_left(spark: SparkSession, base_dir: str, out_dir: str) -> None:
+    """Write how many delivered values are still missing after cleaning."""
+    total = nulls_left(spark, base_dir)
+    write_json_report(spark.range(1).select(F.lit(total).alias("remaining_nulls")), os.path.join(out_dir, "null_report"))
+
+
 def parse_order_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every raw order's delivered date text beside its parsed time."""
     from orderwatch.functions.dates import with_parsed_date
@@ -287,8 +294,9 @@ def selected_delay_by_region(spark, base_dir, regions=None, months=None):
     return dashboard.delay_by_region(select_orders(spark, base_dir, regions, months), digits=1)
 
 
-def remaining_nulls(spark, base_dir):
-    """How many values are still missing after cleaning, for each delivered column."""
+def remaining_nulls(spark, base_dir, out_dir: str | None = None):
+    """How many values are still missing after cleaning, for each delivered column; their total goes to a report."""
+    report_nulls_left(spark, base_dir, out_dir or new_path(spark, "nulls"))
     return cleaning.nulls_by_column(_ops(spark, base_dir))
 
 
@@ -487,11 +495,11 @@ def order_version_history(spark, base_dir, out_dir: str | None = None):
     return history.select(*HISTORY_COLUMNS)
 
 
-def inject_faults(spark, base_dir, seed: int = 42):
-    """The order feed with spikes and missing values injected repeatably."""
+def inject_faults(spark, base_dir, seed: int = 42, spikes: int = 800, fraction: float = 0.03):
+    """The order feed with ``spikes`` outliers and a ``fraction`` of missing values injected repeatably."""
     from orderwatch.operators.synth import inject_faults as inject
 
-    return inject(read_order_feed(spark, base_dir), seed=seed)
+    return inject(read_order_feed(spark, base_dir), seed, spikes, fraction)
 
 
 def restart_incremental_load(spark, base_dir, table_dir: str | None = None):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwatch.operators.corrections import current_orders, initial_state, merge_corrections, winning_corrections
+from orderwatch.session import materialize
 from orderwatch.sources.landed_csv import accepted, parse_lines, rejected
 from orderwatch.sources.tables import ORDER_CORRECTIONS_SCHEMA
 from orderwatch.streaming.store import BatchStore, run_to_end
@@ -48,16 +49,25 @@ def run_landed_file_stream(stream: DataFrame, root: str) -> LandedFileStream:
 class CorrectionStream:
     """Orders with their corrections merged in.
 
-    The orders are stored once. Beside them lies a table with each corrected order's winning
-    correction; only that one is written anew as corrections arrive, one version per batch.
+    Each order is stored once, by its first delivery; a run adds the orders that are new in the feed.
+    Beside them lies a table with each corrected order's winning correction; only that one is
+    written anew as corrections arrive, one version per batch.
     """
 
     def __init__(self, spark: SparkSession, root: str, feed: DataFrame):
         self.spark = spark
         self.winners = BatchStore(spark, f"{root}/winning_corrections")
         self.orders = BatchStore(spark, f"{root}/orders")
-        if not self.orders.has(0):
-            self.orders.write(initial_state(feed), 0)
+        self._add_orders(initial_state(feed))
+
+    def _add_orders(self, delivered: DataFrame) -> None:
+        runs = self.orders.paths()
+        if runs:
+            known = self.spark.read.parquet(*runs).select("order_id")
+            delivered = materialize(delivered.join(known, "order_id", "left_anti"), "new_orders")
+            if delivered.isEmpty():
+                return
+        self.orders.write(delivered, len(runs))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         columns = ORDER_CORRECTIONS_SCHEMA.fieldNames()
@@ -68,7 +78,7 @@ class CorrectionStream:
         self.winners.write(winning_corrections(arrived), batch_id)
 
     def merged(self) -> DataFrame:
-        orders = self.spark.read.parquet(self.orders.latest())
+        orders = self.spark.read.parquet(*self.orders.paths())
         winners = self.winners.read_latest(ORDER_CORRECTIONS_SCHEMA)
         return orders if winners is None else merge_corrections(orders, winners)
 
