@@ -4,11 +4,24 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderwatch.llm import byte_pairs, class_model, exact_duplicates, mixing, near_duplicates, near_vectors, quality, repeats, toxicity, url_filter
+from orderwatch.llm import (
+    byte_pairs,
+    class_model,
+    exact_duplicates,
+    licenses,
+    mixing,
+    near_duplicates,
+    near_vectors,
+    quality,
+    repeats,
+    toxicity,
+    url_filter,
+)
 from orderwatch.llm.labelled import in_fold
+from orderwatch.llm.licenses import Template
 from orderwatch.llm.url_filter import Rule
 
 TOXIC = 0.3
@@ -20,6 +33,13 @@ URL_RULES = [
     Rule("block", "net", "/fr/"),
 ]
 
+# Short notices, counted apart from longer licence wording.
+LICENSE_NOTICES = [
+    Template("mit", "under the mit license"),
+    Template("apache-2", "apache license version 2"),
+    Template("cc-by-nc", "cc by nc"),
+]
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -88,3 +108,20 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     held_out = in_fold(7, 2)
     scored = class_model.score_texts(_table(spark, folder, "documents"), ~held_out)
     return scored.withColumn("held_out", held_out)
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Which licences each document names or quotes: places of short notices, and labels from all templates.
+
+    The score is the share of the document's words that belong to licence wording.
+    """
+    found = licenses.find_licenses(_table(spark, folder, "documents"), LICENSE_NOTICES + licenses.TEMPLATES)
+    notices = F.filter("matches", lambda m: m["template"] < len(LICENSE_NOTICES))
+
+    def labels(matches: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))), ",")
+
+    return found.select(
+        "doc_id", "n_words", F.size(notices).cast("long").alias("n_base"), F.array_min(notices["begin"]).alias("first_word"),
+        F.array_max(notices["begin"]).alias("last_word"), labels(notices).alias("base_labels"), labels(F.col("matches")).alias("labels"),
+        F.coalesce(F.try_divide("covered", "n_words"), F.lit(0.0)).alias("score"))

@@ -55,12 +55,12 @@ def slices(column: pa.ChunkedArray | pa.Array) -> Iterator[pa.Array]:
             at = to
 
 
-def split(texts: pa.Array, lower: bool = False) -> Words:
-    """The words of each text; null has none. ``lower`` turns A-Z into a-z."""
+def split(texts: pa.Array, lower: bool = False, gaps: np.ndarray = _SPACE) -> Words:
+    """The words of each text; null has none. ``lower`` turns A-Z into a-z; ``gaps`` tells which bytes part words."""
     data, at = _bytes_of(texts)
     if lower:
         data = _LOWER[data]
-    inside = ~_SPACE[data]
+    inside = ~gaps[data]
     n = len(data)
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
