@@ -11,6 +11,7 @@ from orderwatch.llm import (
     byte_pairs,
     class_model,
     exact_duplicates,
+    hard_negatives,
     licenses,
     mixing,
     near_duplicates,
@@ -125,3 +126,11 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", F.size(notices).cast("long").alias("n_base"), F.array_min(notices["begin"]).alias("first_word"),
         F.array_max(notices["begin"]).alias("last_word"), labels(notices).alias("base_labels"), labels(F.col("matches")).alias("labels"),
         F.coalesce(F.try_divide("covered", "n_words"), F.lit(0.0)).alias("score"))
+
+
+def hard_negative_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for one embedding in fifty; a seventh of the embeddings carries the label after its own."""
+    relabelled = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(
+        _table(spark, folder, "embeddings").withColumn("label", relabelled), F.col("vec_id") % 50 == 0).select(
+        "anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")
