@@ -20,6 +20,7 @@ from orderwatch.llm import (
     repeats,
     toxicity,
     url_filter,
+    whitening,
 )
 from orderwatch.llm.labelled import in_fold
 from orderwatch.llm.licenses import Template
@@ -134,3 +135,8 @@ def hard_negative_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return hard_negatives.mine_hard_negatives(
         _table(spark, folder, "embeddings").withColumn("label", relabelled), F.col("vec_id") % 50 == 0).select(
         "anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The embeddings as uncorrelated components of unit variance."""
+    return whitening.whiten(_table(spark, folder, "embeddings"))
