@@ -1,6 +1,7 @@
 """Questions from groups of documents to shards of keys, and the answers back.
 
-Documents are dealt by id and text into chunks of bounded size, so missing ids spread too. A chunk asks about each of its
+Documents are dealt by id and text into chunks of bounded size, so missing ids spread too. Rows of a
+chunk come in any order, which may change from one reading to the next. A chunk asks about each of its
 distinct keys once, however often they occur, so a passage or word that fills a third of
 the corpus still sends one row for each chunk. Rows hold packed arrays, not single keys.
 """
@@ -14,13 +15,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DOCUMENTS_PER_CHUNK = 3000
+BYTES_PER_CHUNK = 6_000_000
+_BYTES_PER_ROW = 50
 CHUNKS_PER_SHARD = 3
 
 
-def in_chunks(docs: DataFrame, per_chunk: int = DOCUMENTS_PER_CHUNK) -> tuple[DataFrame, int]:
-    """The documents with a ``chunk`` number, and how many shards suit their number."""
-    chunks = -(-docs.count() // per_chunk) or 1
+def in_chunks(docs: DataFrame, per_chunk: int = BYTES_PER_CHUNK) -> tuple[DataFrame, int]:
+    """The documents with a ``chunk`` number, and how many shards suit the length of their texts."""
+    size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _BYTES_PER_ROW)).first()[0] or 0
+    chunks = -(-size // per_chunk) or 1
     shards = -(-chunks // CHUNKS_PER_SHARD)
     return docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks))), shards
 

@@ -14,7 +14,8 @@ five words), and equal windows have equal anchors. Three steps follow:
 3. chunks get back the stretches of windows seen earlier, and drop the words these cover.
 
 Null, empty and short texts have no window and lose nothing. Rows that share a doc_id are
-judged alone and never against each other. Other columns of the input are ignored.
+judged alone and never against each other. A row without a doc_id is neither before nor after any other,
+so it loses nothing and no other row loses words for it. Other columns of the input are ignored.
 """
 
 from __future__ import annotations
@@ -47,8 +48,15 @@ def _ddl(schema: pa.Schema) -> str:
     return ", ".join(f"{f.name} {'binary' if f.type == pa.binary() else 'long'}" for f in schema)
 
 
+def _in_order(table: pa.Table) -> pa.Table:
+    """A chunk's rows by id and text, those without an id last: word positions mean the same at every reading."""
+    return table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+
+
 def _stretches(table: pa.Table, window: int) -> tuple[np.ndarray, ...]:
     """Word hashes, and for each run of windows with one anchor: anchor, doc_id, first window, number of windows."""
+    table = _in_order(table)
+    table = table.slice(0, len(table) - table["doc_id"].null_count)
     words, first = word_hashes(table["text"])
     none = np.zeros(0, np.int64)
     if len(words) < window:
@@ -201,6 +209,7 @@ def _search(window: int, table: pa.Table) -> pa.Table:
 
 def _keep(window: int, table: pa.Table, spans: pa.Table) -> pa.Table:
     """Drops the covered words of each text of a chunk."""
+    table = _in_order(table)
     texts = [(x or "").encode().split() for x in table["text"].to_pylist()]
     first = np.cumsum([0, *map(len, texts)])
     change = np.zeros(first[-1] + 1, dtype=np.int64)

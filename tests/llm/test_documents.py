@@ -7,6 +7,7 @@ from collections import Counter
 from hashlib import sha256
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -51,13 +52,39 @@ def test_repeated_passages_match_brute_force(documents):
 
 
 def test_repeats_across_chunks(documents, monkeypatch):
-    monkeypatch.setattr(repeats.chunks.in_chunks, "__defaults__", (7,))
+    monkeypatch.setattr(repeats.chunks.in_chunks, "__defaults__", (2_000,))
     whole = {r.doc_id: r for r in repeats.remove_repeats(documents(_texts(2))).collect()}
     assert whole == {r.doc_id: r for r in repeats.remove_repeats(documents(_texts(2)), per_anchor=2).collect()}
-    monkeypatch.setattr(repeats.chunks.in_chunks, "__defaults__", (10_000,))
+    monkeypatch.setattr(repeats.chunks.in_chunks, "__defaults__", (10_000_000,))
     assert whole == {r.doc_id: r for r in repeats.remove_repeats(documents(_texts(2))).collect()}
 
 
+def test_rows_of_a_chunk_may_change_their_order_between_steps(documents):
+    texts = _texts(2)
+    whole = {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in repeats.remove_repeats(documents(texts)).collect()}
+    r = random.Random(1)
+
+    def read(chunk):
+        rows = [x for x in texts if x[0] % 2 == chunk]
+        r.shuffle(rows)
+        return pa.table({"doc_id": [i for i, _ in rows], "text": pa.array([t for _, t in rows], pa.string()), "chunk": [chunk] * len(rows)})
+
+    def of(table, chunk):
+        return table.filter(pc.equal(table["chunk"], chunk))
+
+    seen = repeats._answer(5000, pa.concat_tables([repeats._ask(1, 13, read(k)) for k in (0, 1)]))
+    sent = pa.concat_tables([repeats._send(1, 13, read(k), of(seen, k)) for k in (0, 1)])
+    spans = repeats._search(13, sent)
+    kept = pa.concat_tables([repeats._keep(13, read(k), of(spans, k)) for k in (0, 1)]).to_pylist()
+    assert {x["doc_id"]: (x["n_words"], x["n_removed"], x["kept_sha256"]) for x in kept} == whole
+
+
+def test_repeats_of_rows_without_id(documents):
+    text = " ".join(f"w{k}" for k in range(30))
+    got = repeats.remove_repeats(documents([(None, text), (2**53 + 1, text), (2**53, text), (None, text)])).collect()
+    assert {(r.doc_id, r.n_removed) for r in got} == {(None, 0), (2**53, 0), (2**53 + 1, 30)} and len(got) == 4
+
+
 def test_a_stock_phrase_spreads_over_shards():
     r = random.Random(9)
 
