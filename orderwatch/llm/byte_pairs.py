@@ -4,7 +4,7 @@ Each text is split into pieces by the vocabulary's pattern. In every partition D
 merge table; a recursive query starts from one row for each byte of a piece, joins neighbouring
 tokens with the merges, contracts the leftmost pair of least rank, and goes on until no pair can
 merge. Decoding joins token rows with the vocabulary and aggregates their bytes in order.
-Pieces already encoded by a worker are kept up to a bound, so common words are encoded once.
+A worker keeps the pieces it encoded lately, up to a bound, so common words are encoded once.
 """
 
 from __future__ import annotations
@@ -20,10 +20,10 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderwatch.llm.words import slices
+from orderwatch.llm.words import SLICE_BYTES, slices
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_KEPT_PIECES = 800_000
+KEPT_PIECES = 400_000
 _LONG = 256
 
 _CONTRACT_ONE = """
@@ -79,8 +79,10 @@ def read_ranks(lines: Iterable[str]) -> dict[bytes, int]:
 class Coder:
     """Encodes and decodes with one vocabulary of fewer than 65,536 tokens that holds every single byte."""
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str = PATTERN) -> None:
+    def __init__(self, ranks: Mapping[bytes, int], pattern: str = PATTERN, kept_pieces: int = KEPT_PIECES) -> None:
         self.ranks, self.find, self.kept = ranks, regex.compile(pattern).findall, {}
+        self.earlier: dict[str, bytes] = {}
+        self.most = kept_pieces
         self.bytes = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
         pairs = np.array([(ranks[t[:i]] << 16 | ranks[t[i:]], rank) for t, rank in ranks.items()
                           for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks], dtype=np.int64).reshape(-1, 2)
@@ -111,10 +113,13 @@ class Coder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The token ids of each text as little-endian unsigned 32-bit integers."""
         pieces = [self.find(t) for t in texts]
-        if len(self.kept) > _KEPT_PIECES:
-            self.kept.clear()
-        new = []
-        for piece in {p for found in pieces for p in found} - self.kept.keys():
+        if len(self.kept) > self.most:
+            self.earlier, self.kept = self.kept, {}
+        new, missing = [], {p for found in pieces for p in found} - self.kept.keys()
+        # Pieces in use move on from the earlier ones; the others are dropped with the next change.
+        known = missing & self.earlier.keys()
+        self.kept.update((p, self.earlier[p]) for p in known)
+        for piece in missing - known:
             whole = self.ranks.get(piece.encode())
             if whole is None:
                 new.append(piece)
@@ -135,23 +140,25 @@ class Coder:
 
 
 @lru_cache(maxsize=1)
-def _coder(ranks: tuple[tuple[bytes, int], ...], pattern: str) -> Coder:
-    return Coder(dict(ranks), pattern)
+def _coder(ranks: tuple[tuple[bytes, int], ...], pattern: str, kept_pieces: int) -> Coder:
+    return Coder(dict(ranks), pattern, kept_pieces)
 
 
-def encode_texts(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = PATTERN) -> DataFrame:
+def encode_texts(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = PATTERN, kept_pieces: int = KEPT_PIECES,
+                 slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """Per row: doc_id, ids (binary, little-endian unsigned 32-bit) and decoded (the bytes they stand for).
 
     Null and empty texts have no tokens. Other columns are ignored. ``ranks`` is a vocabulary of
-    fixed size, sent to the executors once.
+    fixed size, sent to the executors once. A worker encodes about ``slice_bytes`` of text at a time and
+    remembers the last ``kept_pieces`` to twice as many pieces; less of both takes less memory and more time.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(ranks.items()))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coder(shared.value, pattern)
+        coder = _coder(shared.value, pattern, kept_pieces)
         for batch in batches:
             at = 0
-            for texts in slices(batch["text"]):
+            for texts in slices(batch["text"], slice_bytes):
                 ids = coder.encode([t or "" for t in texts.to_pylist()])
                 yield pa.record_batch({"doc_id": batch["doc_id"].slice(at, len(texts)), "ids": pa.array(ids, pa.binary()),
                                        "decoded": pa.array(coder.decode(ids), pa.binary())})

@@ -122,7 +122,7 @@ def keep_one_each(docs: DataFrame, shingle: int = SHINGLE, bits: int = BITS) ->
     """
     group = near_groups(docs, shingle, bits)
     stays = group.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("kept_id")).distinct()
-    known = docs.where("doc_id is not null").join(stays, F.col("doc_id") == F.col("kept_id"), "left_semi")
-    first = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
-    return known.withColumn("copy_of_id", F.row_number().over(first)).where("copy_of_id = 1").select(*docs.columns).unionByName(
-        docs.where("doc_id is null"))
+    rows = docs.where("doc_id is not null").select(F.struct(*docs.columns).alias("row"))
+    first = Window.partitionBy("row.doc_id").orderBy(F.xxhash64("row.text"))
+    known = rows.join(stays, F.col("row.doc_id") == F.col("kept_id"), "left_semi").withColumn("place", F.row_number().over(first))
+    return known.where("place = 1").select("row.*").unionByName(docs.where("doc_id is null"))

@@ -20,9 +20,9 @@ from pyspark.sql import Column, DataFrame
 from orderwatch.llm.labelled import labelled_texts
 
 PER_CLASS = 4000
+BLOCKS = 12_000
 _BLOCK = 1024
 _DICTIONARY = 1 << 16
-_SAMPLES = 12_000
 
 
 class QualityModel(NamedTuple):
@@ -44,7 +44,7 @@ def _dictionary(texts: list[str]) -> bytes:
     blocks = [b for t in texts for b in _blocks(t)]
     random.Random(5).shuffle(blocks)
     try:
-        return zstandard.train_dictionary(_DICTIONARY, blocks[:_SAMPLES], k=200, d=8).as_bytes()
+        return zstandard.train_dictionary(_DICTIONARY, blocks[:BLOCKS], k=200, d=8).as_bytes()
     except zstandard.ZstdError:
         return b"\n".join(blocks)[:_DICTIONARY] or b"\n" * 8
 
@@ -83,7 +83,7 @@ def _fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 def fit_quality(docs: DataFrame, labels: DataFrame, usable: Column, per_class: int = PER_CLASS) -> QualityModel:
     """Learns from up to ``per_class`` good and as many bad texts whose doc_id is ``usable``.
 
-    Every other one trains a dictionary, the rest the curve. Without texts of both labels the
+    Every other one trains a dictionary, on up to BLOCKS blocks drawn from these texts, the rest the curve. Without texts of both labels the
     scores are those of two nearly equal dictionaries, around one half.
     """
     texts = labelled_texts(docs, labels, "quality", usable, per_class)

@@ -20,13 +20,13 @@ from orderwatch.llm.labelled import labelled_texts
 from orderwatch.llm.words import Words, hasher, mix, slices, split
 
 PER_CLASS = 3000
+CHAINS = 20_000
 _BITS = 22
 _UNKNOWN = -3.0
-_LUCK = 1e-4
+_LUCK = 5e-5
 _BEGINNINGS = (4, 5, 6)
 _CHAIN = 32
 _STEPS = 120
-_BLOCKS = 20_000
 _FLOOR = 1e-3
 _EDGE = np.zeros(256, dtype=bool)
 _EDGE[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = True
@@ -126,10 +126,12 @@ def _documents_with(features: np.ndarray, first: np.ndarray) -> np.ndarray:
     return found
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, per_class: int = PER_CLASS) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, per_class: int = PER_CLASS,
+                 chains: int = CHAINS) -> ToxicityModel:
     """Learns from up to ``per_class`` toxic and as many other texts whose doc_id is ``usable``.
 
-    Without toxic texts every word scores close to zero.
+    The field is trained on at most ``chains`` runs of words of these texts; runs with toxic words come
+    first, but leave half of the room to others. Without toxic texts every word scores close to zero.
     """
     texts = labelled_texts(docs, labels, "toxic", usable, per_class)
     (clean, clean_first), (toxic, toxic_first) = (_unlike(*_words_of(texts[k])) for k in (0, 1))
@@ -138,7 +140,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, per_class:
     # So many toxic documents that no word is likely to be in them, and no others, by chance.
     share = min(0.9, max(0.05, n_toxic / (n_clean + n_toxic)))
     least = np.log(_LUCK) / np.log(share) / n_toxic
-    telling = (rate[1] >= max(0.01, least)) & (rate[1] > 30 * rate[0])
+    telling = (rate[1] >= least) & (rate[1] > 30 * rate[0])
     features = np.concatenate([clean, toxic])
     truth = telling[features].any(axis=1) & (np.arange(len(features)) >= len(clean))
     start, length = _chains(np.concatenate([clean_first, toxic_first[1:] + len(clean)]))
@@ -147,7 +149,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, per_class:
         return model
     marked = np.add.reduceat(truth, start) > 0
     order = np.random.default_rng(3).permutation(len(start))
-    chosen = order[np.argsort(~marked[order], kind="stable")][:_BLOCKS]
+    with_toxic, others = order[marked[order]], order[~marked[order]]
+    chosen = np.concatenate([with_toxic[:max(chains // 2, chains - len(others))], others])[:chains]
     start, length = start[chosen], length[chosen]
     place = np.minimum(start + np.arange(_CHAIN)[:, None], len(features) - 1)
     inside = np.arange(_CHAIN)[:, None] < length

@@ -43,14 +43,14 @@ def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[at[0]:at[-1]], at - at[0]
 
 
-def slices(column: pa.ChunkedArray | pa.Array) -> Iterator[pa.Array]:
-    """Consecutive texts of about SLICE_BYTES; a longer text is a slice of its own."""
+def slices(column: pa.ChunkedArray | pa.Array, most: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Consecutive texts of about ``most`` bytes; a longer text is a slice of its own."""
     for texts in column.chunks if isinstance(column, pa.ChunkedArray) else [column]:
         size = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
         at = 0
         while at < len(texts):
             done = size[at - 1] if at else 0
-            to = max(at + 1, int(np.searchsorted(size, done + SLICE_BYTES, "right")))
+            to = max(at + 1, int(np.searchsorted(size, done + most, "right")))
             yield texts.slice(at, to - at)
             at = to
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 import random
@@ -97,7 +98,7 @@ def test_rare_words_get_classes_from_their_neighbours(documents, monkeypatch):
 
 
 def test_documents_without_ids_are_dealt_over_chunks(documents):
-    dealt, _ = chunks.in_chunks(documents([(None, f"text {k}") for k in range(400)]), 100)
+    dealt, _ = chunks.in_chunks(documents([(None, f"text {k}") for k in range(400)]), 6_000)
     assert dealt.groupBy("chunk").count().where("count < 200").count() == 4
 
 
@@ -139,3 +140,38 @@ def test_index_finds_every_window():
     windows = [tuple(symbols[k:k + 6]) for k in range(2995)]
     times = Counter(windows)
     assert (high - low).tolist() == [times[w] for w in windows]
+
+
+def test_toxic_words_of_few_documents_are_learned(spark, documents):
+    r = random.Random(12)
+    words = [f"{a}{b}{c}" for a in "bdfgklmnprst" for b in "aeiou" for c in ("ra", "ns", "lit", "po", "ked")]
+
+    def text(*more):
+        return " ".join([*(r.choice(words) for _ in range(12)), *more])
+
+    # Two made-up insults; one of them is in 16 of 3,000 toxic documents, half a percent.
+    rows = [(k, text()) for k in range(3000)] + [(3000 + k, text("quimble" if k < 16 else "zorvex")) for k in range(3000)]
+    labels = spark.createDataFrame([(k, int(k >= 3000)) for k in range(6000)], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(documents(rows), labels, F.lit(True))
+    unseen = [(k, text("quimble")) for k in range(20)] + [(100 + k, text()) for k in range(20)]
+    got = {x.doc_id: x.score for x in toxicity.score_toxicity(documents(unseen), model).collect()}
+    assert min(got[k] for k in range(20)) > 0.3 > max(got[100 + k] for k in range(20))
+
+
+def test_marginals_match_all_state_sequences():
+    r = np.random.default_rng(2)
+    toxic, moves, length = r.normal(size=(5, 3)), r.normal(size=(2, 2)), np.array([5, 3, 1])
+    chance, expected = toxicity._marginals(toxic, length, moves)
+    steps = np.zeros((2, 2))
+    for c, n in enumerate(length):
+        total, found, walked = 0.0, np.zeros(5), np.zeros((2, 2))
+        for states in itertools.product((0, 1), repeat=int(n)):
+            pairs = list(zip(states, states[1:]))
+            weight = np.exp(sum(toxic[k, c] for k in range(n) if states[k]) + sum(moves[p] for p in pairs))
+            total += weight
+            found[:n] += weight * np.array(states)
+            for p in pairs:
+                walked[p] += weight
+        assert chance[:, c] == pytest.approx(found / total)
+        steps += walked / total
+    assert expected == pytest.approx(steps)
