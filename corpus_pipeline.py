@@ -21,7 +21,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document for each text."""
-    return exact_duplicates.group_copies(docs).where("kept").select(*docs.columns)
+    return exact_duplicates.keep_one_copy(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,7 +36,8 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document (little-endian unsigned 32-bit), their number, and a digest of what they decode to."""
-    return byte_pairs.encode_texts(docs, jobs.vocabulary()).select(
+    # Executors still hold memory of the stages before, so workers remember fewer pieces.
+    return byte_pairs.encode_texts(docs, jobs.vocabulary(), kept_pieces=100_000, slice_bytes=1 << 19).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
