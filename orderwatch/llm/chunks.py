@@ -16,14 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BYTES_PER_CHUNK = 6_000_000
-_BYTES_PER_ROW = 50
+DOCUMENTS_PER_CHUNK = 3000
 CHUNKS_PER_SHARD = 3
 
 
 def in_chunks(docs: DataFrame, per_chunk: int = BYTES_PER_CHUNK) -> tuple[DataFrame, int]:
-    """The documents with a ``chunk`` number, and how many shards suit the length of their texts."""
-    size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _BYTES_PER_ROW)).first()[0] or 0
-    chunks = -(-size // per_chunk) or 1
+    """The documents with a ``chunk`` number, and how many shards suit their number and the length of their texts."""
+    rows, size = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    chunks = max(1, -(-rows // DOCUMENTS_PER_CHUNK), -(-(size or 0) // per_chunk))
     shards = -(-chunks // CHUNKS_PER_SHARD)
     return docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks))), shards
 

@@ -98,7 +98,7 @@ def test_rare_words_get_classes_from_their_neighbours(documents, monkeypatch):
 
 
 def test_documents_without_ids_are_dealt_over_chunks(documents):
-    dealt, _ = chunks.in_chunks(documents([(None, f"text {k}") for k in range(400)]), 6_000)
+    dealt, _ = chunks.in_chunks(documents([(None, f"text {k}") for k in range(400)]), 800)
     assert dealt.groupBy("chunk").count().where("count < 200").count() == 4
 
 
