@@ -15,7 +15,7 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from orderwatch.operators.cleaning import (
     dedupe_first,
@@ -86,11 +86,11 @@ def clean_orders(raw: DataFrame, stage: Stage | None = None) -> DataFrame:
     return apply_rules(kept).select(*CLEAN_COLUMNS)
 
 
-_cache: dict[tuple, tuple[DataFrame, DataFrame, str, int]] = {}
+_cache: dict[tuple, tuple[DataFrame, DataFrame, str]] = {}
 _lock = threading.Lock()
 
 
-def _stored(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, str, int]:
+def _stored(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, str]:
     key = (session_key(spark), input_key(spark, table_path(base_dir, "order_feed")))
     with _lock:
         hit = _cache.get(key)
@@ -106,9 +106,8 @@ def _stored(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, s
 
         path = new_path(spark, "clean_orders")
         # Stored by month: month-filtered reports skip whole folders.
-        nulls = Observation()
-        clean = materialize(clean_orders(raw, stage=stage), "clean_orders", path, ["month"], nulls, null_counts())
-        _cache[key] = (kept[0], clean, path, sum(nulls.get.values()))
+        clean = materialize(clean_orders(raw, stage=stage), "clean_orders", path, partition_by=["month"])
+        _cache[key] = (kept[0], clean, path)
         return _cache[key]
 
 
@@ -127,8 +126,10 @@ def clean_orders_location(spark: SparkSession, base_dir: str) -> str:
 
 
 def nulls_left(spark: SparkSession, base_dir: str) -> int:
-    """Delivered values still missing in the clean orders, counted while these were written."""
-    return _stored(spark, base_dir)[3]
+    """Delivered values still missing in the stored clean orders."""
+    # Not observed while the table is written: a session that has observed anything can no longer
+    # send fitted models to executors.
+    return sum(clean_orders_stored(spark, base_dir).agg(*null_counts()).first())
 
 
 def kept_orders_stored(spark: SparkSession, base_dir: str) -> DataFrame:

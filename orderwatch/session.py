@@ -10,9 +10,8 @@ is never a machine-local folder.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -57,15 +56,13 @@ def new_path(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame, name: str, path: str | None = None,
-                partition_by: list[str] | None = None, seen: Observation | None = None,
-                figures: Sequence[Column] = ()) -> DataFrame:
+                partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet under the work folder and read it back.
 
     This cuts the lineage: readers of the result no longer recompute ``df``'s plan.
     With ``partition_by`` the table is stored in one folder per value, so filters
     on those columns skip whole folders; it is read back with ``df``'s schema and
-    column order. ``seen`` receives the aggregate ``figures`` of the rows as they are written;
-    each written file counts once, even if an executor is lost on the way.
+    column order.
     """
     spark = df.sparkSession
     target = path or new_path(spark, name)
@@ -74,8 +71,6 @@ def materialize(df: DataFrame, name: str, path: str | None = None,
         # Rows of a folder meet in few tasks, and Spark splits the large ones: few files each.
         df.createOrReplaceTempView(view := f"rows_{uuid.uuid4().hex}")
         rows = spark.sql(f"SELECT /*+ REBALANCE({', '.join(partition_by)}) */ * FROM {view}")
-    if seen:
-        rows = rows.observe(seen, *figures)
     rows.write.mode("errorifexists").partitionBy(*partition_by or []).parquet(target)
     if partition_by:
         spark.catalog.dropTempView(view)
