@@ -273,6 +273,27 @@ def team_month_scorecard(spark, base_dir):
     return risk.team_month_scorecard(_ops(spark, base_dir))
 
 
+def early_warning_backtest(spark, base_dir):
+    """Whether past warnings and risk levels foretold more breaches in the month after."""
+    from orderwatch.operators.breaches import early_warning_backtest as backtest
+
+    return backtest(_ops(spark, base_dir), early_warning_view(spark, base_dir), monthly_team_risk_scores(spark, base_dir))
+
+
+def breach_hotspots(spark, base_dir):
+    """Groups of orders that breach more than any wider group explains."""
+    from orderwatch.operators.breaches import breach_hotspots as hotspots
+
+    return hotspots(_ops(spark, base_dir))
+
+
+def return_after_breach(spark, base_dir, days: int = 90):
+    """How often and for how much customers order again after breached and other orders."""
+    from orderwatch.operators.breaches import return_after_breach as returns
+
+    return returns(_ops(spark, base_dir), days)
+
+
 # ---- dashboard -------------------------------------------------------------------------------
 
 
@@ -370,6 +391,20 @@ def batch_quality_audit(spark, base_dir):
     return quality.batch_quality_audit(read_order_feed(spark, base_dir))
 
 
+def month_completeness(spark, base_dir):
+    """How long after a month's end its orders keep arriving."""
+    from orderwatch.operators.arrivals import month_completeness as completeness
+
+    return completeness(read_order_feed(spark, base_dir))
+
+
+def monthly_data_drift(spark, base_dir):
+    """Each load month's delivered data against the month before, column by column."""
+    from orderwatch.operators.arrivals import monthly_data_drift as drift
+
+    return drift(read_order_feed(spark, base_dir))
+
+
 def duplicate_order_conflicts(spark, base_dir):
     return quality.duplicate_order_conflicts(read_order_feed(spark, base_dir))
 
