@@ -544,6 +544,30 @@ def restart_incremental_load(spark, base_dir, table_dir: str | None = None):
     return incremental_load(read_order_feed(spark, base_dir), table_dir or new_path(spark, "raw_orders"))
 
 
+def refresh_impact(spark, base_dir, batch: int | None = None, out_dir: str | None = None):
+    """How many already reported orders a load batch (by default the newest) changes, column by column.
+
+    Each changed order is written with its old and new values to ``changed_orders`` under ``out_dir``.
+    """
+    from orderwatch.plans import impact
+    from orderwatch.plans.etl import clean_orders
+
+    raw = read_order_feed(spark, base_dir)
+    newest = raw.agg(F.max("batch_id")).first()[0]
+    batch = newest if batch is None else batch
+    before = clean_orders(raw.where(F.col("batch_id") < F.lit(batch)), stage=materialize)
+    after = _ops(spark, base_dir) if batch == newest else clean_orders(
+        raw.where(F.col("batch_id") <= F.lit(batch)), stage=materialize)
+    return impact.refresh_impact(before, after, os.path.join(out_dir or new_path(spark, "impact"), "changed_orders"))
+
+
+def erase_customers(spark, base_dir, customers: list[int] | None = None, out_dir: str | None = None):
+    """Write every source table without the given customers (by default the largest); returns what was erased."""
+    from orderwatch.plans.erasure import erase_customers as erase
+
+    return erase(spark, base_dir, out_dir or new_path(spark, "erased"), customers)
+
+
 # ---- sketches, samples and models ------------------------------------------------------------
 
 

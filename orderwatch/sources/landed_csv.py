@@ -103,6 +103,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def customer_of_line(line: Column) -> Column:
+    """The customer a data line names, read as in :func:`parse_lines`, whether or not the line fits otherwise."""
+    text = F.from_csv(line, CSV_FIELDS, {"escape": '"', "mode": "PERMISSIVE"}).getField("customer_id")
+    return F.when(text.rlike(_INTEGER), text.try_cast("long"))
+
+
 def accepted(parsed: DataFrame) -> DataFrame:
     """The typed order rows of lines that passed."""
     return parsed.where(F.col("reason").isNull()).select(*TYPED_COLUMNS)
