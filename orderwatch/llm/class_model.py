@@ -3,7 +3,8 @@
 Every word of the training texts gets a class from the words it stands next to. The most frequent
 words, and groups of all others by how they are written, make a start: exchange clustering moves
 them between classes as long as the classes predict one another better. Then, round after round,
-each single word moves to the class whose neighbours are most like its own. A word's probability
+each single word seen more than once moves to the class whose neighbours are most like its own;
+words seen once stay with those written like them. A word's probability
 is that of its class after the class before, times its own share of the class, smoothed by its
 count in all training texts. Words that no training text has take the class most common among
 rare words written like them.
@@ -33,6 +34,9 @@ CLASSES = 64
 _END = np.uint64(0x5E17E4CE0E4D0F)
 _ADDED = 0.5
 _PASSES = 12
+# A word moves by its own neighbours once it was seen this often. One sighting says too little:
+# the class that fits it best would fit that one place only.
+_SEEN = 2
 
 _RISE = 0.01
 _BLOCK = 1 << 14
@@ -191,13 +195,14 @@ def _move(likeness: np.ndarray, table: pa.Table) -> pa.Table:
     slots, times = np.concatenate(slots), np.concatenate(times)
     order = np.argsort(slots, kind="stable")
     slots, times = slots[order], times[order]
-    known = np.zeros(size, bool)
-    known[slots // len(likeness)] = True
+    # Each time a word occurs, it has a neighbour on either side.
+    seen = np.bincount(slots // len(likeness), times, size) / 2
+    known, often = seen > 0, seen >= _SEEN
     for at in range(0, size, _BLOCK):
         to = min(size, at + _BLOCK)
         a, b = np.searchsorted(slots, [at * len(likeness), to * len(likeness)])
         near = np.bincount(slots[a:b] - at * len(likeness), times[a:b], (to - at) * len(likeness)).reshape(to - at, -1)
-        own[at:to] = np.where(known[at:to], np.argmax(near @ likeness, axis=1), own[at:to])
+        own[at:to] = np.where(often[at:to], np.argmax(near @ likeness, axis=1), own[at:to])
     return chunks.rows(_NEXT, [(c, s, p, own[i].astype(np.uint8), None, None) for c, s, p, i in zip(
         table["chunk"].to_pylist(), table["shard"].to_pylist(), table["places"].to_pylist(), places, strict=True)] + [
         (None, None, None, None, None, np.bincount(own[known], minlength=CLASSES).tolist())])

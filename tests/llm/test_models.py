@@ -9,6 +9,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -63,6 +64,29 @@ def test_toxic_words_are_found_by_their_stems(spark, documents):
     assert toxicity.keep_harmless(docs, toxicity.fit_toxicity(docs, labels.limit(0), ~held_out), 0.3).count() == 603
 
 
+def test_words_seen_once_stay_and_others_move():
+    """Word 0 stands once, word 1 twice, each only beside words of class 3."""
+    pack = class_model._pack
+    width = 2 * class_model.CLASSES
+    likeness = np.zeros((width, class_model.CLASSES))
+    likeness[3, 5] = likeness[class_model.CLASSES + 3, 5] = 1.0
+    slots = np.array([3, class_model.CLASSES + 3, width + 3, width + class_model.CLASSES + 3])
+    table = pa.table({"chunk": [0], "shard": [0], "places": [pack(np.array([0, 1]))],
+                      "classes": [np.array([7, 7], np.uint8).tobytes()],
+                      "slots": [pack(np.concatenate([np.diff(slots, prepend=0), [1, 1, 2, 2]]))]})
+    moved = class_model._move(likeness, table).to_pylist()
+    assert list(moved[0]["classes"]) == [7, 5]
+    assert moved[1]["sums"][7] == moved[1]["sums"][5] == 1
+
+
+def test_class_model_beats_unigrams_on_held_out_texts_of_a_small_corpus(spark, root):
+    docs = spark.read.parquet(f"{root}/sf0.01/documents.parquet")
+    held_out = in_fold(7, 2)
+    scores = class_model.score_texts(docs, ~held_out).where(held_out)
+    gain = scores.agg(F.sum(F.col("score") - F.col("base_score")) / F.sum("n_tokens")).first()[0]
+    assert gain > 0.15
+
+
 def test_class_model_counts_and_beats_unigrams(documents):
     r = random.Random(3)
     nouns, verbs = [f"noun{k}" for k in range(40)], [f"verb{k}" for k in range(40)]
