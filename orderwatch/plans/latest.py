@@ -51,10 +51,10 @@ def latest_orders(corrections: DataFrame, *deliveries: DataFrame) -> DataFrame:
     return first.where(~F.col("change_kind").eqNullSafe("delete")).select("order_id", *VALUE_COLUMNS, "source")
 
 
-def clean_latest(latest: DataFrame) -> DataFrame:
+def clean_latest(latest: DataFrame, by_month: bool = False) -> DataFrame:
     """The cleaning rules over :func:`latest_orders`, which are stored first for the statistics."""
     kept = materialize(null_non_finite(latest, ["revenue", "cost", "processing_time_hrs"]), "latest_orders")
-    return apply_rules(kept).select(*CONSOLIDATED_COLUMNS)
+    return apply_rules(kept, by_month).select(*CONSOLIDATED_COLUMNS)
 
 
 def monthly_kpi_restatement(before: DataFrame, after: DataFrame) -> DataFrame:

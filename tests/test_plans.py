@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from orderwatch.operators import cleaning
 from orderwatch.plans import etl, jobs
 from orderwatch.sources.tables import read_order_feed
 
@@ -51,3 +52,22 @@ def test_reports_read_only_needed_columns(spark, root):
     plan = _plan(df)
     scan = [line for line in plan.splitlines() if "FileScan" in line or "Scan parquet" in line][0]
     assert "sla_breach" in scan and "revenue" not in scan and "customer_id" not in scan
+
+
+def test_only_orders_delivered_twice_are_put_in_order(spark):
+    # Made-up rows: orders 1 and NULL come twice, order 3 twice with the same ingest_seq.
+    rows = [(1, 5, "late"), (1, 2, "first"), (2, 3, "only"), (None, 4, "first"), (None, 9, "late"), (3, 7, "same"), (3, 7, "same")]
+    kept = cleaning.drop_repeats(spark.createDataFrame(rows, "order_id long, ingest_seq long, note string"))
+    assert sorted(tuple(r) for r in kept.where("order_id IS NOT NULL").collect()) == [
+        (1, 2, "first"), (2, 3, "only"), (3, 7, "same")]
+    assert [tuple(r) for r in kept.where("order_id IS NULL").collect()] == [(None, 4, "first")]
+    plan = _plan(kept)
+    assert "Exchange" not in plan[plan.rindex("LeftAnti"):].replace("BroadcastExchange", "")
+
+
+def test_clean_orders_move_to_their_month_before_columns_are_derived(spark, root, monkeypatch):
+    monkeypatch.setattr(etl, "ROWS_PER_TASK", 500)
+    kept = etl.kept_orders(read_order_feed(spark, os.path.join(root, "sf0.001")))
+    plan = _plan(etl.apply_rules(kept, by_month=True))
+    assert plan.index("profit_margin") < plan.index("Exchange rangepartitioning")
+    assert "profit_margin" not in plan[plan.index("Exchange rangepartitioning"):]
