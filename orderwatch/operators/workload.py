@@ -18,8 +18,8 @@ def peak_workload(ops: DataFrame) -> DataFrame:
 
     An order is in process from its date until its date plus its processing time, to the
     second. Starts count +1 and ends -1, added up per team and second before anything is
-    ordered, so that a month of a team is at most as long as its seconds, however many orders
-    it holds. Orders still open from earlier months enter as one change at the month's start.
+    ordered, so that a day of a team is at most as long as its seconds, however many orders
+    it holds. Orders still open from earlier days enter as one change at the day's start.
     """
     secs = F.round(F.col("processing_time_hrs") * 3600)
     busy = ops.where(secs > 0).select("team", "date", secs.alias("secs"))
@@ -30,21 +30,23 @@ def peak_workload(ops: DataFrame) -> DataFrame:
         "team", (F.col("date") + span).alias("at"), F.lit(-1).alias("change"))
     starts = busy.select("team", F.col("date").alias("at"), F.lit(1).alias("change"))
     changes = starts.unionByName(ends).groupBy("team", "at").agg(F.sum("change").alias("change"))
-    changes = changes.withColumn("_month", _month_start("at"))
-
     months = ops.groupBy("team", "month").agg(
         F.count(F.lit(1)).alias("orders"), F.min(_month_start("date")).alias("_month"))
-    # One row per team and month: what is open when the month begins.
-    net = changes.groupBy("team", "_month").agg(F.sum("change").alias("net")).unionByName(
-        months.select("team", "_month", F.lit(0).cast("long").alias("net")))
-    net = net.groupBy("team", "_month").agg(F.sum("net").alias("net"))
-    earlier = Window.partitionBy("team").orderBy("_month").rowsBetween(Window.unboundedPreceding, -1)
-    carried = net.select("team", F.col("_month").alias("at"),
-                         F.coalesce(F.sum("net").over(earlier), F.lit(0)).alias("change"), "_month")
-
-    moments = changes.unionByName(carried).groupBy("team", "_month", "at").agg(F.sum("change").alias("change"))
-    so_far = Window.partitionBy("team", "_month").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
-    peaks = moments.withColumn("open", F.sum("change").over(so_far)).groupBy("team", "_month").agg(
+
+    # One row per team and day, and one for the start of each month: what is open when it begins.
+    day = F.date_trunc("day", "at").cast("timestamp_ntz").alias("_day")
+    net = changes.groupBy("team", day).agg(F.sum("change").alias("net")).unionByName(
+        months.select("team", F.col("_month").alias("_day"), F.lit(0).cast("long").alias("net")))
+    net = net.groupBy("team", "_day").agg(F.sum("net").alias("net"))
+    earlier = Window.partitionBy("team").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = net.select("team", F.col("_day").alias("at"), F.coalesce(F.sum("net").over(earlier), F.lit(0)).alias("before"))
+
+    moments = changes.select("team", "at", "change", day).unionByName(
+        carried.select("team", "at", F.col("before").alias("change"), F.col("at").alias("_day"))).groupBy(
+        "team", "_day", "at").agg(F.sum("change").alias("change"))
+    so_far = Window.partitionBy("team", "_day").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    peaks = moments.withColumn("open", F.sum("change").over(so_far)).groupBy(
+        "team", _month_start("_day").alias("_month")).agg(
         F.max("open").alias("peak_open"), F.min_by("at", F.struct(-F.col("open"), "at")).alias("peak_at"))
     return months.join(peaks, ["team", "_month"]).select(
         "team", "month", "orders", "peak_open",

@@ -71,3 +71,9 @@ def test_clean_orders_move_to_their_month_before_columns_are_derived(spark, root
     plan = _plan(etl.apply_rules(kept, by_month=True))
     assert plan.index("profit_margin") < plan.index("Exchange rangepartitioning")
     assert "profit_margin" not in plan[plan.index("Exchange rangepartitioning"):]
+
+
+def test_running_workload_starts_anew_each_day(spark, root):
+    plan = _plan(jobs.peak_workload(spark, os.path.join(root, "sf0.001")))
+    assert "hashpartitioning(team" in plan and any(
+        "Exchange hashpartitioning(team" in line and "_day" in line and "at#" not in line for line in plan.splitlines())
