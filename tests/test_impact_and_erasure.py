@@ -11,8 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import duckdb_conn
-from orderwatch.plans import erasure, jobs
-from orderwatch.plans.etl import CLEAN_COLUMNS
+from orderwatch.plans import erasure, impact, jobs
+from orderwatch.plans.etl import CLEAN_COLUMNS, RAW_VALUE_COLUMNS
 from orderwatch.plans.reference import reference_sql
 from orderwatch.sources.tables import read_table
 
@@ -43,6 +43,17 @@ def test_impact_matches_two_clean_runs(spark, root, scale, newest):
     assert {r["column_name"]: r["changed"] for r in got.collect()} == want
 
 
+def test_an_order_delivered_once_gives_both_versions_from_one_row(spark):
+    # Made-up deliveries: order 1 comes once, 2 again in the new batch, 3 only there, 4 there with an earlier place.
+    raw = spark.createDataFrame([(1, 1, 1), (2, 2, 1), (5, 2, 2), (6, 3, 2), (4, 4, 1), (3, 4, 2)],
+                                "ingest_seq long, order_id long, batch_id long").withColumn("date", F.lit("2024-01-02 03:04:05"))
+    for c in [c for c in RAW_VALUE_COLUMNS if c not in raw.columns]:
+        raw = raw.withColumn(c, F.lit(None).cast("double"))
+    found = impact.first_deliveries(raw, F.col("batch_id") < 2).select("order_id", "ingest_seq", "in_before", "in_after")
+    assert sorted(tuple(r) for r in found.collect()) == [
+        (1, 1, True, True), (2, 2, True, True), (3, 6, False, True), (4, 3, False, True), (4, 4, True, False)]
+
+
 def _data_lines(content: str) -> list[str]:
     return [line for line in re.split(r"\r?\n", content)[1:] if line]
 
