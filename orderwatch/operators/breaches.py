@@ -8,10 +8,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderwatch.functions.numeric import EXACT, exact_sum, pct_half_up
+from orderwatch.session import materialize
 
 BREACHES = F.coalesce(F.sum("sla_breach"), F.lit(0)).cast("long")
 # Attributes whose combinations are searched for hotspots, in the order they are named.
 ATTRIBUTES = ["region", "team", "category", "quarter"]
+# Orders that count together when looking for what follows them.
+SAME_MOMENT = ["customer_id", "date", "team", "sla_breach"]
+# The most orders of one customer that a single task puts in order.
+BUSY_CUSTOMER = 100_000
+# Orders that one task holds, of all its customers together.
+ORDERS_PER_TASK = 500_000
 
 
 def _whole(c: str) -> Column:
@@ -86,40 +93,24 @@ def breach_hotspots(ops: DataFrame) -> DataFrame:
     ).orderBy("attributes", *ATTRIBUTES)
 
 
-def return_after_breach(ops: DataFrame, days: int = 90) -> DataFrame:
+def return_after_breach(ops: DataFrame, days: int = 90, busy: int = BUSY_CUSTOMER) -> DataFrame:
     """Per team and breach: how many customers order again within ``days``, and for how much.
 
-    An order is judged if all its following ``days`` lie within the table. What a customer
-    ordered in them is the running total at their end less that at the order itself. Orders are
-    added up per customer and moment first, and each day of a customer has a running total of
-    its own that starts from the days before, so one customer's many orders spread over tasks.
+    An order is judged if all its following ``days`` lie within the table. A customer's orders
+    are moved once and judged where they lie; those of customers with over ``busy`` orders
+    spread over tasks by day.
     """
     latest = ops.agg(F.max("date")).first()[0]
     span = F.make_dt_interval(F.lit(days))
-    same = ["customer_id", "date", "team", "sla_breach"]
-    moments = ops.groupBy(*same).agg(
-        F.count(F.lit(1)).alias("orders"), F.coalesce(exact_sum("revenue_clean"), F.lit(0).cast(EXACT)).alias("revenue"))
-    nothing = [F.lit(0).cast("long").alias("more"), F.lit(0).cast(EXACT).alias("more_revenue")]
-    begin = moments.select(*same, "orders", F.col("date").alias("at"), F.lit(-1).alias("sign"),
-                           F.col("orders").alias("more"), F.col("revenue").alias("more_revenue"))
-    end = moments.select(*same, "orders", (F.col("date") + span).alias("at"), F.lit(1).alias("sign"), *nothing)
-    points = begin.unionByName(end).withColumn("day", F.to_date("at"))
-
-    earlier = Window.partitionBy("customer_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = points.groupBy("customer_id", "day").agg(
-        F.sum("more").alias("more"), F.sum("more_revenue").cast(EXACT).alias("more_revenue")).select(
-        "customer_id", "day", F.col("day").cast("timestamp_ntz").alias("at"),
-        F.coalesce(F.sum("more").over(earlier), F.lit(0)).alias("more"),
-        F.coalesce(F.sum("more_revenue").over(earlier), F.lit(0)).cast(EXACT).alias("more_revenue"))
-    # Orders of the same moment count together, whatever their order in the window.
-    so_far = Window.partitionBy("customer_id", "day").orderBy("at").rangeBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    totals = points.unionByName(carried, allowMissingColumns=True).select(
-        *same, "orders", "sign", F.sum("more").over(so_far).alias("total"),
-        F.sum("more_revenue").over(so_far).alias("total_revenue")).where(F.col("sign").isNotNull())
-    after = totals.where(F.col("date") + span <= F.lit(latest).cast("timestamp_ntz")).groupBy(*same).agg(
-        F.first("orders").alias("orders"), F.sum(F.col("sign") * F.col("total")).alias("followed"),
-        F.sum(F.when(F.col("sign") > 0, F.col("total_revenue")).otherwise(-F.col("total_revenue"))).alias("revenue"))
+    orders = ops.select(*SAME_MOMENT, "revenue_clean")
+    counts = orders.groupBy(F.col("customer_id").alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
+    # Stored, so Spark sees how small the table of busy customers is and joins it without a shuffle.
+    large = materialize(counts.where(F.col("_n") > busy).select("_key"), "busy_customers")
+    same = orders["customer_id"].eqNullSafe(large["_key"])
+    tasks = orders.count() // ORDERS_PER_TASK + 1
+    after = _ordered_after(orders.join(large, same, "left_anti").repartition(tasks, "customer_id"), span).unionByName(
+        _ordered_after(orders.join(large, same, "left_semi"), span, by_day=True)).where(
+        F.col("date") + span <= F.lit(latest).cast("timestamp_ntz"))
     returned = F.coalesce(F.sum(F.when(F.col("followed") > 0, F.col("orders"))), F.lit(0))
     return after.groupBy("team", "sla_breach").agg(
         F.sum("orders").alias("orders"),
@@ -127,3 +118,37 @@ def return_after_breach(ops: DataFrame, days: int = 90) -> DataFrame:
         pct_half_up(returned, F.sum("orders")).alias("return_rate_pct"),
         (F.sum(F.col("revenue").cast("double") * F.col("orders")) / F.sum("orders")).alias("revenue_after"),
     ).orderBy("team", "sla_breach")
+
+
+def _ordered_after(orders: DataFrame, span: Column, by_day: bool = False) -> DataFrame:
+    """Orders added up per customer and moment, with the number and revenue of those in the ``span`` after it.
+
+    That is the customer's running total at the end of the span less that at the moment itself.
+    With ``by_day`` each day of a customer has a running total of its own that starts from the days before.
+    """
+    moments = orders.groupBy(*SAME_MOMENT).agg(
+        F.count(F.lit(1)).alias("orders"), F.coalesce(exact_sum("revenue_clean"), F.lit(0).cast(EXACT)).alias("revenue"))
+    points = moments.select(*SAME_MOMENT, "orders", F.inline(F.array(
+        F.struct(F.col("date").alias("at"), F.lit(-1).alias("sign"),
+                 F.col("orders").alias("more"), F.col("revenue").alias("more_revenue")),
+        F.struct((F.col("date") + span).alias("at"), F.lit(1).alias("sign"),
+                 F.lit(0).cast("long").alias("more"), F.lit(0).cast(EXACT).alias("more_revenue")))))
+    keys = ["customer_id"]
+    if by_day:
+        keys.append("day")
+        points = points.withColumn("day", F.to_date("at"))
+        earlier = Window.partitionBy("customer_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+        carried = points.groupBy("customer_id", "day").agg(
+            F.sum("more").alias("more"), F.sum("more_revenue").cast(EXACT).alias("more_revenue")).select(
+            "customer_id", "day", F.col("day").cast("timestamp_ntz").alias("at"),
+            F.coalesce(F.sum("more").over(earlier), F.lit(0)).alias("more"),
+            F.coalesce(F.sum("more_revenue").over(earlier), F.lit(0)).cast(EXACT).alias("more_revenue"))
+        points = points.unionByName(carried, allowMissingColumns=True)
+    # Orders of the same moment count together, whatever their order in the window.
+    so_far = Window.partitionBy(*keys).orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = points.select(
+        *SAME_MOMENT, "orders", "sign", F.sum("more").over(so_far).alias("total"),
+        F.sum("more_revenue").over(so_far).alias("total_revenue")).where(F.col("sign").isNotNull())
+    return totals.groupBy(*SAME_MOMENT).agg(
+        F.first("orders").alias("orders"), F.sum(F.col("sign") * F.col("total")).alias("followed"),
+        F.sum(F.when(F.col("sign") > 0, F.col("total_revenue")).otherwise(-F.col("total_revenue"))).alias("revenue"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderwatch.operators import cleaning
 from orderwatch.plans import etl, jobs
@@ -77,3 +78,13 @@ def test_running_workload_starts_anew_each_day(spark, root):
     plan = _plan(jobs.peak_workload(spark, os.path.join(root, "sf0.001")))
     assert "hashpartitioning(team" in plan and any(
         "Exchange hashpartitioning(team" in line and "_day" in line and "at#" not in line for line in plan.splitlines())
+
+
+def test_orders_move_once_to_their_customer(spark, root):
+    from orderwatch.operators import breaches
+
+    ops = jobs._ops(spark, os.path.join(root, "sf0.001"))
+    plan = _plan(breaches._ordered_after(ops.repartition("customer_id"), F.expr("INTERVAL 90 DAYS")))
+    assert plan.count("Exchange") == 1
+    usual, by_day = ([tuple(r)[:-1] for r in breaches.return_after_breach(ops, busy=busy).collect()] for busy in (100_000, 0))
+    assert usual == by_day and usual
