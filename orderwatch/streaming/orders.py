@@ -26,7 +26,8 @@ from pyspark.sql import types as T
 
 from orderwatch.functions.dates import with_parsed_date
 from orderwatch.functions.numeric import EXACT, pct_half_up
-from orderwatch.operators.cleaning import dedupe_first
+from orderwatch.operators.cleaning import drop_repeats
+from orderwatch.session import materialize
 from orderwatch.sources.tables import ORDER_FEED_SCHEMA
 from orderwatch.streaming.store import BatchStore, run_to_end
 
@@ -85,30 +86,28 @@ class OrderStream:
 
     # -- one micro-batch ---------------------------------------------------------------
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            self.quarantine.write(batch.where(F.col("order_id").isNull()), batch_id)
-            firsts = dedupe_first(batch.where(F.col("order_id").isNotNull()), "order_id", "ingest_seq").persist()
-            self.passed.write(firsts.join(self._seen_before(firsts, batch_id), "order_id", "left_anti"), batch_id)
-            firsts.unpersist()
-            new = self.spark.read.schema(ORDER_FEED_SCHEMA).parquet(self.passed.latest(batch_id + 1))
-            self._count(new, batch_id)
-            self._late(batch, batch_id)
-            self._judge(new, batch_id)
-        finally:
-            batch.unpersist()
-
-    def _seen_before(self, firsts: DataFrame, batch_id: int) -> DataFrame:
-        """Order ids of this micro-batch that earlier micro-batches already passed on.
+        # The micro-batch is not cached: each step reads the few columns it needs from the source's files.
+        self.quarantine.write(batch.where(F.col("order_id").isNull()), batch_id)
+        if not self.passed.has(batch_id):
+            self.passed.write(self._unseen(batch.where(F.col("order_id").isNotNull()), batch_id), batch_id)
+        new = self.spark.read.schema(ORDER_FEED_SCHEMA).parquet(self.passed.latest(batch_id + 1))
+        self._count(new, batch_id)
+        self._late(batch, batch_id)
+        self._judge(new, batch_id)
+
+    def _unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """First delivery of each order that no earlier micro-batch passed on.
 
         The history of passed ids is only scanned (one pruned column), never
         shuffled, while the micro-batch's own ids are small enough in bytes for Spark to
-        broadcast; their size is known once they are cached.
+        broadcast; their size is known once they are stored.
         """
-        keys = firsts.select("order_id")
+        firsts = drop_repeats(rows, "order_id", "ingest_seq")
+        if not self.passed.paths(before=batch_id):
+            return firsts
+        keys = materialize(rows.select("order_id").distinct(), "arrived_ids")
         history = self.passed.read(ORDER_FEED_SCHEMA, before=batch_id).select("order_id")
-        keys.count()
-        return history.join(keys, "order_id", "left_semi")
+        return firsts.join(materialize(history.join(keys, "order_id", "left_semi"), "seen_ids"), "order_id", "left_anti")
 
     def _count(self, new: DataFrame, batch_id: int) -> None:
         parsed = with_parsed_date(new, "date", "_d")
@@ -130,7 +129,9 @@ class OrderStream:
         self.teams.write(_add_counts(tprev, tinc, ["team", "region"], ["total_orders", "total_breaches"]), batch_id)
 
     def _late(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = with_parsed_date(batch, "date", "_d")
+        # Stored, as both the maxima and the late rows need the parsed times.
+        parsed = materialize(with_parsed_date(batch.select("ingest_seq", "order_id", "batch_id", "date"), "date", "_d")
+                             .drop("date"), "order_times")
         # The greatest order time of each load batch so far; a load batch may span micro-batches.
         maxima = parsed.groupBy("batch_id").agg(F.max("_d").alias("latest"))
         before = self.max_date.read_latest(LOAD_MAXIMA, before=batch_id)

@@ -49,6 +49,18 @@ def _rows(df):
     return [tuple(r) for r in df.collect()]
 
 
+def test_order_stream_keeps_no_copy_of_a_micro_batch(spark, root, monkeypatch):
+    feed = read_order_feed(spark, os.path.join(root, "sf0.001"))
+
+    def cached(*_):
+        raise AssertionError("a micro-batch was cached")
+
+    monkeypatch.setattr(type(feed), "persist", cached)
+    out = OrderStream(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    out.process(feed, 0)
+    assert out.deduped().count() == feed.where("order_id IS NOT NULL").select("order_id").distinct().count()
+
+
 def test_order_stream_batches_and_restart(spark, root):
     base = os.path.join(root, "odd")
     feed = read_order_feed(spark, base)
