@@ -66,6 +66,23 @@ def test_only_orders_delivered_twice_are_put_in_order(spark):
     assert "Exchange" not in plan[plan.rindex("LeftAnti"):].replace("BroadcastExchange", "")
 
 
+@pytest.mark.parametrize("sent", [10, 0])
+def test_rows_of_other_orders_are_never_sorted(spark, monkeypatch, sent):
+    monkeypatch.setattr(cleaning, "SENT_KEYS", sent)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        # Made-up rows: orders 1 and NULL come twice.
+        rows = [(1, 5), (1, 2), (2, 3), (None, 4), (None, 9), (3, 7)]
+        kept = cleaning.drop_repeats(spark.createDataFrame(rows, "order_id long, ingest_seq long"))
+        assert {tuple(r) for r in kept.collect()} == {(1, 2), (2, 3), (None, 4), (3, 7)} and kept.count() == 4
+        plan = _plan(kept)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "SortMergeJoin" not in plan
+    assert plan.count("BroadcastHashJoin" if sent else "ShuffledHashJoin") >= 2
+
+
 def test_clean_orders_move_to_their_month_before_columns_are_derived(spark, root, monkeypatch):
     monkeypatch.setattr(etl, "ROWS_PER_TASK", 500)
     kept = etl.kept_orders(read_order_feed(spark, os.path.join(root, "sf0.001")))
