@@ -1,8 +1,8 @@
 """Clean orders as they stand after corrections, from every source that delivers orders.
 
-Deliveries and corrections are put into one order per ``order_id``: its corrections, latest
-first, then its deliveries, earliest first. The first row wins, so a single shuffle, cut down
-to one row per order and map task beforehand, settles every order.
+An order's latest correction wins, else its first delivery. Only corrections and orders delivered
+more than once are put in order; all other deliveries are moved once, unsorted, to leave out the
+corrected ones. A task's memory so depends on the few changes, not on the many deliveries.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderwatch.functions.dates import with_parsed_date
 from orderwatch.functions.numeric import exact_sum
-from orderwatch.operators.cleaning import null_non_finite
+from orderwatch.operators.cleaning import drop_repeats, null_non_finite
 from orderwatch.operators.corrections import VALUE_COLUMNS
 from orderwatch.plans.etl import CLEAN_COLUMNS, apply_rules
 from orderwatch.session import materialize
@@ -41,14 +41,21 @@ def latest_orders(corrections: DataFrame, *deliveries: DataFrame) -> DataFrame:
     A date that fits no accepted form fails the run, whichever row carries it; a correction
     may leave the date NULL.
     """
-    changes = with_parsed_date(corrections, "date", nullable=True).select(
-        "order_id", *VALUE_COLUMNS, F.lit("correction").alias("source"), F.lit(0).alias("rank"),
-        "corrected_at", "correction_id", "change_kind")
-    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), deliveries, changes)
-    arrival = [c for c in ("ingest_seq", "landed_at", "file_name", "line_no") if c in rows.columns]
-    w = Window.partitionBy("order_id").orderBy("rank", F.desc("corrected_at"), F.desc("correction_id"), *arrival)
-    first = rows.where(F.col("order_id").isNotNull()).withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-    return first.where(~F.col("change_kind").eqNullSafe("delete")).select("order_id", *VALUE_COLUMNS, "source")
+    columns = ["order_id", *VALUE_COLUMNS, "source"]
+    changes = with_parsed_date(corrections, "date", nullable=True).where(F.col("order_id").isNotNull())
+    w = Window.partitionBy("order_id").orderBy(F.desc("corrected_at"), F.desc("correction_id"))
+    latest = changes.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+    latest = latest.withColumn("source", F.lit("correction"))
+
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), deliveries).where(F.col("order_id").isNotNull())
+    arrival = [c for c in ("rank", "ingest_seq", "landed_at", "file_name", "line_no") if c in rows.columns]
+    first = drop_repeats(rows, "order_id", arrival)
+    # Deliveries are the many: they only look their order up among the corrected ones. An anti join
+    # would drop corrected orders before their delivered dates are parsed.
+    corrected = latest.select("order_id", F.lit(True).alias("_corrected")).hint("shuffle_hash")
+    untouched = first.join(corrected, "order_id", "left").where(F.col("_corrected").isNull())
+    return untouched.select(*columns).unionByName(
+        latest.where(~F.col("change_kind").eqNullSafe("delete")).select(*columns))
 
 
 def clean_latest(latest: DataFrame, by_month: bool = False) -> DataFrame:

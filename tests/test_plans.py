@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -83,6 +84,34 @@ def test_rows_of_other_orders_are_never_sorted(spark, monkeypatch, sent):
     assert plan.count("BroadcastHashJoin" if sent else "ShuffledHashJoin") >= 2
 
 
+def test_deliveries_are_not_sorted_to_apply_corrections(spark):
+    from orderwatch.plans import latest
+    from orderwatch.sources.tables import ORDER_CORRECTIONS_SCHEMA, ORDER_FEED_SCHEMA
+
+    def rows(schema, *given):
+        return spark.createDataFrame([tuple(g.get(f.name) for f in schema) for g in given], schema)
+
+    # Made-up orders: 1 comes twice, 2 is corrected twice, 3 is deleted and 4 was never delivered.
+    day, at = "2024-01-0{} 00:00:00", datetime(2024, 2, 1)
+    feed = rows(ORDER_FEED_SCHEMA, *[{"ingest_seq": i, "order_id": o, "date": day.format(i), "status": f"delivery {i}"}
+                                     for i, o in [(2, 1), (1, 1), (3, 2), (4, 3), (5, None)]])
+    corrections = rows(ORDER_CORRECTIONS_SCHEMA, *[
+        {"correction_id": i, "order_id": o, "corrected_at": at, "change_kind": kind, "status": f"correction {i}"}
+        for i, o, kind in [(1, 2, "delete"), (2, 2, "update"), (3, 3, "delete"), (4, 4, "update")]])
+    found = latest.latest_orders(corrections, latest.feed_deliveries(feed))
+    assert sorted(tuple(r) for r in found.select("order_id", "status", "source").collect()) == [
+        (1, "delivery 1", "feed"), (2, "correction 2", "correction"), (4, "correction 4", "correction")]
+    plan = _plan(found)
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    passed_on = plan[plan.rindex("LeftAnti"):].splitlines()
+    assert not any("Sort [" in line and "ingest_seq" in line for line in passed_on)
+
+    # The date of a corrected order's delivery is still checked.
+    broken = feed.withColumn("date", F.when(F.col("order_id") == 2, "no date").otherwise(F.col("date")))
+    with pytest.raises(Exception, match="unparseable order date: 'no date'"):
+        latest.latest_orders(corrections, latest.feed_deliveries(broken)).collect()
+
+
 def test_clean_orders_move_to_their_month_before_columns_are_derived(spark, root, monkeypatch):
     monkeypatch.setattr(etl, "ROWS_PER_TASK", 500)
     kept = etl.kept_orders(read_order_feed(spark, os.path.join(root, "sf0.001")))
